@@ -47,7 +47,13 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "enforceSchema": False,
+}
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "error", rows_per_file: int = MAX_ROWS_PER_FILE) -> None:

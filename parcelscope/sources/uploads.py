@@ -17,7 +17,7 @@ from parcelscope.sources.schemas import CORE_TABLES, MONEY, TIME
 
 # Possessive quantifiers never backtrack, so time is linear and a long field cannot exhaust the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A﻿)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 
 # How a value of each type has to be written.
 VALUE_FORMATS = {

@@ -123,7 +123,7 @@ def awkward_marketplace(seed: int = 7, orders: int = 900) -> dict[str, Rows]:
     """Random tables full of nulls, ties, copies, dangling and hot keys, and troublesome text."""
     rng = random.Random(seed)
     states = ["SP", "sp", "SP ", "", "unknown", "Ω", "😀"]
-    categories = ["a,b", 'say "x"', " padded ", "two\r\nlines", "NA", "", "unknown", "￮", "😀", "back\\"]
+    categories = ["a,b", 'say "x"', " padded ", "two\r\nlines", "NA", "", "unknown", "\uffee", "😀", "back\\"]
     statuses = ["delivered"] * 14 + ["Delivered", "delivered ", "shipped", "approved", "created", "canceled"]
 
     def maybe(value, missing=0.04):

@@ -18,7 +18,7 @@ from parcelscope.sources.uploads import check_drops, parse_uploads
 from tests.building import frame_of, read_rows
 from tests.comparing import assert_rows
 
-PIECES = ["a", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "\t", "#", "é", "😀", "﻿", "\x00", "'", "NA"]
+PIECES = ["a", " ", ",", '"', '""', "\\", "\n", "\r\n", "\r", "\t", "#", "é", "😀", "\ufeff", "\x00", "'", "NA"]
 TIMES = ["2021-02-03 04:05:06", "2021-02-03", "2021-02-30", "2021-2-3", "2021-02-03T04:05:06", "2021-02-03 24:00:00"]
 ODD_TIMES = ["0000-01-01", "2021-02-03\n", " 2021-02-03", "2021-02-03 23:59:60", "1500-03-01", "null", ""]
 NUMBERS = ["5", "-12", "007", "+5", "4.0", "1234567890", " 5", "٥", "5\n", "N/A", ""]
@@ -32,14 +32,14 @@ def random_uploads(role: str) -> list[tuple]:
     rng, spec = random.Random(role), CORE_TABLES[role]
 
     def line(fields: list[str]) -> str:
-        quote = [bool(re.search('[,"\r\n﻿]', field)) or rng.random() < 0.2 for field in fields]
+        quote = [bool(re.search('[,"\r\n\ufeff]', field)) or rng.random() < 0.2 for field in fields]
         return ",".join('"' + field.replace('"', '""') + '"' if q else field for field, q in zip(fields, quote))
 
     def value(column: str) -> str:
         choices = {TIME: TIMES[:2] * 30 + TIMES + ODD_TIMES, "int": NUMBERS}.get(spec.types.get(column))
         return rng.choice(choices) if choices else random_text(rng)
 
-    files = ["", "﻿", "\n\r\n", ",".join(spec.columns), '""\n""']
+    files = ["", "\ufeff", "\n\r\n", ",".join(spec.columns), '""\n""']
     for _ in range(60):
         header = spec.columns + rng.choice([[], [], ["extra\nnote"], ["order_id"]])
         header = rng.sample(header, len(header) - (rng.random() < 0.15))
@@ -47,12 +47,12 @@ def random_uploads(role: str) -> list[tuple]:
         lines = [line(header), *map(line, [*records, records[0], records[1][:-2], [*records[2], "x"]])]
         lines.insert(rng.randrange(len(lines)), "")
         ending = rng.choice(["\n", "\r\n"])
-        files.append(rng.choice(["", "﻿"]) + ending.join(lines) + rng.choice(["", ending]))
+        files.append(rng.choice(["", "\ufeff"]) + ending.join(lines) + rng.choice(["", ending]))
     return [(number, number, role, content) for number, content in enumerate(files)]
 
 
 def records_of(content: str) -> list[list[str]]:
-    return [record for record in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if record]
+    return [record for record in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if record]
 
 
 def read_value(text: str, kind: str):
@@ -186,7 +186,7 @@ def raw_dir(tmp_path):
 
 
 def test_raw_columns_bind_by_name_in_a_renamed_file(spark, raw_dir):
-    (raw_dir / "shops.csv").write_bytes('﻿"seller_state",zip,seller_id\r\n"NA",1,s1\r\nSP ,2,"s,2"\r\n'.encode())
+    (raw_dir / "shops.csv").write_bytes('\ufeff"seller_state",zip,seller_id\r\n"NA",1,s1\r\nSP ,2,"s,2"\r\n'.encode())
     sellers = read_raw_tables(spark, str(raw_dir), {"sellers": "shops.csv"}).sellers
     assert_rows(sellers, [("s1", None, None), ("s,2", None, "SP ")])
 

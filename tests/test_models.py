@@ -156,9 +156,12 @@ def test_streamed_scores_come_from_the_saved_model_of_the_past(spark, medium_dir
     assert_rows(scores, zip(new["order_id"], exact.probabilities(new)), tolerance=0.002)
 
 
-def test_the_forest_ranks_held_out_orders_better_than_their_delay_does(spark, medium_dir, frame):
-    rows = frame.merge(models.forest_scores(spark, medium_dir).toPandas())
+def test_the_forest_ranks_held_out_orders_better_than_their_delay_does(spark, large_dir):
+    frame = by_sql("model_frame", large_dir)
+    rows = frame.merge(models.forest_scores(spark, large_dir).toPandas())
     test = rows.query("split == 'test'")
+    # On a few hundred test rows, chance moves an area by more than the two differ.
+    assert len(test) >= 5_000
     assert len(rows) == len(frame) and rows["probability"].between(0, 1).all()
     assert pairwise_auc(test["label"], test["probability"]) > pairwise_auc(test["label"], test["delay_days"])
 
