@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.orders import PURCHASE
-from parcelscope.operators.joins import stack
+from parcelscope.operators.joins import lookup, stack
 from parcelscope.operators.ordering import running_totals
 from parcelscope.sources.schemas import CORE_TABLES
 from parcelscope.sources.scratch import scratch_table
@@ -40,14 +40,16 @@ def related_tables(tables: Tables, orders: DataFrame) -> Tables:
         items=items,
         payments=_named_by(tables.payments, orders, "order_id"),
         reviews=_named_by(tables.reviews, orders, "order_id"),
-        customers=_named_by(tables.customers, orders.select("customer_id").distinct(), "customer_id"),
-        products=_named_by(tables.products, items.select("product_id").distinct(), "product_id"),
-        sellers=_named_by(tables.sellers, items.select("seller_id").distinct(), "seller_id"),
+        customers=_named_by(tables.customers, orders, "customer_id"),
+        products=_named_by(tables.products, items, "product_id"),
+        sellers=_named_by(tables.sellers, items, "seller_id"),
     )
 
 
 def _named_by(table: DataFrame, names: DataFrame, key: str) -> DataFrame:
-    return table.join(names.select(key), key, "left_semi").select(table.columns)
+    """Keys other than the order id repeat, and a semi-join cannot split a hot key on its right side."""
+    keys = names.select(key) if key == "order_id" else names.select(key).distinct()
+    return lookup(table, keys, [key], "left_semi")
 
 
 def cohort_sample(tables: Tables, sample_orders: int | None) -> Tables:

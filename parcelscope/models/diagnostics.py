@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.functions.measures import ratio
 from parcelscope.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from parcelscope.operators.joins import lookup, stack
 from parcelscope.operators.ordering import equal_count_band, running_totals
+from parcelscope.operators.scaling import Scaling
 
 DRIFT_BUCKETS = 5
 
@@ -20,36 +21,44 @@ def _long_form(frame: DataFrame, ids: Sequence[str], columns: Sequence[str]) ->
 
 
 def feature_correlations(frame: DataFrame, columns: Sequence[str] = (*NUMERIC_FEATURES, "label")) -> DataFrame:
-    """Pearson and Spearman correlation for every pair of columns, null where one of them is constant."""
+    """Pearson and Spearman correlation for every pair of columns, null where one of them is constant.
+
+    Values and ranks are centred first, so a correlation is a quotient of plain sums of products.
+    """
     values = _long_form(frame, ["order_id"], columns)
     counts = values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
-    mean_rank = F.col("rows_before") + (F.col("rows") + 1) / 2
-    ranks = running_totals(counts, ["feature"], ["value"], ["rows"]).select("feature", "value", mean_rank.alias("rank"))
+    centred_rank = F.col("rows_before") + (F.col("rows") - F.col("rows_total")) / 2
+    ranks = running_totals(counts, ["feature"], ["value"], ["rows"]).select("feature", "value", centred_rank.alias("rank"))
     ranked = (
         lookup(values, ranks, ["feature", "value"], "inner")
         .groupBy("order_id")
         .agg(*(F.max(F.when(F.col("feature") == name, F.col("rank"))).alias(name) for name in columns))
     )
-    pair = ["feature_a", "feature_b", "orders"]
-    both = stack([_correlations(frame, columns, "pearson"), _correlations(ranked, columns, "spearman")])
-    return both.groupBy(pair).agg(F.max("pearson").alias("pearson"), F.max("spearman").alias("spearman"))
-
-
-def _correlations(frame: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
-    """``corr`` fails on a constant column under ANSI rules, so the quotient is formed here."""
-    pairs = list(combinations(sorted(columns), 2))
-    moments = frame.selectExpr(
-        "count(*) AS orders",
-        *(f"if(min(`{name}`) < max(`{name}`), stddev_pop(`{name}`), NULL) AS `{name}`" for name in columns),
-        *(f"covar_pop(`{a}`, `{b}`) AS `{a} {b}`" for a, b in pairs),
+    scaled = frame.withColumns(Scaling.fit(frame, columns).columns())
+    return (
+        stack([_correlations(scaled, columns, "pearson"), _correlations(ranked, columns, "spearman")])
+        .groupBy("feature_a", "feature_b", "orders")
+        .agg(F.max("pearson").alias("pearson"), F.max("spearman").alias("spearman"))
     )
 
-    def entry(a: str, b: str) -> Column:
-        return F.expr(f"named_struct('feature_a', '{a}', 'feature_b', '{b}', 'r', `{a} {b}` / `{a}` / `{b}`)")
 
-    r = F.col("r")
-    entries = moments.select("orders", F.inline(F.array(*(entry(a, b) for a, b in pairs))))
-    return entries.withColumn(output, F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)).drop("r")
+def _correlations(centred: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
+    names = sorted(columns)
+    sums = ", ".join(f"sum(`{min(a, b)}` * `{max(a, b)}`)" for a in names for b in names)
+    moments = centred.selectExpr("count(*) AS orders", f"array({sums}) AS products")
+
+    def product(row: Column, column: Column) -> Column:
+        return F.col("products")[row * len(names) + column]
+
+    a, b = F.col("a"), F.col("b")
+    correlation = ratio(product(a, b), F.sqrt(product(a, a) * product(b, b)))
+    return (
+        moments.select("*", F.posexplode(F.lit(names)).alias("a", "feature_a"))
+        .select("*", F.posexplode(F.lit(names)).alias("b", "feature_b"))
+        .where(a < b)
+        .withColumn(output, F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation))
+        .select("feature_a", "feature_b", "orders", output)
+    )
 
 
 def feature_drift(frame: DataFrame, period: str = "purchase_month", buckets: int = DRIFT_BUCKETS) -> DataFrame:

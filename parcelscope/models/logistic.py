@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.measures import or_zero
 from parcelscope.models.encoding import Encoder, slot_column
 from parcelscope.models.training import TrainingSet
+from parcelscope.operators.scaling import second_moments
 from parcelscope.sources.files import Folder
 
 MAX_ITERATIONS = 2_000
@@ -75,10 +76,5 @@ class LogisticModel:
 def _flat_directions(training: TrainingSet) -> np.ndarray:
     """Orthonormal columns that span the constant combinations of the standardised numeric features."""
     scaled = training.encoder.scaling.columns()
-    lower = np.tril_indices(len(scaled))
-    names = list(scaled)
-    products = [f"avg(`{names[row]}` * `{names[column]}`)" for row, column in zip(*lower)]
-    covariance = np.zeros((len(names), len(names)))
-    covariance[lower] = training.rows.withColumns(scaled).selectExpr(*products).first()
-    variances, directions = np.linalg.eigh(covariance)
+    variances, directions = np.linalg.eigh(second_moments(training.rows.withColumns(scaled), list(scaled)))
     return directions[:, variances < FLAT_VARIANCE]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.marts.items import with_category
 from parcelscope.marts.orders import Part, order_mart
-from parcelscope.reports import sellers
+from parcelscope.reports import sellers, track_record
 from parcelscope.sources.tables import read_tables
 
 
@@ -25,7 +25,7 @@ def category_pain_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's sellers with their delivery and review history as known at purchase."""
     tables = read_tables(spark, data_dir)
-    return sellers.seller_track_record(order_mart(tables, Part.NONE), tables.items, tables.reviews)
+    return track_record.seller_track_record(order_mart(tables, Part.NONE), tables.items, tables.reviews)
 
 
 def seller_groups(spark: SparkSession, data_dir: str) -> DataFrame:

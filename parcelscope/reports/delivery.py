@@ -115,7 +115,7 @@ def experience_segment_summary(mart: DataFrame) -> DataFrame:
 
 
 def daily_deliveries(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Deliveries per day and customer state. The orders may be a stream."""
+    """Totals per delivery day and customer state. Those of separate sets of orders can be added up."""
     return (
         orders.where(rules.is_delivered() & F.col(DELIVERY).isNotNull())
         .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
@@ -123,7 +123,8 @@ def daily_deliveries(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("deliveries"),
             F.count_if(rules.is_after_estimate()).alias("late_deliveries"),
-            F.avg(rules.delivery_days()).alias("avg_delivery_days"),
+            F.count(PURCHASE).alias("timed_deliveries"),
+            F.sum(rules.delivery_days()).alias("delivery_days"),
         )
     )
 

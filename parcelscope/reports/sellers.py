@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.functions.measures import holds, or_zero, rate, ratio
-from parcelscope.functions.orders import DELIVERY, HANDOVER, PURCHASE, is_reviewed, low_review_if_scored
+from parcelscope.functions.measures import rate, ratio
+from parcelscope.functions.orders import HANDOVER, is_reviewed, low_review_if_scored
 from parcelscope.marts.items import CATEGORY, order_sellers
 from parcelscope.operators.clustering import cluster
 from parcelscope.operators.components import connected_components
 from parcelscope.operators.effects import adjusted_means
-from parcelscope.operators.joins import lookup, stack
-from parcelscope.operators.ordering import running_totals, summarise_with_quantiles
+from parcelscope.operators.joins import lookup
+from parcelscope.operators.ordering import summarise_with_quantiles
 from parcelscope.sources.scratch import checkpoint
 
 PAIN_SELLERS = 20
@@ -21,7 +21,6 @@ SERVICE_PROFILES = 5
 EFFECT_PENALTY = 10.0
 
 SERVICE_MEASURES = ("avg_delivery_days", "delay_rate", "low_review_rate")
-HISTORY_AMOUNTS = ("deliveries", "late", "reviews", "points")
 
 
 def seller_scorecard(mart: DataFrame, items: DataFrame) -> DataFrame:
@@ -98,55 +97,6 @@ def category_pain_sellers(mart: DataFrame, categorised_items: DataFrame, limit:
     )
 
 
-def seller_track_record(mart: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """For each order and seller, the seller's deliveries and reviews as known at the time of purchase.
-
-    Purchases, deliveries and reviews go on one timeline per seller, where a purchase reads the running
-    totals. No order is ever paired with another, and a large seller's timeline spans many tasks.
-    """
-    orders = mart.select("order_id", PURCHASE, DELIVERY, "delivered_flag", "late_flag")
-    sales = checkpoint(lookup(order_sellers(items), orders, ["order_id"], "inner"))
-    answers = (
-        reviews.dropna(subset=["review_score", "review_answer_timestamp"])
-        .groupBy("order_id", F.col("review_answer_timestamp").alias("time"))
-        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
-    )
-    deliveries = sales.where(F.col("delivered_flag") & F.col(DELIVERY).isNotNull()).withColumns(
-        {"time": F.col(DELIVERY), "deliveries": F.lit(1), "late": F.col("late_flag").cast("int")}
-    )
-    events = stack([deliveries, lookup(sales, answers, ["order_id"], "inner")])
-
-    # An event that precedes its own order's purchase is also noted on that purchase, to be taken off there.
-    premature = holds(F.col("time") < F.col(PURCHASE))
-    own = F.col("own")
-    entries = events.withColumn("own", F.explode(F.array_distinct(F.array(F.lit(False), premature)))).select(
-        "seller_id",
-        F.when(own, F.col(PURCHASE)).otherwise(F.col("time")).alias("time"),
-        F.when(own, F.col("order_id")).alias("order_id"),
-        *(F.when(~own, F.col(name)).alias(name) for name in HISTORY_AMOUNTS),
-        *(F.when(own, F.col(name)).alias(f"own_{name}") for name in HISTORY_AMOUNTS),
-    )
-    purchases = sales.where(F.col(PURCHASE).isNotNull()).select("seller_id", F.col(PURCHASE).alias("time"), "order_id")
-    amounts = [name for name in entries.columns if name not in purchases.columns]
-    timeline = (
-        stack([entries, purchases])
-        .groupBy(purchases.columns)
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in amounts))
-    )
-
-    # Only purchases have an order id, so they sort ahead of the events of the same instant.
-    totals = running_totals(timeline, ["seller_id"], ["time", F.asc_nulls_last("order_id")], HISTORY_AMOUNTS)
-    prior = {name: F.col(f"{name}_before") - F.col(f"own_{name}") for name in HISTORY_AMOUNTS}
-    return totals.where(F.col("order_id").isNotNull()).select(
-        "order_id",
-        "seller_id",
-        prior["deliveries"].alias("prior_deliveries"),
-        prior["late"].alias("prior_late"),
-        prior["reviews"].alias("prior_reviews"),
-        ratio(prior["points"], prior["reviews"]).alias("prior_avg_review"),
-    )
-
-
 def _sellers_per_order(sales: DataFrame) -> DataFrame:
     return sales.groupBy("order_id").agg(F.min("seller_id").alias("first_seller"), F.count("*").alias("sellers"))
 

@@ -4,7 +4,7 @@ Spark's own partition overwrite cannot read the files that it replaces, leaves a
 once its last row has moved away, and loses data if it is interrupted. Here a change is written beside
 the current files, and a small list of the live folders is added last:
 
-    <table>/purchase_month=2022-11/version=<id>/part-*.parquet
+    <table>/version=<id>/purchase_month=2022-11/part-*.parquet
     <table>/_versions/<number>.json
 """
 
@@ -74,9 +74,10 @@ class StoredTable:
             reader = reader.option("basePath", self._data.location)
         return reader.parquet(*map(self._data.path, folders)).select(schema.names)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self._latest()
-        self._commit(rows, kept=[])
+    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Replace all rows, which may derive from the current ones. A repeat of the last ``batch_id`` does nothing."""
+        if not self._repeats(batch_id):
+            self._commit(rows, [], batch_id)
 
     def append(self, rows: DataFrame) -> None:
         self._commit(rows, kept=self._latest().folders)
@@ -94,7 +95,7 @@ class StoredTable:
         it the new row wins. A repeat of the last ``batch_id`` writes nothing and gives the same answer.
         """
         version = self._latest()
-        if batch_id is not None and batch_id == version.batch_id:
+        if self._repeats(batch_id):
             return version.rewritten
 
         changes = checkpoint(changes)
@@ -117,6 +118,9 @@ class StoredTable:
         self._commit(rows, kept, batch_id, touched)
         return touched
 
+    def _repeats(self, batch_id: int | None) -> bool:
+        return self._latest().batch_id == batch_id and batch_id is not None
+
     def _latest(self) -> _Version:
         number = self._number
         while self._log.exists(f"{number + 1}.json"):
@@ -130,11 +134,11 @@ class StoredTable:
     ) -> None:
         previous, number = self._version, self._number + 1
         layout = [previous.partition_by] if previous.partition_by else []
-        write_id = uuid.uuid4().hex
+        folder = f"{_VERSION}={uuid.uuid4().hex}"
         # Rebalancing merges small partitions into few files and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", *layout).withColumn(_VERSION, F.lit(write_id))
-        balanced.write.mode("append").partitionBy(*layout, _VERSION).parquet(self._data.location)
-        written = self._data.glob("*/" * len(layout) + f"{_VERSION}={write_id}")
+        balanced = rows.hint("rebalance", *layout) if layout else rows
+        balanced.write.parquet(self._data.path(folder), partitionBy=layout)
+        written = self._data.glob(f"{folder}/*=*") if layout else [folder]
 
         version = _Version(rows.schema.jsonValue(), previous.partition_by, kept + written, batch_id, list(rewritten))
         self._log.create_text(f"{number}.json", json.dumps(asdict(version)))
@@ -148,5 +152,5 @@ class StoredTable:
 
 
 def _partition_of(folder: str) -> Partition:
-    value = unquote(folder.split("/")[0].split("=", 1)[1])
+    value = unquote(folder.rpartition("/")[2].split("=", 1)[1])
     return None if value == _NULL_PARTITION else value

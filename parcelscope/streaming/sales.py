@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from parcelscope.functions.measures import ratio
 from parcelscope.functions.orders import DELIVERY
 from parcelscope.marts.items import item_facts
 from parcelscope.marts.orders import Part, combined_rollups, with_customer, with_measures
@@ -12,13 +14,30 @@ from parcelscope.models.training import Classifier
 from parcelscope.reports.dashboard import payment_totals
 from parcelscope.reports.delivery import daily_deliveries
 from parcelscope.sources.scratch import scratch_table
+from parcelscope.sources.stored import StoredTable
 from parcelscope.sources.tables import Tables
-from parcelscope.streaming.job import StreamJob, appending, replacing
+from parcelscope.streaming.job import StreamJob, appending, per_batch, replacing, table_location
 
 
 def delivery_counts(orders: DataFrame, customers: DataFrame, folder: str) -> StreamJob:
-    """Deliveries per day and customer state. The state has one row per such pair."""
-    return replacing(daily_deliveries(orders, customers), folder)
+    """Deliveries, late deliveries and mean delivery time per day and customer state.
+
+    Each batch's totals are added to the stored ones. A streaming aggregate would switch off adaptive
+    execution, and with it the splitting of a hot customer in the join.
+    """
+    keys = ["delivery_date", "customer_state"]
+    schema = daily_deliveries(orders, customers).schema
+    totals = StoredTable(orders.sparkSession, table_location(folder), schema=schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sums = (F.sum(name).alias(name) for name in schema.names if name not in keys)
+        totals.overwrite(totals.read().union(daily_deliveries(batch, customers)).groupBy(keys).agg(*sums), batch_id)
+
+    def read() -> DataFrame:
+        mean_days = ratio("delivery_days", "timed_deliveries").alias("avg_delivery_days")
+        return totals.read().select(*keys, "deliveries", "late_deliveries", mean_days)
+
+    return per_batch(orders, folder, apply, read)
 
 
 def running_payment_totals(payments: DataFrame, folder: str) -> StreamJob:

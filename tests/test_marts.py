@@ -6,11 +6,13 @@ from parcelscope.marts.orders import Part, order_mart
 from parcelscope.marts.sampling import cohort_sample, earliest_orders, rows_per_key
 from parcelscope.marts.views import register_all
 from parcelscope.plans import marts, models, reports
+from parcelscope.plans.catalog import sql_definitions
 from parcelscope.reports.hypotheses import category_pain
+from parcelscope.reports.track_record import seller_track_record
 from parcelscope.sources.schemas import CORE_TABLES
 from parcelscope.sources.tables import read_tables
 from tests.building import frame_of, order, write_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 def test_order_mart(spark, six_orders_dir):
@@ -112,3 +114,11 @@ def test_a_sample_keeps_its_schemas_and_survives_resampling(spark, awkward_dir):
     assert all(sample[role].dtypes == tables[role].dtypes for role in CORE_TABLES)
     assert_rows(rows_per_key(cohort_sample(sample, 50)), rows_per_key(sample).collect())
     assert cohort_sample(tables, None) is tables
+
+
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize("max_copied", [0, 10**9])
+def test_track_record_is_the_same_whether_reviews_are_copied_or_consulted(spark, awkward_dir, max_copied):
+    tables = read_tables(spark, awkward_dir)
+    record = seller_track_record(order_mart(tables, Part.NONE), tables.items, tables.reviews, max_copied)
+    assert_matches_sql(record, sql_definitions()["seller_track_record"], awkward_dir)
