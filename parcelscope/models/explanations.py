@@ -18,7 +18,7 @@ from parcelscope.operators.joins import stack
 from parcelscope.sources.scratch import checkpoint
 
 SHUFFLES = 8
-SHUFFLE_BLOCK_ROWS = 1_000
+SHUFFLE_BLOCK_ROWS = 100
 # Every row turns into one variant per feature, so tasks are sized by rows rather than by bytes.
 ROWS_PER_TASK = 100_000
 REASONS_PER_ORDER = 3
@@ -26,8 +26,8 @@ REASONS_PER_ORDER = 3
 ODDS_RATIO_SCHEMA = "feature string, kind string, level string, orders bigint, odds_ratio double"
 
 
-def _scoring_tasks(frame: DataFrame, rows: int) -> int:
-    return max(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+def _scoring_tasks(rows: DataFrame, size: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_TASK))
 
 
 def _variants(rows: DataFrame, substitutes: Mapping[str, Column]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,12 @@ from parcelscope.models.encoding import Encoder, slot_column
 from parcelscope.models.training import TrainingSet
 from parcelscope.operators.scaling import second_moments
 from parcelscope.sources.files import Folder
+from parcelscope.sources.scratch import checkpoint
 
 MAX_ITERATIONS = 2_000
 TOLERANCE = 1e-7
+# Each iteration is a job, so smaller tasks than this cost more to schedule than to run.
+ROWS_PER_TASK = 100_000
 # A combination of standardised features with less variance than this is taken to be constant.
 FLAT_VARIANCE = 1e-12
 
@@ -39,9 +43,11 @@ class LogisticModel:
         next to a large loss that an iterative solver stops anywhere. The exact answer is a projection.
         """
         encoder = training.encoder
+        # Without the checkpoint, every task of every iteration would carry the whole preprocessing plan.
+        examples = checkpoint(encoder.with_vector(training.rows).select("label", "features", training.weight()))
         fitted = LogisticRegression(
             weightCol="weight", regParam=1 / training.size, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-        ).fit(encoder.with_vector(training.rows).select("label", "features", training.weight()))
+        ).fit(examples.coalesce(math.ceil(training.size / ROWS_PER_TASK)))
         intercept, coefficients = fitted.intercept, encoder.by_feature(fitted.coefficients.toArray())
 
         for name in encoder.widths:

@@ -16,7 +16,7 @@ from parcelscope.models.comparison import Comparison, holdout_scores
 from parcelscope.models.encoding import Encoder
 from parcelscope.models.explanations import odds_ratios, permutation_importance, risk_reasons, with_donors
 from parcelscope.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from parcelscope.models.forest import ForestModel
+from parcelscope.models.forest import ForestModel, grow_groves
 from parcelscope.models.split import is_training, stratified_split
 from parcelscope.models.training import TrainingSet
 from parcelscope.plans import models, streams
@@ -166,6 +166,17 @@ def test_the_forest_ranks_held_out_orders_better_than_their_delay_does(spark, la
     assert pairwise_auc(test["label"], test["probability"]) > pairwise_auc(test["label"], test["delay_days"])
 
 
+def test_forest_scores_equal_those_of_mllib(split):
+    training = TrainingSet.of(split.where(is_training()))
+    groves = grow_groves(training, trees=11)
+    rows = split.withColumn("seller_state", F.when(is_training(), F.col("seller_state")).otherwise("unseen"))
+    vectors, expected = checkpoint(training.encoder.with_vector(rows)), Counter()
+    for grove in groves:
+        for order_id, shares in grove.transform(vectors).select("order_id", "probability").collect():
+            expected[order_id] += shares[1] * grove.getNumTrees / 11
+    assert_rows(ForestModel.of(training.encoder, groves).score(rows).select("order_id", "probability"), expected.items())
+
+
 def test_the_forest_ignores_test_rows_and_row_order(split):
     learner = partial(ForestModel.fit, trees=4)
     spoiled = split.withColumns(
