@@ -105,7 +105,7 @@ def model_reports(comparison: Comparison) -> Reports:
 def run_manifest(frame: DataFrame, raw_dir: str, sample_orders: int | None, models: Iterable[str]) -> DataFrame:
     """One row that says what a run read, how many orders of its model frame it tested, and what it exported."""
     return split_sizes(frame).agg(
-        F.lit(raw_dir).alias("raw_dir"),
+        F.lit(str(raw_dir)).alias("raw_dir"),
         F.lit(sample_orders).cast("int").alias("sample_orders"),
         total("test_rows").alias("test_rows"),
         F.lit(list(models)).alias("models"),

@@ -37,6 +37,16 @@ def reviews_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, "reviews")
 
 
+def items_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of uploaded item files as typed rows, each with its problem if it was set aside."""
+    return _ingested(spark, data_dir, "items")
+
+
+def payments_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of uploaded payment files as typed rows, each with its problem if it was set aside."""
+    return _ingested(spark, data_dir, "payments")
+
+
 def raw_drop_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload folder has the eight required tables with their required columns."""
     return check_drops(read_tables(spark, data_dir).uploads)

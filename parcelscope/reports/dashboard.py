@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.measures import money_total, rate, ratio, rounded, total
+from parcelscope.functions.measures import money_mean, money_total, rate, ratio, rounded, total
 from parcelscope.functions.orders import UNKNOWN, is_reviewed, low_review_if_scored
 from parcelscope.marts.items import CATEGORY
 from parcelscope.marts.rollups import per_order
@@ -20,22 +20,17 @@ COUNTED_TABLES = ("orders", "items", "payments", "reviews", "products", "custome
 
 def executive_summary(tables: Tables, mart: DataFrame) -> DataFrame:
     """One row of headline figures. Volumes cover whole tables; rates and means cover delivered orders."""
-    delivered = F.col("delivered_flag")
-    days = F.when(delivered, F.col("delivery_days"))
-    of_orders = summarise_with_quantiles(
-        mart.withColumn("days", days),
-        by=[],
-        value="days",
-        quantiles={"median_delivery_days": 0.5},
-        sums={"orders": F.lit(1), "delivered_orders": delivered.cast("int")},
-        means={
-            "avg_order_value": F.when(delivered, F.col("payment_value")),
-            "avg_review": F.when(delivered, F.col("review_score")),
-            "low_review_rate": F.when(delivered, low_review_if_scored().cast("int")),
-            "delay_rate": F.when(delivered, F.col("late_flag").cast("int")),
-            "avg_delivery_days": days,
-        },
+    delivered = mart.where("delivered_flag")
+    of_orders = tables.orders.agg(F.count("*").alias("orders"))
+    of_deliveries = delivered.agg(
+        F.count("*").alias("delivered_orders"),
+        money_mean("payment_value").alias("avg_order_value"),
+        F.avg("review_score").alias("avg_review"),
+        (rate(low_review_if_scored()) * 100).alias("low_review_rate_pct"),
+        (rate("late_flag") * 100).alias("delay_rate_pct"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
     )
+    median = summarise_with_quantiles(delivered, [], "delivery_days", {"median_delivery_days": 0.5})
     of_items = tables.items.agg(
         F.count("*").alias("items"),
         (total("price") + total("freight_value")).cast("double").alias("total_gmv"),
@@ -49,8 +44,8 @@ def executive_summary(tables: Tables, mart: DataFrame) -> DataFrame:
     of_sellers = tables.sellers.agg(
         F.count_distinct("seller_id").alias("sellers"), F.count_distinct("seller_state").alias("seller_states")
     )
-    of_products = tables.products.agg(F.count("product_id").alias("products"))
-    summary = side_by_side(of_orders, of_items, of_customers, of_sellers, of_products).select(
+    of_products = tables.products.agg(F.count_distinct("product_id").alias("products"))
+    summary = side_by_side(of_orders, of_deliveries, median, of_items, of_customers, of_sellers, of_products).select(
         "orders",
         "delivered_orders",
         "items",
@@ -64,8 +59,8 @@ def executive_summary(tables: Tables, mart: DataFrame) -> DataFrame:
         "freight_revenue",
         "avg_order_value",
         "avg_review",
-        (F.col("low_review_rate") * 100).alias("low_review_rate_pct"),
-        (F.col("delay_rate") * 100).alias("delay_rate_pct"),
+        "low_review_rate_pct",
+        "delay_rate_pct",
         "avg_delivery_days",
         "median_delivery_days",
     )

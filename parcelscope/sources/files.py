@@ -14,9 +14,9 @@ class Folder:
         self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._root = self._hadoop.Path(location)
+        self._root = self._hadoop.Path(str(location))
         self._fs = self._root.getFileSystem(self._conf)
-        self.location = location
+        self.location = str(location)
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"

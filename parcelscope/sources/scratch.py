@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -27,7 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    """A temporary folder, which will do only where all executors run on this machine."""
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="parcelscope-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -95,6 +95,8 @@ class StoredTable:
         it the new row wins. A repeat of the last ``batch_id`` writes nothing and gives the same answer.
         """
         version = self._latest()
+        if version.partition_by is None:
+            raise ValueError(f"The table at {self._data.location} has no partitions to update")
         if self._repeats(batch_id):
             return version.rewritten
 

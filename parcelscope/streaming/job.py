@@ -2,29 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelscope.sources.stored import StoredTable
 
+# State that grows with the input belongs on disk, with only its changes checkpointed after each batch.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A job that is ready to start. Built again on the same folder, it resumes where it stopped."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def with_large_state(self) -> StreamJob:
+        return replace(self, settings=LARGE_STATE_SETTINGS)
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime="1 minute"``.
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep running, with one batch per interval."""
-        return self.writer.trigger(processingTime=interval).start()
+        A query copies the session's settings as it starts, so the job's own are needed only that long.
+        They never override one that the session has chosen.
+        """
+        borrowed = [name for name in self.settings if self.spark.conf.get(name, None) is None]
+        try:
+            for name in borrowed:
+                self.spark.conf.set(name, self.settings[name])
+            return self.writer.trigger(**trigger).start()
+        finally:
+            for name in borrowed:
+                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""
-        query = self.writer.trigger(availableNow=True).start()
+        query = self.start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -43,20 +67,20 @@ def _writer(rows: DataFrame, folder: str, mode: str) -> DataStreamWriter:
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append every row exactly once to a Parquet table."""
-    location = table_location(folder)
+    spark, location = rows.sparkSession, table_location(folder)
     writer = _writer(rows, folder, "append").format("parquet").option("path", location)
-    return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(location))
+    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(location))
 
 
 def per_batch(
     rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], object], read: Callable[[], DataFrame]
 ) -> StreamJob:
     """Hand the new or changed rows of each batch to ``apply``, which must tolerate a repeat of the last."""
-    return StreamJob(_writer(rows, folder, "update").foreachBatch(apply), read)
+    return StreamJob(rows.sparkSession, _writer(rows, folder, "update").foreachBatch(apply), read)
 
 
 def replacing(totals: DataFrame, folder: str) -> StreamJob:
     """Store the whole of a small streaming aggregate after each batch."""
     table = StoredTable(totals.sparkSession, table_location(folder), schema=totals.schema)
     writer = _writer(totals, folder, "complete").foreachBatch(lambda batch, _: table.overwrite(batch))
-    return StreamJob(writer, table.read)
+    return StreamJob(totals.sparkSession, writer, table.read)

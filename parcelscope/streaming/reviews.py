@@ -1,11 +1,13 @@
 """Jobs on the review stream.
 
-A copy or a match may arrive any time later, so the state of these jobs grows with their input. It
-belongs in RocksDB, which ``build_session`` selects.
+A copy or a match may arrive any time later, so the state of these jobs grows with their input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,25 @@ ALERT_DAYS = 30
 ANSWERED = "review_answer_timestamp"
 
 
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row when it first arrives.
+
+    A streaming ``dropDuplicates`` does not combine before its shuffle, so a flood of copies is thinned
+    out first and cannot pile up in one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 def order_scores(reviews: DataFrame, folder: str) -> StreamJob:
     """Each order's review score over its distinct answers. The state holds a digest of each comment."""
     answers = reviews.withColumn("review_comment_message", F.unhex(F.sha2("review_comment_message", 256)))
     scores = per_order(
-        answers.where(F.col("order_id").isNotNull()).dropDuplicates(),
+        _first_copies(answers.where(F.col("order_id").isNotNull())),
         answers=F.count("*"),
         review_score=F.avg("review_score"),
         low_review_flag=is_low_review(F.avg("review_score")),
@@ -37,7 +53,7 @@ def order_scores(reviews: DataFrame, folder: str) -> StreamJob:
         folder,
         apply=lambda batch, _: table.upsert(batch, ["order_id"]),
         read=lambda: table.read().drop("answer_month"),
-    )
+    ).with_large_state()
 
 
 def late_review_alerts(orders: DataFrame, reviews: DataFrame, folder: str, days: int = ALERT_DAYS) -> StreamJob:
@@ -56,13 +72,9 @@ def late_review_alerts(orders: DataFrame, reviews: DataFrame, folder: str, days:
         delay_days().alias("delay_days"),
         F.explode(F.sequence(period(DELIVERY) - 1, period(DELIVERY) + 1)).alias("period"),
     )
-    low = (
-        reviews.where(is_low_review())
-        .select("order_id", ANSWERED, "review_score")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("period", period(ANSWERED))
-    )
+    low = _first_copies(reviews.where(is_low_review()).select("order_id", ANSWERED, "review_score").dropna())
+    low = low.withColumn("period", period(ANSWERED))
     matches = late.join(low, ["order_id", "period"]).where(F.abs(days_between(DELIVERY, ANSWERED)) <= days)
     early = (F.col(ANSWERED) < F.col(DELIVERY)).alias("answered_before_delivery")
-    return appending(matches.select("order_id", ANSWERED, "review_score", "delay_days", early), folder)
+    alerts = matches.select("order_id", ANSWERED, "review_score", "delay_days", early)
+    return appending(alerts, folder).with_large_state()

@@ -12,7 +12,7 @@ import pytest
 from parcelscope.jobs.ingest import Intake, ingest_uploads, validate_timelines
 from parcelscope.plans import intake
 from parcelscope.sources.csv_files import NULL_MARKS, export_raw_tables, read_csv, read_raw_tables, write_csv
-from parcelscope.sources.schemas import CORE_TABLES, TIME, UPLOADS
+from parcelscope.sources.schemas import CORE_TABLES, MONEY, TIME, UPLOADS
 from parcelscope.sources.tables import read_tables
 from parcelscope.sources.uploads import check_drops, parse_uploads
 from tests.building import frame_of, read_rows
@@ -58,6 +58,8 @@ def records_of(content: str) -> list[list[str]]:
 def read_value(text: str, kind: str):
     if kind == "int":
         return int(text) if re.fullmatch(r"-?[0-9]{1,9}", text) else None
+    if kind == MONEY:
+        return Decimal(f"{Decimal(text):.2f}") if re.fullmatch(r"-?[0-9]{1,10}([.][0-9]{1,2})?", text) else None
     if kind == TIME:
         try:
             time = datetime.fromisoformat(text)
@@ -92,8 +94,9 @@ def test_random_uploads_parse_as_in_python(spark, role):
     assert_rows(parse_uploads(frame_of(spark, uploads, UPLOADS.ddl), role), expected)
 
 
-@pytest.mark.parametrize(("query", "role"), [(intake.orders_csv_ingest, "orders"), (intake.reviews_csv_ingest, "reviews")])
-def test_sample_uploads_are_ingested_as_in_python(spark, large_dir, query, role):
+@pytest.mark.parametrize("role", ["orders", "reviews", "items", "payments"])
+def test_sample_uploads_are_ingested_as_in_python(spark, large_dir, role):
+    query = getattr(intake, f"{role}_csv_ingest")
     assert_rows(query(spark, large_dir), parsed_in_python(read_rows(large_dir, "uploads"), role))
 
 
