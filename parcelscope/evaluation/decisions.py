@@ -13,6 +13,7 @@ from parcelscope.functions.times import date_of
 from parcelscope.marts.rollups import per_order
 from parcelscope.operators.joins import lookup
 from parcelscope.operators.ordering import equal_count_band, running_totals
+from parcelscope.sources.scratch import scratch_table
 
 DECISION_THRESHOLD = 0.5
 # The thresholds that the dashboard compares.
@@ -86,7 +87,8 @@ def precision_recall_curve(cases: DataFrame) -> DataFrame:
         hits.alias("true_positive"),
         *_precision_recall_f1(hits, flagged, F.col("positives_total")),
     )
-    best = curve.groupBy("model").agg(F.max(F.struct("f1", "threshold"))["threshold"].alias("best"))
+    # Stored, so that Spark sees how small it is and does not shuffle the curve by model.
+    best = scratch_table(curve.groupBy("model").agg(F.max(F.struct("f1", "threshold"))["threshold"].alias("best")))
     return lookup(curve, best, ["model"]).withColumn("is_best", F.col("threshold") == F.col("best")).drop("best")
 
 

@@ -141,5 +141,10 @@ def experience_mart(tables: Tables) -> DataFrame:
 
 def hypothesis_mart(mart: DataFrame) -> DataFrame:
     """The order mart narrowed to what the business hypotheses need, as far as its parts supply that."""
-    columns = HYPOTHESIS_COLUMNS.items()
-    return mart.select([F.col(source).cast(kind).alias(name) for name, (source, kind) in columns if source in mart.columns])
+    return mart.select(
+        [
+            F.col(source).cast(kind).alias(name)
+            for name, (source, kind) in HYPOTHESIS_COLUMNS.items()
+            if source in mart.columns
+        ]
+    )

@@ -49,10 +49,12 @@ def checkout_frame(tables: Tables, cutoff: datetime) -> DataFrame:
         .withColumn("past", before)
     )
     weights = per_order(tables.items.join(tables.products, "product_id"), weight=F.max("product_weight_g"))
-    stays_in_state = (F.col("first_state") == F.col("customer_state")) & (F.col("last_state") == F.col("customer_state"))
-    other_state = F.when(F.col("first_state") == F.col("customer_state"), F.col("last_state")).otherwise(
-        F.col("first_state")
-    )
+    home, first_state, last_state = F.col("customer_state"), F.col("first_state"), F.col("last_state")
+    remote_state = F.when(first_state == home, last_state).otherwise(first_state)
+
+    def unless_local(state: Column) -> Column:
+        return F.when(remote_state == home, "local").otherwise(F.coalesce(state, F.lit(UNKNOWN)))
+
     return checkpoint(
         order_mart(tables.replace(orders=orders), Part.CUSTOMER)
         .join(_seller_features(tables, orders), "order_id", "left")
@@ -66,8 +68,8 @@ def checkout_frame(tables: Tables, cutoff: datetime) -> DataFrame:
             or_zero("seller_handling").alias("seller_handling"),
             _log_scale(F.col("sellers") - 1).alias("log_sellers"),
             _log_scale(F.col("weight") / 1000).alias("log_weight"),
-            F.when(stays_in_state, "local").otherwise(F.coalesce("customer_state", F.lit(UNKNOWN))).alias("destination"),
-            F.when(stays_in_state, "local").otherwise(F.coalesce(other_state, F.lit(UNKNOWN))).alias("origin"),
+            unless_local(home).alias("destination"),
+            unless_local(remote_state).alias("origin"),
             F.month(date_of(PURCHASE)).cast("string").alias("season"),
         )
     )
@@ -80,9 +82,8 @@ def _seller_features(tables: Tables, orders: DataFrame) -> DataFrame:
     """
     observed = F.col("past") & F.col(HANDOVER).between(F.col(PURCHASE), F.col(DELIVERY))
     handling = F.when(observed, _log_scale(days_between(PURCHASE, HANDOVER))).cast("decimal(18,9)")
-    sales = checkpoint(
-        lookup(order_sellers(tables.items), orders.select("order_id", handling.alias("handling")), ["order_id"], "inner")
-    )
+    handled = orders.select("order_id", handling.alias("handling"))
+    sales = checkpoint(lookup(order_sellers(tables.items), handled, ["order_id"], "inner"))
     sales = sales.withColumn("excess", F.col("handling") - sales.agg(F.avg("handling")).first()[0])
     history = sales.groupBy("seller_id").agg(F.sum("excess").alias("all_excess"), F.count("excess").alias("known"))
     others = F.col("known") - F.col("excess").isNotNull().cast("int")

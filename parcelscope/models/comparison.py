@@ -47,7 +47,8 @@ class Comparison:
         test = split.where(~is_training())
         cases = checkpoint(stack(model.score(test).withColumn("model", F.lit(name)) for name, model in models.items()))
         metrics = classification_metrics(cases).join(roc_auc(cases), "model")
-        return cls(models, cases, checkpoint(metrics.select("model", "accuracy", "roc_auc", "precision", "recall", "f1")))
+        metrics = metrics.select("model", "accuracy", "roc_auc", "precision", "recall", "f1")
+        return cls(models, cases, checkpoint(metrics))
 
     def best_model(self) -> str:
         """The model with the highest rounded ROC-AUC."""

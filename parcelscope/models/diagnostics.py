@@ -28,7 +28,8 @@ def feature_correlations(frame: DataFrame, columns: Sequence[str] = (*NUMERIC_FE
     values = _long_form(frame, ["order_id"], columns)
     counts = values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
     centred_rank = F.col("rows_before") + (F.col("rows") - F.col("rows_total")) / 2
-    ranks = running_totals(counts, ["feature"], ["value"], ["rows"]).select("feature", "value", centred_rank.alias("rank"))
+    totals = running_totals(counts, ["feature"], ["value"], ["rows"])
+    ranks = totals.select("feature", "value", centred_rank.alias("rank"))
     ranked = (
         lookup(values, ranks, ["feature", "value"], "inner")
         .groupBy("order_id")

@@ -34,11 +34,8 @@ def _variants(rows: DataFrame, substitutes: Mapping[str, Column]) -> DataFrame:
     """Each row once per ``feature``, with that feature substituted, unless that would change nothing."""
     changed = [F.when(~F.col(name).eqNullSafe(value), F.lit(name)) for name, value in substitutes.items()]
     feature = F.col("feature")
-    return (
-        rows.withColumn("feature", F.explode(F.array(*changed)))
-        .where(feature.isNotNull())
-        .withColumns({name: F.when(feature == name, value).otherwise(F.col(name)) for name, value in substitutes.items()})
-    )
+    values = {name: F.when(feature == name, value).otherwise(F.col(name)) for name, value in substitutes.items()}
+    return rows.withColumn("feature", F.explode(F.array(*changed))).where(feature.isNotNull()).withColumns(values)
 
 
 def with_donors(rows: DataFrame, size: int, columns: Sequence[str], shuffles: int, seed: int) -> DataFrame:

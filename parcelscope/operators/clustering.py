@@ -16,6 +16,8 @@ SEED = 42
 MAX_ITERATIONS = 100
 # Iteration ends once no centre moves further than this many standard deviations.
 TOLERANCE = 0.005
+# An unlucky start can leave a cluster empty, in which case a more thorough one is tried.
+MAX_ATTEMPTS = 5
 
 
 def cluster(frame: DataFrame, columns: Sequence[str], clusters: int, output: str) -> DataFrame:
@@ -30,9 +32,11 @@ def cluster(frame: DataFrame, columns: Sequence[str], clusters: int, output: str
 
     coordinates = Scaling.fit(frame, columns).columns().values()
     points = frame.withColumn("point", array_to_vector(F.array(*coordinates)))
-    model = KMeans(
-        featuresCol="point", predictionCol=output, k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED
-    ).setInitSteps(clusters).fit(points)
+    kmeans = KMeans(featuresCol="point", predictionCol=output, k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    for attempt in range(MAX_ATTEMPTS):
+        model = kmeans.setSeed(SEED + attempt).setInitSteps(2 + attempt).fit(points)
+        if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):
+            break
 
     centres = model.clusterCenters()
     ranking = sorted(range(len(centres)), key=lambda index: centres[index].sum())

@@ -1,4 +1,4 @@
-"""Queries that judge the outside scorers in the score log against the reviews that followed."""
+"""Queries that measure the outside scorers in the score log against the reviews that followed."""
 
 from __future__ import annotations
 

@@ -2,7 +2,8 @@
 WITH buckets AS (
     SELECT purchase_month, feature, bucket
     FROM (
-        SELECT order_id, feature, (5 * smaller // n)::VARCHAR AS bucket FROM numeric_feature_ranks WHERE feature <> 'label'
+        SELECT order_id, feature, (5 * smaller // n)::VARCHAR AS bucket
+        FROM numeric_feature_ranks WHERE feature <> 'label'
         UNION ALL
         SELECT order_id, feature, bucket
         FROM model_frame UNPIVOT (bucket FOR feature IN (customer_state, seller_state, same_state, primary_category))

@@ -14,7 +14,8 @@ children(child_table, key_column, child_key, whole_row) AS (
     UNION ALL SELECT 'order_payments', 'order_id', order_id, to_json(t) FROM order_payments t
     UNION ALL SELECT 'order_reviews', 'order_id', order_id, to_json(t) FROM order_reviews t
     UNION ALL SELECT 'market_orders', 'customer_id', customer_id, to_json(t) FROM market_orders t
-    UNION ALL SELECT 'market_products', 'product_category_name', product_category_name, to_json(t) FROM market_products t
+    UNION ALL
+    SELECT 'market_products', 'product_category_name', product_category_name, to_json(t) FROM market_products t
 ),
 parents(parent_table, parent_key) AS (
     SELECT 'market_orders', order_id FROM market_orders
@@ -26,7 +27,8 @@ parents(parent_table, parent_key) AS (
 SELECT child_table, key_column, count(whole_row) AS child_rows, child_rows - count(child_key) AS null_keys,
        count(child_key) - count(parent_key) AS orphan_rows,
        count(DISTINCT child_key) - count(DISTINCT parent_key) AS orphan_keys,
-       (SELECT count(*) FROM parents WHERE parent_table = l.parent_table) - count(DISTINCT parent_key) AS unused_parents,
+       (SELECT count(*) FROM parents WHERE parent_table = l.parent_table) - count(DISTINCT parent_key)
+           AS unused_parents,
        child_rows - count(DISTINCT whole_row) AS repeated_rows
 FROM links l
 LEFT JOIN children USING (child_table, key_column)

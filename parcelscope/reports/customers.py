@@ -100,10 +100,11 @@ def repurchase_after_experience(
         .where(F.col("delivered_flag") & (days_between(DELIVERY, latest_purchase) >= days))
         .drop(PURCHASE)
     )
+    all_orders = purchases.select(PERSON, PURCHASE, F.col("order_id").alias("other_order"))
     wait = days_between(DELIVERY, PURCHASE)
     returns = (F.col("other_order") != F.col("order_id")) & (wait > 0) & (wait <= days)
     people = (
-        lookup(purchases.select(PERSON, PURCHASE, F.col("order_id").alias("other_order")), first_orders, [PERSON], "inner")
+        lookup(all_orders, first_orders, [PERSON], "inner")
         .groupBy("order_id")
         .agg(F.max("late_flag").alias("late_flag"), F.max(returns).alias("returned"))
     )

@@ -37,7 +37,9 @@ def seller_track_record(
         {"time": F.col(DELIVERY), "deliveries": F.lit(1), "late": F.col("late_flag").cast("int")}
     )
     scores = reviews.select("order_id", F.col("review_answer_timestamp").alias("time"), "review_score").dropna()
-    answers = scores.groupBy("order_id", "time").agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
+    answers = scores.groupBy("order_id", "time").agg(
+        F.count("*").alias("reviews"), F.sum("review_score").alias("points")
+    )
 
     entries, copying = [purchases], sales
     much_reviewed = checkpoint(per_order(scores, reviews=F.count("*")).where(F.col("reviews") > max_copied))
@@ -93,7 +95,8 @@ def _consulted_reviews(purchases: DataFrame, consulting: DataFrame, answers: Dat
     """Corrections that the purchases of those sellers read off a timeline of the much-reviewed order."""
     sources = consulting.withColumnRenamed("order_id", "source")
     visits = lookup(purchases, sources, ["seller_id"], "inner").where(F.col("source") != F.col("order_id"))
-    events = lookup(answers.withColumnRenamed("order_id", "source"), sources.select("source").distinct(), ["source"], "left_semi")
+    events = lookup(answers, consulting.select("order_id").distinct(), ["order_id"], "left_semi")
+    events = events.withColumnRenamed("order_id", "source")
     timelines = stack([visits, events]).withColumns({name: or_zero(name) for name in REVIEW_AMOUNTS})
     return _totals_at_purchases(timelines, "source", REVIEW_AMOUNTS).select(
         *purchases.columns, *(F.col(f"{name}_before").alias(CORRECTIONS[name]) for name in REVIEW_AMOUNTS)

@@ -58,8 +58,16 @@ _READ_OPTIONS = {
 
 def write_csv(frame: DataFrame, path: str, mode: str = "error", rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write a folder of CSV files. Null is an empty field and the empty string is a quoted one."""
-    times = {name: F.col(name).cast("string") for name, kind in frame.dtypes if kind == "timestamp_ntz"}
-    frame.withColumns(times).write.mode(mode).options(maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS).csv(path)
+    text = frame.select([_as_text(F.col(name), kind).alias(name) for name, kind in frame.dtypes])
+    text.write.mode(mode).options(maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS).csv(path)
+
+
+def _as_text(value: Column, kind: str) -> Column:
+    """Times keep their microseconds, and amounts from ten million up get no exponent."""
+    if kind != "double":
+        return value.cast("string")
+    digits = F.when(F.abs(value) >= 1e7, value.try_cast("decimal(38,10)")).cast("string")
+    return F.coalesce(F.regexp_replace(digits, r"(\.\d+?)0+$", "$1"), value.cast("string"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

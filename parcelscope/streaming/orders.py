@@ -22,8 +22,10 @@ def order_state(updates: DataFrame, folder: str) -> StreamJob:
     orders = monthly_table(updates.sparkSession, table_location(folder), as_versions(updates).schema)
 
     def read() -> DataFrame:
-        version = ["order_id", "update_id", "updated_at"]
-        return orders.read().select(*version, "order_status", DELIVERY, ESTIMATE, is_late().alias("late_flag"), FIRST_SEEN)
+        late = is_late().alias("late_flag")
+        return orders.read().select(
+            "order_id", "update_id", "updated_at", "order_status", DELIVERY, ESTIMATE, late, FIRST_SEEN
+        )
 
     return per_batch(updates, folder, lambda batch, batch_id: merge_updates(orders, batch, batch_id), read)
 

@@ -109,8 +109,12 @@ def six_orders() -> dict[str, Rows]:
             ("o6", 1, None, 1, 22),
         ],
         "reviews": [
-            (f"r{number}", order_id, score, None, None)
-            for number, (order_id, score) in enumerate([("o1", 5), ("o2", 1), ("o2", 3), ("o3", 2), ("o3", 3), ("o4", 4)])
+            ("r1", "o1", 5, None, None),
+            ("r2", "o2", 1, None, None),
+            ("r3", "o2", 3, None, None),
+            ("r4", "o3", 2, None, None),
+            ("r5", "o3", 3, None, None),
+            ("r6", "o4", 4, None, None),
         ],
         "products": [("p1", "livros", None), ("p2", "jogos", None), ("p3", None, None)],
         "customers": [("c1", "u1", "alpha", "SP"), ("c2", "u1", "beta", "RJ"), ("c3", "u2", "gamma", "MG")],

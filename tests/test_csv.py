@@ -151,7 +151,8 @@ def test_every_order_lands_once_in_the_clean_table_or_the_quarantine(spark, awkw
     tables = Intake.at(spark, str(tmp_path))
     for _ in range(2):
         validate_timelines(read_tables(spark, awkward_dir).orders, tables)
-    assert_rows(tables.clean.read().union(tables.quarantine.read().drop("broken_rules")), read_rows(awkward_dir, "orders"))
+    stored = tables.clean.read().union(tables.quarantine.read().drop("broken_rules"))
+    assert_rows(stored, read_rows(awkward_dir, "orders"))
 
 
 def test_any_text_survives_a_csv_file(spark, tmp_path):
@@ -162,6 +163,12 @@ def test_any_text_survives_a_csv_file(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "text")), rows)
 
 
+def test_large_amounts_are_written_without_an_exponent(spark, tmp_path):
+    amounts = ["0.0", "15843553.24", "-100000000.0", "12345678.12345679"]
+    write_csv(frame_of(spark, [(float(text),) for text in amounts], "amount double"), str(tmp_path / "amounts"))
+    assert_rows(read_csv(spark, str(tmp_path / "amounts")), [(text,) for text in amounts])
+
+
 @pytest.mark.usefixtures("daylight_saving_zone")
 def test_raw_tables_come_back_unchanged_but_for_null_marks(spark, awkward_dir, tmp_path):
     export_raw_tables(read_tables(spark, awkward_dir), str(tmp_path))

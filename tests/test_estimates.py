@@ -30,7 +30,8 @@ def test_headline_estimates(spark, data_dir):
     [row] = estimates.approx_executive_summary(spark, data_dir).collect()
     delivered = by_sql("order_mart", data_dir).query("delivered_flag")
     assert row.delivered_orders == len(delivered)
-    for estimate, role, column in [(row.customers, "customers", 1), (row.products_sold, "items", 2), (row.active_sellers, "items", 3)]:
+    counts = [(row.customers, "customers", 1), (row.products_sold, "items", 2), (row.active_sellers, "items", 3)]
+    for estimate, role, column in counts:
         assert_count_near(estimate, len({record[column] for record in read_rows(data_dir, role)} - {None}))
     assert_rank_near(row.median_delivery_days, delivered["delivery_days"].dropna(), 0.5, 0.001)
 
@@ -48,7 +49,8 @@ def test_delivery_percentiles(spark, data_dir):
 
 
 def test_customer_reach(spark, data_dir):
-    served = by_sql("order_mart", data_dir).query("delivered_flag").dropna(subset=["purchase_month", "customer_unique_id"])
+    delivered = by_sql("order_mart", data_dir).query("delivered_flag")
+    served = delivered.dropna(subset=["purchase_month", "customer_unique_id"])
     month = served["purchase_month"]
     periods = pd.concat([served.assign(period=period) for period in (month, month.str[:4], "all")])
     periods["late_person"] = periods["customer_unique_id"].where(periods["late_flag"])
@@ -63,7 +65,7 @@ def test_customer_reach(spark, data_dir):
 
 
 def sales_of(data_dir: str) -> pd.DataFrame:
-    pairs = pd.DataFrame([(item[0], item[3]) for item in read_rows(data_dir, "items")], columns=["order_id", "seller_id"])
+    pairs = pd.read_parquet(f"{data_dir}/order_items.parquet", columns=["order_id", "seller_id"])
     delivered = by_sql("order_mart", data_dir).query("delivered_flag").dropna(subset="delivery_days")
     return pairs.dropna().drop_duplicates().merge(delivered)
 
@@ -87,7 +89,8 @@ def test_seller_adjusted_delivery_is_the_penalised_least_squares_fit(spark, data
     sales = sales_of(data_dir).query("sellers_count == 1").dropna(subset="customer_state")
     excess = sales["delivery_days"] - sales["delivery_days"].mean()
     counts = pd.crosstab(sales["seller_id"], sales["customer_state"])
-    system = np.block([[np.diag(counts.sum(axis=1) + 10), counts.to_numpy()], [counts.T.to_numpy(), np.diag(counts.sum() + 10)]])
+    cells = counts.to_numpy()
+    system = np.block([[np.diag(cells.sum(axis=1) + 10), cells], [cells.T, np.diag(cells.sum(axis=0) + 10)]])
     sums = np.concatenate([excess.groupby(sales[factor]).sum() for factor in ("seller_id", "customer_state")])
     expected = sales["delivery_days"].mean() + np.linalg.solve(system, sums)[: len(counts)]
 

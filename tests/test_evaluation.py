@@ -23,7 +23,8 @@ def cases(spark):
 def test_a_score_of_one_half_is_negative_as_a_prediction_but_flagged_in_the_sweep(cases):
     assert_rows(decisions.confusion_summary(cases), [("m", 3, 0, 2, 1)])
     assert_rows(decisions.classification_metrics(cases), [("m", 0.6667, 1.0, 0.3333, 0.5)])
-    assert_rows(decisions.threshold_sweep(cases, [0.5, 1]), [("m", 0.5, 0.75, 1.0, 0.857143, 4), ("m", 1.0, 0.0, 0.0, 0.0, 0)])
+    sweep = decisions.threshold_sweep(cases, [0.5, 1])
+    assert_rows(sweep, [("m", 0.5, 0.75, 1.0, 0.857143, 4), ("m", 1.0, 0.0, 0.0, 0.0, 0)])
 
 
 def test_equal_scores_share_a_calibration_bin(cases):
@@ -47,7 +48,8 @@ def test_exact_and_estimated_areas_match_the_pairs_however_scores_crowd(spark):
     }
     labels = [int(rng.random() < 0.3) for _ in range(5_000)]
     scores = {name: [scorer(label) for label in labels] for name, scorer in scorers.items()}
-    cases = frame_of(spark, [(name, *case) for name in scores for case in zip(scores[name], labels)] + [("one", 0.1, 0)], CASES)
+    rows = [(name, *case) for name in scores for case in zip(scores[name], labels)]
+    cases = frame_of(spark, [*rows, ("one", 0.1, 0)], CASES)
     expected = [(name, sum(labels), labels.count(0), pairwise_auc(labels, scores[name])) for name in scores]
     assert_rows(ranking.area_under_roc(cases), [*expected, ("one", 0, 1, None)])
     assert_rows(ranking.estimated_roc_auc(cases), [*expected, ("one", 0, 1, None)], tolerance=0.002)

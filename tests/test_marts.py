@@ -54,7 +54,11 @@ def test_experience_mart_ignores_the_status(spark, six_orders_dir):
         (reports.route_summary, [(0, 2, 20, 0, 4, 30, 0), (1, 3, 8.6667, 0.6667, 10, 200, 66.6667)]),
         (
             reports.top_categories,
-            [("books", 2, 2, 160, 22, 3.5, 0.5, 0.5), ("jogos", 1, 1, 40, 8, 2, 1, 1), ("unknown", 1, 1, 0, 5, 2.5, 0, 0)],
+            [
+                ("books", 2, 2, 160, 22, 3.5, 0.5, 0.5),
+                ("jogos", 1, 1, 40, 8, 2, 1, 1),
+                ("unknown", 1, 1, 0, 5, 2.5, 0, 0),
+            ],
         ),
         (reports.data_quality_summary, [(6, 6, 5, 6, 3, 3, 3, 0.3333, 0.3333, 0.1667, 0.3333)]),
     ],

@@ -89,7 +89,8 @@ def test_category_encoding_follows_the_training_counts(spark, medium_dir, frame)
         codes = {level: ("rare", len(frequent)) for level in counts}
         codes |= {level: ("frequent", slot) for slot, level in enumerate(frequent)}
         for order_id, level in levels.items():
-            expected.append((order_id, feature, level, sides[order_id], counts[level], *codes.get(level, ("unseen", None))))
+            kind, slot = codes.get(level, ("unseen", None))
+            expected.append((order_id, feature, level, sides[order_id], counts[level], kind, slot))
     assert_rows(result, expected)
 
 
@@ -174,7 +175,8 @@ def test_forest_scores_equal_those_of_mllib(split):
     for grove in groves:
         for order_id, shares in grove.transform(vectors).select("order_id", "probability").collect():
             expected[order_id] += shares[1] * grove.getNumTrees / 11
-    assert_rows(ForestModel.of(training.encoder, groves).score(rows).select("order_id", "probability"), expected.items())
+    scored = ForestModel.of(training.encoder, groves).score(rows)
+    assert_rows(scored.select("order_id", "probability"), expected.items())
 
 
 def test_the_forest_ignores_test_rows_and_row_order(split):
@@ -231,7 +233,8 @@ def test_checkout_models_beat_their_baselines_on_later_orders(spark, large_dir):
     risks = checkout.late_risk(features).toPandas().merge(new, on="order_id", how="left")
     assert set(risks["order_id"]) == set(new.dropna(subset="promised_days")["order_id"])
     assert (risks["label"] == risks["late_flag"]).all()
-    assert pairwise_auc(risks["label"], risks["probability"]) > pairwise_auc(risks["label"], -risks["promised_days"]) + 0.1
+    by_shortest_promise = pairwise_auc(risks["label"], -risks["promised_days"])
+    assert pairwise_auc(risks["label"], risks["probability"]) > by_shortest_promise + 0.1
     assert risks["probability"].mean() == pytest.approx(risks["label"].mean(), abs=0.03)
 
     promises = checkout.delivery_promises(features).toPandas()
@@ -242,7 +245,8 @@ def test_checkout_models_beat_their_baselines_on_later_orders(spark, large_dir):
         return np.maximum(0.9 * overrun, -0.1 * overrun).mean()
 
     assert 0.87 < (promises["delivery_days"] <= promises["suggested_days"]).mean() < 0.94
-    assert loss(promises["suggested_days"]) < 0.8 * loss(orders[orders[DELIVERY] < TRAINING_CUTOFF]["delivery_days"].quantile(0.9))
+    same_for_all = orders[orders[DELIVERY] < TRAINING_CUTOFF]["delivery_days"].quantile(0.9)
+    assert loss(promises["suggested_days"]) < 0.8 * loss(same_for_all)
 
 
 def test_checkout_features_know_nothing_of_what_happens_after_the_purchase(spark, small_dir):

@@ -22,7 +22,8 @@ pytestmark = pytest.mark.usefixtures("many_slices")
 
 def test_running_totals_exclude_ties_and_carry_across_slices(spark):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot"] * 9 + [None] * 4 + [f"g{i}"]), rng.randrange(60), rng.randint(-3, 9)) for i in range(500)]
+    groups = [rng.choice(["hot"] * 9 + [None] * 4 + [f"g{i}"]) for i in range(500)]
+    rows = [(group, rng.randrange(60), rng.randint(-3, 9)) for group in groups]
     totals = running_totals(frame_of(spark, rows, "g string, x int, n int"), ["g"], [F.desc("x")], ["n"])
     expected = [
         (g, x, n, sum(m for h, y, m in rows if h == g and y > x), sum(m for h, _, m in rows if h == g))
@@ -46,10 +47,11 @@ def test_quantiles_interpolate_and_skip_nulls(spark):
     summary = summarise_with_quantiles(
         frame_of(spark, rows, "g string, x double"), ["g"], "x", shares, {"rows": F.lit(1)}, {"mean": F.col("x")}
     )
-    expected = [
-        (name, len(values) + 1, *([np.mean(values), *np.quantile(values, list(shares.values()))] if values else [None] * 5))
-        for name, values in groups.items()
-    ]
+
+    def measures(values: list[float]) -> list:
+        return [np.mean(values), *np.quantile(values, list(shares.values()))] if values else [None] * 5
+
+    expected = [(name, len(values) + 1, *measures(values)) for name, values in groups.items()]
     assert_rows(summary, expected, tolerance=1e-13)
 
 
@@ -64,7 +66,8 @@ def test_lookup_matches_null_keys_only_on_request(spark, match_nulls, for_null):
 def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
     chain = [(f"n{i:03}", f"n{i + 1:03}") for i in range(120)]
     star = [("hub", f"leaf{i}") for i in range(80)]
-    links = frame_of(spark, [*chain, *star, ("x", "y"), ("y", "x"), ("self", "self"), ("solo", None)], "a string, b string")
+    loose = [("x", "y"), ("y", "x"), ("self", "self"), ("solo", None)]
+    links = frame_of(spark, [*chain, *star, *loose], "a string, b string")
     members = {}
     for node, component in connected_components(links).collect():
         members.setdefault(component, []).append(node)
@@ -76,7 +79,12 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
 @pytest.mark.parametrize("fan_in", [2, 64])
 def test_isotonic_rates_equal_the_min_max_formula(spark, fan_in):
     rng = random.Random(3)
-    shapes = {"rising": lambda x: x, "falling": lambda x: 1 - x, "wavy": lambda x: abs(np.sin(9 * x)), "flat": lambda x: 0}
+    shapes = {
+        "rising": lambda x: x,
+        "falling": lambda x: 1 - x,
+        "wavy": lambda x: abs(np.sin(9 * x)),
+        "flat": lambda x: 0,
+    }
     rows, expected = [], []
     for name, chance in shapes.items():
         size = 90 if name == "wavy" else 30

@@ -18,7 +18,10 @@ JOBS = {
     "stream_order_state": (["updates"], lambda updates, tables, folder: orders.order_state(updates, folder)),
     "stream_overdue_orders": (["updates"], lambda updates, tables, folder: orders.overdue_orders(updates, folder)),
     "stream_monthly_orders_revenue": (["updates"], orders.monthly_report),
-    "stream_daily_delivery": (["orders"], lambda rows, tables, folder: sales.delivery_counts(rows, tables.customers, folder)),
+    "stream_daily_delivery": (
+        ["orders"],
+        lambda rows, tables, folder: sales.delivery_counts(rows, tables.customers, folder),
+    ),
     "stream_payment_summary": (["payments"], lambda rows, tables, folder: sales.running_payment_totals(rows, folder)),
     "stream_item_facts": (["items"], sales.enriched_items),
     "stream_review_dedup": (["reviews"], lambda rows, tables, folder: reviews.order_scores(rows, folder)),
