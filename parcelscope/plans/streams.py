@@ -17,6 +17,7 @@ from parcelscope.plans.models import TRAINING_CUTOFF
 from parcelscope.sources.scratch import checkpoint, scratch_folder
 from parcelscope.sources.tables import read_tables
 from parcelscope.streaming import orders, reviews, sales
+from parcelscope.streaming.job import FEW_STATE_PARTITIONS, StreamJob
 from parcelscope.streaming.replay import replay
 
 
@@ -54,15 +55,23 @@ def stream_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.enriched_items(items, tables, scratch_folder(spark, "items")).catch_up()
 
 
+def _sized_for_reviews(job: StreamJob, data_dir: str) -> StreamJob:
+    """One state partition for each task that it takes to scan the reviews."""
+    scan_tasks = read_tables(job.spark, data_dir).reviews.rdd.getNumPartitions()
+    return job.with_state_partitions(max(scan_tasks, FEW_STATE_PARTITIONS))
+
+
 def stream_review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's review score from the review stream, ignoring answers that come twice."""
-    return reviews.order_scores(replay(spark, data_dir, "reviews"), scratch_folder(spark, "reviews")).catch_up()
+    job = reviews.order_scores(replay(spark, data_dir, "reviews"), scratch_folder(spark, "reviews"))
+    return _sized_for_reviews(job, data_dir).catch_up()
 
 
 def stream_late_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts where a late delivery and a low review of the same order meet on two streams."""
     arriving, answers = replay(spark, data_dir, "orders"), replay(spark, data_dir, "reviews")
-    return reviews.late_review_alerts(arriving, answers, scratch_folder(spark, "alerts")).catch_up()
+    job = reviews.late_review_alerts(arriving, answers, scratch_folder(spark, "alerts"))
+    return _sized_for_reviews(job, data_dir).catch_up()
 
 
 def stream_risk_scoring(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:

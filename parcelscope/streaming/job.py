@@ -8,8 +8,11 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from parcelscope.session import session_settings
 from parcelscope.sources.stored import StoredTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+FEW_STATE_PARTITIONS = 4
 # State that grows with the input belongs on disk, with only its changes checkpointed after each batch.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,22 +32,23 @@ class StreamJob:
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def with_large_state(self) -> StreamJob:
-        return replace(self, settings=LARGE_STATE_SETTINGS)
+        """Keep the state in RocksDB, unless the session has made a choice of its own."""
+        unset = {name: value for name, value in LARGE_STATE_SETTINGS.items() if not self.spark.conf.get(name, None)}
+        return replace(self, settings={**self.settings, **unset})
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime="1 minute"``.
+    def with_state_partitions(self, at_most: int) -> StreamJob:
+        """Use fewer partitions than the session's batch queries do.
 
-        A query copies the session's settings as it starts, so the job's own are needed only that long.
-        They never override one that the session has chosen.
+        Each holds a state store that is committed in every batch, and they are never merged.
         """
-        borrowed = [name for name in self.settings if self.spark.conf.get(name, None) is None]
-        try:
-            for name in borrowed:
-                self.spark.conf.set(name, self.settings[name])
+        partitions = min(at_most, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
+        return replace(self, settings={**self.settings, SHUFFLE_PARTITIONS: str(partitions)})
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime="1 minute"``."""
+        # A query copies the session's settings as it starts, so the job's own are needed only that long.
+        with session_settings(self.spark, self.settings):
             return self.writer.trigger(**trigger).start()
-        finally:
-            for name in borrowed:
-                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""
@@ -83,4 +87,4 @@ def replacing(totals: DataFrame, folder: str) -> StreamJob:
     """Store the whole of a small streaming aggregate after each batch."""
     table = StoredTable(totals.sparkSession, table_location(folder), schema=totals.schema)
     writer = _writer(totals, folder, "complete").foreachBatch(lambda batch, _: table.overwrite(batch))
-    return StreamJob(totals.sparkSession, writer, table.read)
+    return StreamJob(totals.sparkSession, writer, table.read).with_state_partitions(FEW_STATE_PARTITIONS)

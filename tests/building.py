@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections.abc import Mapping, Sequence
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -29,21 +28,6 @@ ARROW_TYPES = {
 Rows = Sequence[Sequence]
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]):
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def frame_of(spark: SparkSession, rows: Rows, ddl: str) -> DataFrame:
     """A frame that lives in the JVM, so that reading it starts no Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from parcelscope.session import build_session
-from tests.building import awkward_marketplace, session_settings, six_orders, write_tables
+from parcelscope.session import build_session, session_settings
+from tests.building import awkward_marketplace, six_orders, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from parcelscope.operators.joins import lookup
 from parcelscope.operators.ordering import SLICE, range_slices
 from parcelscope.plans import customers, delivery, intake, marts, reports, sellers
+from parcelscope.session import session_settings
 from parcelscope.sources import scratch
-from tests.building import session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -59,3 +59,13 @@ def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, file
     stream = replay(spark, str(tmp_path), "payments")
     per_batch(stream, str(tmp_path / "job"), lambda batch, _: sizes.append(batch.count()), lambda: None).catch_up()
     assert len(sizes) >= 3 and sum(sizes) == 30 * files
+
+
+def test_a_job_gets_its_own_state_settings_and_leaves_the_session_as_it_was(spark, six_orders_dir, tmp_path):
+    before = spark.conf.getAll
+    job = reviews.order_scores(replay(spark, six_orders_dir, "reviews", batches=1), str(tmp_path))
+    query = job.with_state_partitions(2).start(availableNow=True)
+    assert spark.conf.getAll == before
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numShufflePartitions"] == 2 and "rocksdbPutCount" in state["customMetrics"]
