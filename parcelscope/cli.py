@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from parcelscope.jobs.dashboard import export_descriptive_reports, refresh_dashboard
+from parcelscope.jobs.dashboard import export_descriptive_reports, load_export, refresh_dashboard
 from parcelscope.marts.views import register_all
 from parcelscope.plans.catalog import named_queries
 from parcelscope.session import build_session
@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "refresh":
         refresh_dashboard(spark, args.raw_dir, args.output_dir, args.sample_orders, dict(args.file))
     elif args.command == "reports":
-        export_descriptive_reports(spark, read_raw_tables(spark, args.raw_dir, dict(args.file)), args.output_dir)
+        export_descriptive_reports(spark, load_export(spark, args.raw_dir, None, dict(args.file)), args.output_dir)
     elif args.command == "sql":
         register_all(read_raw_tables(spark, args.raw_dir, dict(args.file)))
         _deliver(spark.sql(args.statement), args.output)

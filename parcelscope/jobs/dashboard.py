@@ -55,11 +55,7 @@ def refresh_dashboard(
     With ``sample_orders``, only that many of the earliest orders and their related rows are used. If
     any step fails, the earlier outputs stay as they are.
     """
-    raw = cohort_sample(read_raw_tables(spark, raw_dir, file_names), sample_orders)
-    # Several reports scan the tables, so the CSV is parsed once and kept as Parquet.
-    tables = Tables.of(
-        **for_each(spark, CORE_TABLES, lambda role: scratch_table(raw[role].select(CORE_TABLES[role].required)))
-    )
+    tables = load_export(spark, raw_dir, sample_orders, file_names)
     mart = order_mart(tables)
     mart = scratch_table(mart.select([name for name in mart.columns if name in (*REPORTED_COLUMNS, *FEATURES)]))
     frame = checkpoint(model_frame(mart))
@@ -72,6 +68,15 @@ def refresh_dashboard(
     publish(spark, output_dir, outputs)
 
 
+def load_export(
+    spark: SparkSession, raw_dir: str, sample_orders: int | None = None, file_names: Mapping[str, str] | None = None
+) -> Tables:
+    """The required columns of a raw folder. Several reports scan them, so the CSV is parsed once into Parquet."""
+    raw = cohort_sample(read_raw_tables(spark, raw_dir, file_names), sample_orders)
+    parsed = for_each(spark, CORE_TABLES, lambda role: scratch_table(raw[role].select(CORE_TABLES[role].required)))
+    return Tables.of(**parsed)
+
+
 def export_descriptive_reports(spark: SparkSession, tables: Tables, output_dir: str) -> list[str]:
     """Publish the six reports that need no model, from one shared mart, and return their file names."""
     mart = scratch_table(order_mart(tables, Part.ALL & ~Part.VARIETY).select(*REPORTED_COLUMNS))

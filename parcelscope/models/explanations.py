@@ -82,7 +82,8 @@ def risk_reasons(model: Classifier, orders: DataFrame, train: DataFrame, limit:
     """For each order that the model flags, the features that raise its risk most.
 
     ``risk_added`` is how far the probability would fall if that feature alone were typical of the well
-    reviewed training orders: their median for a number, their commonest level for a category.
+    reviewed training orders: their median for a number, their commonest level for a category. An order
+    whose risk no single feature explains still gets its first row.
     """
     typical = (
         train.where(F.col("label") == 0)
@@ -114,7 +115,7 @@ def risk_reasons(model: Classifier, orders: DataFrame, train: DataFrame, limit:
     rank = F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("risk_added"), "feature"))
     return effects.select(
         "order_id", "probability", rank.alias("reason_rank"), "feature", "value", "typical_value", "risk_added"
-    ).where((F.col("reason_rank") <= limit) & (F.col("risk_added") > 0))
+    ).where(F.col("reason_rank") <= F.when(F.col("risk_added") > 0, limit).otherwise(1))
 
 
 def odds_ratios(frame: DataFrame) -> DataFrame:

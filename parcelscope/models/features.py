@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.measures import money_as_double, ratio
 from parcelscope.functions.orders import UNKNOWN, is_reviewed
 
+# The model inputs, under the names that the published importance report uses.
 NUMERIC_FEATURES = (
     "delivery_days",
     "delay_days",

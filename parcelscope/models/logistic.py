@@ -19,7 +19,8 @@ from parcelscope.sources.files import Folder
 from parcelscope.sources.scratch import checkpoint
 
 MAX_ITERATIONS = 2_000
-TOLERANCE = 1e-7
+# The loss is a mean, so the more rows there are, the less a small level moves it. Hence the tight tolerance.
+TOLERANCE = 1e-9
 # Each iteration is a job, so smaller tasks than this cost more to schedule than to run.
 ROWS_PER_TASK = 100_000
 # A combination of standardised features with less variance than this is taken to be constant.

@@ -121,7 +121,9 @@ def _with_types(text: DataFrame, spec: TableSpec) -> DataFrame:
         value = unless_null_mark(F.col(name))
         if kind == "string":
             return value
-        complaint = F.concat(F.lit(f"{spec.name}.{name} is not a {kind}: "), value)
-        return F.coalesce(value.try_cast(kind), F.when(value.isNotNull(), F.raise_error(complaint)))
+        # Data tools write whole numbers like 3.0 once their column has gaps.
+        readings = [value.try_cast(kind), F.regexp_replace(value, r"\.0+$", "").try_cast(kind)]
+        complaint = F.concat(F.lit(f"{spec.name}.{name} is not a valid {kind}: "), value)
+        return F.when(value.isNotNull(), F.coalesce(*readings, F.raise_error(complaint)))
 
     return text.select(*(typed(name, kind).alias(name) for name, kind in spec.types.items()))

@@ -124,9 +124,13 @@ class StoredTable:
         return self._latest().batch_id == batch_id and batch_id is not None
 
     def _latest(self) -> _Version:
-        number = self._number
-        while self._log.exists(f"{number + 1}.json"):
-            number += 1
+        """Versions are numbered without gaps, so the last is found in few probes and without a listing."""
+        number, step = self._number, 1
+        while step:
+            if self._log.exists(f"{number + step}.json"):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         if number > self._number:
             self._number, self._version = number, _Version(**json.loads(self._log.read_text(f"{number}.json")))
         return self._version
@@ -147,10 +151,11 @@ class StoredTable:
         self._number, self._version = number, version
 
         # Only folders that this very object wrote are cleaned up, once two versions have passed them by.
-        superseded = self._own_folders - {*previous.folders, *version.folders}
-        for name in superseded:
+        live = {*previous.folders, *version.folders}
+        live |= {name.partition("/")[0] for name in live}
+        for name in self._own_folders - live:
             self._data.discard(name)
-        self._own_folders = (self._own_folders - superseded) | set(written)
+        self._own_folders = (self._own_folders & live) | {folder, *written}
 
 
 def _partition_of(folder: str) -> Partition:

@@ -201,6 +201,11 @@ def test_raw_columns_bind_by_name_in_a_renamed_file(spark, raw_dir):
     assert_rows(sellers, [("s1", None, None), ("s,2", None, "SP ")])
 
 
+def test_raw_whole_numbers_may_have_a_zero_fraction(spark, raw_dir):
+    (raw_dir / "order_reviews.csv").write_text("review_id,order_id,review_score\nr,o,4.0\nr,o,\n")
+    assert_rows(read_raw_tables(spark, str(raw_dir)).reviews.select("review_score"), [(4,), (None,)])
+
+
 def test_raw_folder_errors_name_what_is_wrong(spark, raw_dir):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_raw_tables(spark, str(raw_dir / "nowhere"))
