@@ -25,13 +25,19 @@ from parcelscope.sources.schemas import CORE_TABLES
 from parcelscope.sources.scratch import checkpoint, scratch_table
 from parcelscope.sources.tables import Tables
 
-# The mart columns that the descriptive reports read.
+# What the descriptive reports read of the mart.
+REPORTED_PARTS = (Part.STANDARD | Part.ITEM_WEIGHTS) & ~Part.VARIETY
 REPORTED_COLUMNS = (
     "order_id",
     "purchase_month",
     "delivered_flag",
     "late_flag",
     "delivery_days",
+    "items_count",
+    "item_rows",
+    "freight_rows",
+    "item_revenue",
+    "freight_revenue",
     "total_gmv",
     "payment_value",
     "review_score",
@@ -56,7 +62,7 @@ def refresh_dashboard(
     any step fails, the earlier outputs stay as they are.
     """
     tables = load_export(spark, raw_dir, sample_orders, file_names)
-    mart = order_mart(tables)
+    mart = order_mart(tables, Part.STANDARD | REPORTED_PARTS)
     mart = scratch_table(mart.select([name for name in mart.columns if name in (*REPORTED_COLUMNS, *FEATURES)]))
     frame = checkpoint(model_frame(mart))
     comparison = Comparison.run(stratified_split(frame), learners)
@@ -79,7 +85,7 @@ def load_export(
 
 def export_descriptive_reports(spark: SparkSession, tables: Tables, output_dir: str) -> list[str]:
     """Publish the six reports that need no model, from one shared mart, and return their file names."""
-    mart = scratch_table(order_mart(tables, Part.ALL & ~Part.VARIETY).select(*REPORTED_COLUMNS))
+    mart = scratch_table(order_mart(tables, REPORTED_PARTS).select(*REPORTED_COLUMNS))
     reports = descriptive_reports(tables, mart)
     publish(spark, output_dir, reports)
     return list(reports)
@@ -90,7 +96,7 @@ def descriptive_reports(tables: Tables, mart: DataFrame) -> Reports:
         "executive_summary.csv": lambda: dashboard.executive_summary(tables, mart),
         "monthly_orders_revenue.csv": lambda: dashboard.monthly_orders_revenue(mart),
         "payment_summary.csv": lambda: dashboard.payment_summary(tables.payments),
-        "same_state_vs_cross_state_delivery.csv": lambda: dashboard.route_summary(mart, tables.items),
+        "same_state_vs_cross_state_delivery.csv": lambda: dashboard.route_summary(mart),
         "top_categories_summary.csv": lambda: dashboard.top_categories(mart, with_category(tables.items, tables)),
         "data_quality_summary.csv": lambda: dashboard.data_quality_summary(tables, mart),
     }

@@ -32,8 +32,10 @@ class Part(Flag):
     ORIGIN = auto()
     PAYMENTS = auto()
     REVIEWS = auto()
+    # Row counts with which a report can average over items without reading them again.
+    ITEM_WEIGHTS = auto()
     ROUTE = CUSTOMER | ORIGIN
-    ALL = ROUTE | BASKET | VARIETY | CATEGORY | PAYMENTS | REVIEWS
+    STANDARD = ROUTE | BASKET | VARIETY | CATEGORY | PAYMENTS | REVIEWS
 
 
 MART_COLUMNS = (
@@ -66,7 +68,7 @@ MART_COLUMNS = (
 )
 
 
-def order_mart(tables: Tables, parts: Part = Part.ALL) -> DataFrame:
+def order_mart(tables: Tables, parts: Part = Part.STANDARD) -> DataFrame:
     """Every order with its delivery measures and the chosen parts. Money stays an exact decimal.
 
     Customers are joined first, so that all later joins share one partitioning by order id.
@@ -78,6 +80,8 @@ def order_mart(tables: Tables, parts: Part = Part.ALL) -> DataFrame:
         mart = mart.join(rollup, "order_id", "left")
     mart = with_measures(mart)
     extra = [name for name in tables.orders.columns if name not in MART_COLUMNS]
+    if Part.ITEM_WEIGHTS in parts:
+        extra += ["item_rows", "freight_rows"]
     return mart.select(*(name for name in MART_COLUMNS if name in mart.columns), *extra)
 
 
@@ -88,7 +92,7 @@ def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def order_rollups(tables: Tables, parts: Part) -> list[DataFrame]:
     """The one-row-per-order tables that supply the chosen parts."""
     rollups = []
-    if parts & (Part.BASKET | Part.CATEGORY | Part.ORIGIN):
+    if parts & (Part.BASKET | Part.CATEGORY | Part.ORIGIN | Part.ITEM_WEIGHTS):
         items = tables.items
         if Part.CATEGORY in parts:
             items = with_category(items, tables)

@@ -36,6 +36,8 @@ def basket_rollup(items: DataFrame) -> DataFrame:
         items_count=F.count("order_item_id"),
         item_revenue=total("price"),
         freight_revenue=total("freight_value"),
+        item_rows=F.count("*"),
+        freight_rows=F.count("freight_value"),
         **{name: most_frequent(column) for column, name in MAIN_ATTRIBUTES.items() if column in items.columns},
     )
 

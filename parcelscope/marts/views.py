@@ -25,7 +25,7 @@ EXPERIENCE_VIEW = "order_experience_mart"
 HYPOTHESIS_VIEW = "hypothesis_mart"
 
 SQL_MART_SOURCES = ("orders", "items", "payments", "reviews", "customers")
-HYPOTHESIS_PARTS = Part.ALL & ~Part.PAYMENTS
+HYPOTHESIS_PARTS = Part.STANDARD & ~Part.PAYMENTS
 # Each column of the hypothesis mart, with the order mart column that it comes from and its type.
 HYPOTHESIS_COLUMNS = {
     "order_id": ("order_id", "string"),

@@ -12,6 +12,7 @@ from parcelscope.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from parcelscope.operators.joins import lookup, stack
 from parcelscope.operators.ordering import equal_count_band, running_totals
 from parcelscope.operators.scaling import Scaling
+from parcelscope.sources.scratch import scratch_table
 
 DRIFT_BUCKETS = 5
 
@@ -25,16 +26,14 @@ def feature_correlations(frame: DataFrame, columns: Sequence[str] = (*NUMERIC_FE
 
     Values and ranks are centred first, so a correlation is a quotient of plain sums of products.
     """
-    values = _long_form(frame, ["order_id"], columns)
-    counts = values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
+    counts = _long_form(frame, [], columns).groupBy("feature", "value").agg(F.count("*").alias("rows"))
     centred_rank = F.col("rows_before") + (F.col("rows") - F.col("rows_total")) / 2
     totals = running_totals(counts, ["feature"], ["value"], ["rows"])
-    ranks = totals.select("feature", "value", centred_rank.alias("rank"))
-    ranked = (
-        lookup(values, ranks, ["feature", "value"], "inner")
-        .groupBy("order_id")
-        .agg(*(F.max(F.when(F.col("feature") == name, F.col("rank"))).alias(name) for name in columns))
-    )
+    ranks = scratch_table(totals.select("feature", "value", centred_rank.alias("rank")))
+    ranked = frame.select(*columns)
+    for name in columns:
+        own_ranks = ranks.where(F.col("feature") == name).select(F.col("value").alias(name), "rank")
+        ranked = ranked.join(own_ranks, name).withColumn(name, F.col("rank")).drop("rank")
     scaled = frame.withColumns(Scaling.fit(frame, columns).columns())
     return (
         stack([_correlations(scaled, columns, "pearson"), _correlations(ranked, columns, "spearman")])

@@ -32,8 +32,7 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items delivered within a state against those delivered across states."""
-    tables = read_tables(spark, data_dir)
-    return dashboard.route_summary(order_mart(tables, Part.ROUTE), tables.items)
+    return dashboard.route_summary(order_mart(read_tables(spark, data_dir), Part.ROUTE | Part.ITEM_WEIGHTS))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

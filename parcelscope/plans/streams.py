@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.orders import DELIVERY
 from parcelscope.functions.times import moment
-from parcelscope.marts.orders import order_mart
-from parcelscope.models.features import model_frame
 from parcelscope.models.logistic import LogisticModel
 from parcelscope.models.training import TrainingSet
 from parcelscope.plans.models import TRAINING_CUTOFF
 from parcelscope.sources.scratch import checkpoint, scratch_folder
 from parcelscope.sources.tables import read_tables
-from parcelscope.streaming import orders, reviews, sales
+from parcelscope.streaming import orders, reviews, sales, scoring
 from parcelscope.streaming.job import FEW_STATE_PARTITIONS, StreamJob
 from parcelscope.streaming.replay import replay
 
@@ -78,7 +76,8 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str, cutoff: datetime = T
     """Deliveries since the cutoff, scored as they arrive by a saved model of the earlier ones."""
     tables, folder = read_tables(spark, data_dir), scratch_folder(spark, "scoring")
     earlier = F.col(DELIVERY) < moment(cutoff)
-    past = checkpoint(model_frame(order_mart(tables).where(earlier)))
+    features = scoring.StaticFeatures.of(tables)
+    past = checkpoint(features.training_frame(tables.orders.where(earlier), tables.reviews))
     LogisticModel.fit(TrainingSet.of(past)).save(spark, f"{folder}/model")
     model = LogisticModel.load(spark, f"{folder}/model")
-    return sales.risk_scores(replay(spark, data_dir, "orders").where(~earlier), tables, model, folder).catch_up()
+    return scoring.risk_scores(replay(spark, data_dir, "orders").where(~earlier), features, model, folder).catch_up()

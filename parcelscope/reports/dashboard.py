@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from parcelscope.functions.measures import money_mean, money_total, rate, ratio, rounded, total
 from parcelscope.functions.orders import UNKNOWN, is_reviewed, low_review_if_scored
 from parcelscope.marts.items import CATEGORY
-from parcelscope.marts.rollups import per_order
 from parcelscope.operators.joins import side_by_side
 from parcelscope.operators.ordering import summarise_with_quantiles
 from parcelscope.sources.tables import Tables
@@ -102,27 +101,17 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     return payment_totals(payments).orderBy(F.desc("value"), "payment_type")
 
 
-def route_summary(mart: DataFrame, items: DataFrame) -> DataFrame:
+def route_summary(mart: DataFrame) -> DataFrame:
     """Items of delivered orders by the order's route, so an order weighs as much as it has items."""
-    baskets = per_order(
-        items,
-        rows=F.count("*"),
-        items=F.count("order_item_id"),
-        revenue=F.sum("price"),
-        freight=F.sum("freight_value"),
-        freight_rows=F.count("freight_value"),
-    )
-    routed = mart.where(F.col("delivered_flag") & F.col("same_state").isNotNull())
     routes = (
-        routed.select("order_id", "same_state", "delivery_days", "late_flag")
-        .join(baskets, "order_id")
+        mart.where(F.col("delivered_flag") & F.col("same_state").isNotNull())
         .groupBy("same_state")
         .agg(
-            F.sum("items").alias("items"),
+            F.sum("items_count").alias("items"),
             _item_weighted("delivery_days").alias("avg_delivery_days"),
             _item_weighted("late_flag").alias("delay_rate"),
-            ratio(F.sum("freight"), F.sum("freight_rows")).alias("avg_freight"),
-            money_total("revenue").alias("revenue"),
+            ratio(F.sum("freight_revenue"), F.sum("freight_rows")).alias("avg_freight"),
+            money_total("item_revenue").alias("revenue"),
         )
         .withColumn("delay_rate_pct", F.col("delay_rate") * 100)
     )
@@ -135,7 +124,7 @@ def top_categories(mart: DataFrame, categorised_items: DataFrame, limit: int = T
         categorised_items.where(F.col(CATEGORY).isNotNull())
         .groupBy("order_id", CATEGORY)
         .agg(
-            F.count("*").alias("rows"),
+            F.count("*").alias("item_rows"),
             F.count("order_item_id").alias("items"),
             F.sum("price").alias("revenue"),
             F.sum("freight_value").alias("freight"),
@@ -161,7 +150,7 @@ def top_categories(mart: DataFrame, categorised_items: DataFrame, limit: int = T
 def _item_weighted(order_measure: str) -> Column:
     """Mean over items of a measure of their order, from baskets that were counted before the join."""
     value = F.col(order_measure).cast("double")
-    return ratio(F.sum(value * F.col("rows")), F.sum(F.when(value.isNotNull(), F.col("rows"))))
+    return ratio(F.sum(value * F.col("item_rows")), F.sum(F.when(value.isNotNull(), F.col("item_rows"))))
 
 
 def data_quality_summary(tables: Tables, mart: DataFrame) -> DataFrame:

@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.measures import ratio
-from parcelscope.functions.orders import DELIVERY
 from parcelscope.marts.items import item_facts
-from parcelscope.marts.orders import Part, combined_rollups, with_customer, with_measures
-from parcelscope.models.features import FEATURES, order_features
-from parcelscope.models.training import Classifier
 from parcelscope.reports.dashboard import payment_totals
 from parcelscope.reports.delivery import daily_deliveries
-from parcelscope.sources.scratch import scratch_table
 from parcelscope.sources.stored import StoredTable
 from parcelscope.sources.tables import Tables
 from parcelscope.streaming.job import StreamJob, appending, per_batch, replacing, table_location
@@ -48,14 +43,3 @@ def running_payment_totals(payments: DataFrame, folder: str) -> StreamJob:
 def enriched_items(items: DataFrame, tables: Tables, folder: str) -> StreamJob:
     """Every sold item with its category and seller state."""
     return appending(item_facts(tables.replace(items=items)), folder)
-
-
-def risk_scores(orders: DataFrame, tables: Tables, model: Classifier, folder: str) -> StreamJob:
-    """The low-review risk of each delivered order that has all features. It needs no review.
-
-    Baskets and payments are rolled up once at the start, not again for every batch.
-    """
-    baskets = combined_rollups(tables, Part.ALL & ~Part.REVIEWS)
-    baskets = scratch_table(baskets.select("order_id", *(name for name in FEATURES if name in baskets.columns)))
-    mart = with_measures(with_customer(orders, tables.customers).join(baskets, "order_id"))
-    return appending(model.score(order_features(mart, DELIVERY)).select("order_id", DELIVERY, "probability"), folder)
