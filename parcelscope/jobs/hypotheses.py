@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from parcelscope.marts.orders import order_mart
 from parcelscope.marts.views import HYPOTHESIS_PARTS, as_view, hypothesis_mart
 from parcelscope.reports.hypotheses import all_answers
-from parcelscope.sources.csv_files import read_csv, write_csv
+from parcelscope.sources.csv_files import read_csv
+from parcelscope.sources.publishing import publish_table
 from parcelscope.sources.tables import Tables
 
 EXPORT_NAME = "order_level_mart"
@@ -19,6 +20,6 @@ def answer_from_export(tables: Tables, output_dir: str) -> DataFrame:
     The export has a row per order, so it is a folder of CSV files and not a single one.
     """
     mart = hypothesis_mart(order_mart(tables, HYPOTHESIS_PARTS))
-    path = f"{output_dir}/{EXPORT_NAME}.csv"
-    write_csv(mart, path, mode="overwrite")
-    return all_answers(as_view(read_csv(mart.sparkSession, path, mart.schema), EXPORT_NAME))
+    file = f"{EXPORT_NAME}.csv"
+    publish_table(mart, output_dir, file)
+    return all_answers(as_view(read_csv(mart.sparkSession, f"{output_dir}/{file}", mart.schema), EXPORT_NAME))

@@ -56,10 +56,10 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(frame: DataFrame, path: str, mode: str = "error", rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Write a folder of CSV files. Null is an empty field and the empty string is a quoted one."""
+def write_csv(frame: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+    """Write a new folder of CSV files. Null is an empty field and the empty string is a quoted one."""
     text = frame.select([_as_text(F.col(name), kind).alias(name) for name, kind in frame.dtypes])
-    text.write.mode(mode).options(maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS).csv(path)
+    text.write.options(maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS).csv(path)
 
 
 def _as_text(value: Column, kind: str) -> Column:

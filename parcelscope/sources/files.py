@@ -45,10 +45,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move_file(draft, name, replace=False)
+        self.move(draft, name, replace=False)
 
-    def move_file(self, source: str, target: str, replace: bool) -> None:
-        """Rename a file, in one step where the file system can."""
+    def move(self, source: str, target: str, replace: bool) -> None:
+        """Rename in one step where the file system can. Only a file can be replaced, never a folder's contents."""
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE

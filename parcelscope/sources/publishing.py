@@ -1,7 +1,8 @@
-"""Publish small reports as single files, the way a static dashboard fetches them."""
+"""Publish results under fixed names, so that a failed run leaves the earlier ones in place."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ Reports = Mapping[str, Callable[[], DataFrame]]
 
 
 def publish(spark: SparkSession, output_dir: str, reports: Reports) -> None:
-    """Build each report and publish it under its file name, which ends in ``.csv`` or ``.json``.
+    """Build each report and publish it as a single file, whose name ends in ``.csv`` or ``.json``.
 
     All are first written to a hidden staging folder. Only when none has failed are they renamed over
     their predecessors, in the given order, so a reader never sees a partial file. Each report passes
@@ -26,7 +27,23 @@ def publish(spark: SparkSession, output_dir: str, reports: Reports) -> None:
         for_each(spark, reports, lambda name: _write_one_file(reports[name](), folder.path(f"{staging}/{name}")))
         for name in reports:
             [part] = folder.glob(f"{staging}/{name}/part-*")
-            folder.move_file(part, name, replace=True)
+            folder.move(part, name, replace=True)
+    finally:
+        folder.discard(staging)
+
+
+def publish_table(rows: DataFrame, output_dir: str, name: str) -> None:
+    """Publish a table of any size as a folder of CSV files.
+
+    An earlier folder of that name is not deleted but set aside under a name that starts with ``_replaced``.
+    """
+    folder = Folder(rows.sparkSession, output_dir)
+    staging = folder.new_subfolder("_staging")
+    try:
+        write_csv(rows, folder.path(f"{staging}/{name}"))
+        if folder.exists(name):
+            folder.move(name, f"_replaced-{uuid.uuid4().hex}-{name}", replace=False)
+        folder.move(f"{staging}/{name}", name, replace=False)
     finally:
         folder.discard(staging)
 

@@ -9,6 +9,7 @@ import pytest
 
 from parcelscope.cli import main
 from parcelscope.jobs.dashboard import refresh_dashboard
+from parcelscope.jobs.hypotheses import answer_from_export
 from parcelscope.jobs.outputs import MANIFEST, REPORT_COLUMNS, read_measures, verify_outputs
 from parcelscope.models.comparison import LEARNERS
 from parcelscope.models.features import FEATURES
@@ -114,6 +115,12 @@ def test_an_empty_report_is_published_with_its_header(spark, tmp_path):
     assert (tmp_path / "empty.csv").read_text() == "id\n"
 
 
+def test_a_new_mart_export_takes_the_place_of_the_earlier_one(spark, small_dir, six_orders_dir, tmp_path):
+    for data_dir in (small_dir, six_orders_dir):
+        answer_from_export(read_tables(spark, data_dir), str(tmp_path))
+    assert_matches_sql(spark.table("order_level_mart"), sql_definitions()["hypothesis_mart"], six_orders_dir)
+
+
 def test_the_manifest_can_be_written_without_training(spark, six_orders_dir):
     expected = (six_orders_dir, None, 1, list(LEARNERS), list(REPORT_COLUMNS))
     assert_rows(dashboard.run_manifest(spark, six_orders_dir), [expected])
