@@ -8,23 +8,29 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.functions.measures import or_zero
 from parcelscope.models.encoding import Encoder, slot_column
 from parcelscope.models.training import TrainingSet
-from parcelscope.operators.scaling import second_moments
 from parcelscope.sources.files import Folder
 from parcelscope.sources.scratch import checkpoint
 
+# Newton's method has every task return a matrix, which is 4 MB at this many inputs.
+MAX_NEWTON_INPUTS = 1_000
+MAX_NEWTON_STEPS = 25
+# The input value of a penalty row. The smaller it is, the more exactly the row's loss is a square.
+PENALTY_INPUT = 1e-3
+
 MAX_ITERATIONS = 2_000
 # The loss is a mean, so the more rows there are, the less a small level moves it. Hence the tight tolerance.
-TOLERANCE = 1e-9
-# Each iteration is a job, so smaller tasks than this cost more to schedule than to run.
-ROWS_PER_TASK = 100_000
-# A combination of standardised features with less variance than this is taken to be constant.
-FLAT_VARIANCE = 1e-12
+TOLERANCE = 1e-11
+# Each pass is a job, so tasks smaller than this cost more to schedule than to run.
+ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -37,29 +43,17 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, training: TrainingSet) -> LogisticModel:
-        """Fit with MLlib, then move to the least penalty among the coefficients with the same scores.
+        """Fit with Newton's method, or with L-BFGS if the model is too wide for it or it does not settle.
 
-        The inputs are linearly dependent: a feature's indicators sum to one, and delivery days are the
-        promise plus the delay. Along such directions only the penalty decides, and it grows so faint
-        next to a large loss that an iterative solver stops anywhere. The exact answer is a projection.
+        The inputs are linearly dependent, so L-BFGS needs some 150 passes over the rows where Newton's
+        method needs fewer than ten.
         """
         encoder = training.encoder
-        # Without the checkpoint, every task of every iteration would carry the whole preprocessing plan.
-        examples = checkpoint(encoder.with_vector(training.rows).select("label", "features", training.weight()))
-        fitted = LogisticRegression(
-            weightCol="weight", regParam=1 / training.size, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-        ).fit(examples.coalesce(math.ceil(training.size / ROWS_PER_TASK)))
-        intercept, coefficients = fitted.intercept, encoder.by_feature(fitted.coefficients.toArray())
-
-        for name in encoder.widths:
-            shared = float(np.mean(coefficients[name]))
-            coefficients[name] = [value - shared for value in coefficients[name]]
-            intercept += shared
-
-        numeric = list(encoder.scaling.means)
-        slopes, flat = np.array([coefficients[name][0] for name in numeric]), _flat_directions(training)
-        coefficients |= {name: [float(slope)] for name, slope in zip(numeric, slopes - flat @ (flat.T @ slopes))}
-        return cls(encoder, intercept, coefficients)
+        examples = encoder.with_vector(training.rows).select("label", "features", training.weight())
+        inputs = len(encoder.scaling.means) + sum(encoder.widths.values())
+        solution = _by_newton(examples, training.size, inputs) if inputs <= MAX_NEWTON_INPUTS else None
+        intercept, coefficients = solution or _by_lbfgs(examples, training.size)
+        return cls(encoder, intercept, encoder.by_feature(coefficients))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` by plain column arithmetic. The rows may be a stream."""
@@ -80,8 +74,35 @@ class LogisticModel:
         return cls(Encoder.load(spark, folder), **json.loads(folder.read_text("model.json")))
 
 
-def _flat_directions(training: TrainingSet) -> np.ndarray:
-    """Orthonormal columns that span the constant combinations of the standardised numeric features."""
-    scaled = training.encoder.scaling.columns()
-    variances, directions = np.linalg.eigh(second_moments(training.rows.withColumns(scaled), list(scaled)))
-    return directions[:, variances < FLAT_VARIANCE]
+def _stored(examples: DataFrame, size: int) -> DataFrame:
+    return checkpoint(examples).coalesce(math.ceil(size / ROWS_PER_TASK))
+
+
+def _by_newton(examples: DataFrame, size: int, inputs: int) -> tuple[float, np.ndarray] | None:
+    """MLlib's reweighted least squares, with the penalty given as one extra row per input.
+
+    Its own penalty would be rescaled in every step. An undecided row with a single small input ``x`` and
+    weight ``4 / x**2`` has half that input's squared coefficient as its loss. Such rows must not get the
+    intercept, which therefore is a last input of the real rows.
+    """
+    assembler = VectorAssembler(inputCols=["features", "one"], outputCol="inputs")
+    real = assembler.transform(examples.withColumn("one", F.lit(1.0))).select("label", "inputs", "weight")
+    single_input = F.transform(
+        F.sequence(F.lit(0), F.lit(inputs)), lambda place: F.when(place == F.col("id"), PENALTY_INPUT).otherwise(0.0)
+    )
+    penalty = examples.sparkSession.range(inputs, numPartitions=1).select(
+        F.lit(0.5), array_to_vector(single_input), F.lit(4 / PENALTY_INPUT**2)
+    )
+    fitted = GeneralizedLinearRegression(
+        family="binomial", featuresCol="inputs", weightCol="weight", fitIntercept=False, maxIter=MAX_NEWTON_STEPS
+    ).fit(_stored(real, size).union(penalty))
+    solution = fitted.coefficients.toArray()
+    settled = fitted.summary.numIterations < MAX_NEWTON_STEPS and np.isfinite(solution).all()
+    return (float(solution[-1]), solution[:-1]) if settled else None
+
+
+def _by_lbfgs(examples: DataFrame, size: int) -> tuple[float, np.ndarray]:
+    fitted = LogisticRegression(
+        weightCol="weight", regParam=1 / size, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    ).fit(_stored(examples, size))
+    return fitted.intercept, fitted.coefficients.toArray()

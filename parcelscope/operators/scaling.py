@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +29,3 @@ class Scaling:
     def columns(self) -> dict[str, Column]:
         """The standardised columns by name."""
         return {name: (F.col(name) - mean) / self.deviations[name] for name, mean in self.means.items()}
-
-
-def second_moments(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """The mean product of every two columns, in one pass. For centred columns these are the covariances."""
-    lower = np.tril_indices(len(columns))
-    products = (f"coalesce(sum(`{columns[i]}` * `{columns[j]}`), 0D)" for i, j in zip(*lower))
-    count, *sums = rows.selectExpr("count(*)", *products).first()
-    moments = np.zeros((len(columns), len(columns)))
-    moments[lower] = moments.T[lower] = sums
-    return moments / max(count, 1)

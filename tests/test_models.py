@@ -108,11 +108,13 @@ def test_vectors_pool_rare_levels_and_leave_unseen_ones_empty(spark):
     }
 
 
-def test_logistic_scores_match_the_exact_minimum(spark, medium_dir, frame):
+@pytest.mark.parametrize(("newton_steps", "error"), [(25, 1e-6), (1, 0.002)])
+def test_logistic_scores_match_the_exact_minimum(spark, medium_dir, frame, monkeypatch, newton_steps, error):
+    monkeypatch.setattr("parcelscope.models.logistic.MAX_NEWTON_STEPS", newton_steps)
     rows = frame.merge(models.logistic_scores(spark, medium_dir).toPandas())
     assert len(rows) == len(frame)
     exact = ExactLogistic(rows.query("split == 'train'"))
-    np.testing.assert_allclose(rows["probability"], exact.probabilities(rows), atol=0.002)
+    np.testing.assert_allclose(rows["probability"], exact.probabilities(rows), atol=error)
     assert (rows["prediction"] == (rows["probability"] > 0.5)).all()
 
 
@@ -125,7 +127,7 @@ def test_odds_ratios_match_the_exact_minimum(spark, large_dir):
         for key, coefficient in exact.coefficients.items()
         if key[0] != "intercept"
     ]
-    assert_rows(models.logistic_drivers(spark, large_dir), expected, tolerance=0.005)
+    assert_rows(models.logistic_drivers(spark, large_dir), expected, tolerance=1e-6)
 
 
 def test_training_needs_both_labels(split):
@@ -143,7 +145,7 @@ def test_backtest_learns_each_quarter_from_the_past_alone(spark, small_dir):
         if past["label"].nunique() == test["label"].nunique() == 2:
             area = pairwise_auc(test["label"], ExactLogistic(past).probabilities(test))
             expected.append((quarter, len(past), len(test), int(test["label"].sum()), area))
-    assert_rows(models.review_risk_backtest(spark, small_dir), expected, tolerance=0.003)
+    assert_rows(models.review_risk_backtest(spark, small_dir), expected, tolerance=1e-6)
 
 
 def test_streamed_scores_come_from_the_saved_model_of_the_past(spark, medium_dir, frame):
@@ -154,7 +156,7 @@ def test_streamed_scores_come_from_the_saved_model_of_the_past(spark, medium_dir
     exact = ExactLogistic(frame[frame[DELIVERY] < TRAINING_CUTOFF])
     assert new["review_score"].isna().any()
     scores = streams.stream_risk_scoring(spark, medium_dir).select("order_id", "probability")
-    assert_rows(scores, zip(new["order_id"], exact.probabilities(new)), tolerance=0.002)
+    assert_rows(scores, zip(new["order_id"], exact.probabilities(new)), tolerance=1e-6)
 
 
 def test_the_forest_ranks_held_out_orders_better_than_their_delay_does(spark, large_dir):
