@@ -22,7 +22,7 @@ from parcelscope.reports import dashboard
 from parcelscope.sources.csv_files import read_raw_tables
 from parcelscope.sources.publishing import Reports, publish
 from parcelscope.sources.schemas import CORE_TABLES
-from parcelscope.sources.scratch import checkpoint, scratch_table
+from parcelscope.sources.scratch import scratch_table
 from parcelscope.sources.tables import Tables
 
 # What the descriptive reports read of the mart.
@@ -64,7 +64,7 @@ def refresh_dashboard(
     tables = load_export(spark, raw_dir, sample_orders, file_names)
     mart = order_mart(tables, Part.STANDARD | REPORTED_PARTS)
     mart = scratch_table(mart.select([name for name in mart.columns if name in (*REPORTED_COLUMNS, *FEATURES)]))
-    frame = checkpoint(model_frame(mart))
+    frame = scratch_table(model_frame(mart))
     comparison = Comparison.run(stratified_split(frame), learners)
     outputs = {
         **descriptive_reports(tables, mart),

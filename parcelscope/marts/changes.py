@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.measures import or_zero
@@ -101,7 +101,7 @@ def _slice_borders(runs: DataFrame) -> DataFrame:
         }
     )
 
-    def start(place, time):
+    def start(place: Column, time: Column) -> Column:
         return F.struct(place.alias("place"), time.alias("time"))
 
     updates_before = F.col("updates_so_far") - F.col("updates")

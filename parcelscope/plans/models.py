@@ -16,7 +16,7 @@ from parcelscope.models.forest import ForestModel
 from parcelscope.models.logistic import LogisticModel
 from parcelscope.models.training import TrainingSet
 from parcelscope.operators.scaling import Scaling
-from parcelscope.sources.scratch import checkpoint
+from parcelscope.sources.scratch import checkpoint, scratch_table
 from parcelscope.sources.tables import read_tables
 
 # Models that are tested out of time learn from what was delivered before this.
@@ -29,7 +29,7 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_frame(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFrame:
-    return checkpoint(features.model_frame(order_mart(read_tables(spark, data_dir)), *keep))
+    return scratch_table(features.model_frame(order_mart(read_tables(spark, data_dir)), *keep))
 
 
 def _split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def review_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the numeric features and the label correlate, by value and by rank."""
-    return diagnostics.feature_correlations(checkpoint(model_frame(spark, data_dir).drop(*CATEGORICAL_FEATURES)))
+    return diagnostics.feature_correlations(scratch_table(model_frame(spark, data_dir).drop(*CATEGORICAL_FEATURES)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ their size however many orders there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions import orders as rules
@@ -158,7 +158,7 @@ def daily_open_backlog(mart: DataFrame) -> DataFrame:
     ever_open = (closed.isNull() | (closed > opened)).cast("int")
     ever_overdue = (overdue_from.isNotNull() & (closed.isNull() | (closed > overdue_from))).cast("int")
 
-    def change(day, open_by, overdue_by, purchase=False):
+    def change(day: Column, open_by: Column | int, overdue_by: Column | int, purchase: bool = False) -> Column:
         fields = {"day": day, "open": open_by, "overdue": overdue_by, "purchase": purchase}
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
@@ -169,8 +169,8 @@ def daily_open_backlog(mart: DataFrame) -> DataFrame:
     )
     per_day = (
         mart.where(F.col(PURCHASE).isNotNull() & (F.col(DELIVERY).isNotNull() | rules.is_open()))
-        .select("total_gmv", F.inline(changes))
-        .where(F.col("day").isNotNull())
+        .select(PURCHASE, "total_gmv", F.inline(changes))
+        .where(F.col("day") >= opened)
         .groupBy("day")
         .agg(
             F.sum("open").alias("open"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
@@ -149,12 +150,13 @@ def awkward_marketplace(seed: int = 7, orders: int = 900) -> dict[str, Rows]:
         return maybe(key("r", 900)), maybe(key("o", orders)), maybe(rng.randint(0, 5)), comment, maybe(time(0, 130))
 
     def score(model: str, draw) -> tuple:
-        return key("o", orders), model, maybe(time(8, 16)), maybe(rng.choice([draw()] * 20 + [-1.0, 99.0]))
+        return key("o", orders), model, maybe(time(8, 16)), maybe(rng.choice([draw()] * 20 + [-1.0, 99.0, math.nan]))
 
     scorers = {"fine": rng.random, "tenths": lambda: rng.randint(0, 10) / 10, "flat": lambda: 0.5}
     feed = ["created", "created", "shipped", "delivered"]
     return {
-        "orders": [order_row(f"o{i}", statuses) for i in range(orders)],
+        "orders": [order_row(f"o{i}", statuses) for i in range(orders)]
+        + [order("delivered before all purchases", "delivered", "2018-11-01", "2018-01-01", "2017-12-01")],
         "items": with_copies([item() for _ in range(orders * 3)]),
         "payments": with_copies([payment() for _ in range(orders * 3)]),
         "reviews": with_copies([review() for _ in range(orders * 2)]),
