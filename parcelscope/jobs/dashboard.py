@@ -11,7 +11,7 @@ from parcelscope.evaluation.calibration import calibration_bins
 from parcelscope.evaluation.decisions import confusion_summary, threshold_sweep
 from parcelscope.functions.measures import total
 from parcelscope.jobs.outputs import MANIFEST, REPORT_COLUMNS
-from parcelscope.marts.items import with_category
+from parcelscope.marts.items import english_categories
 from parcelscope.marts.orders import Part, order_mart
 from parcelscope.marts.sampling import cohort_sample
 from parcelscope.models.comparison import LEARNERS, Comparison, Learner
@@ -97,7 +97,7 @@ def descriptive_reports(tables: Tables, mart: DataFrame) -> Reports:
         "monthly_orders_revenue.csv": lambda: dashboard.monthly_orders_revenue(mart),
         "payment_summary.csv": lambda: dashboard.payment_summary(tables.payments),
         "same_state_vs_cross_state_delivery.csv": lambda: dashboard.route_summary(mart),
-        "top_categories_summary.csv": lambda: dashboard.top_categories(mart, with_category(tables.items, tables)),
+        "top_categories_summary.csv": lambda: dashboard.top_categories(mart, tables.items, english_categories(tables)),
         "data_quality_summary.csv": lambda: dashboard.data_quality_summary(tables, mart),
     }
 

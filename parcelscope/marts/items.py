@@ -25,10 +25,9 @@ def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame
     )
 
 
-def with_category(items: DataFrame, tables: Tables) -> DataFrame:
-    """Add the English category, which is null for a product that is not in the catalogue."""
-    categories = product_categories(tables.products, tables.translation).drop(LOCAL_CATEGORY)
-    return items.join(categories, "product_id", "left")
+def english_categories(tables: Tables) -> DataFrame:
+    """Just the product ids and their English categories, for joining to items."""
+    return product_categories(tables.products, tables.translation).drop(LOCAL_CATEGORY)
 
 
 def with_seller_state(items: DataFrame, tables: Tables) -> DataFrame:
@@ -36,8 +35,11 @@ def with_seller_state(items: DataFrame, tables: Tables) -> DataFrame:
 
 
 def item_facts(tables: Tables) -> DataFrame:
-    """One row per sold item, with its category and seller state. The items may be a stream."""
-    enriched = with_seller_state(with_category(tables.items, tables), tables)
+    """One row per sold item, with its category and seller state. The items may be a stream.
+
+    The category is null, not ``unknown``, for a product that is missing from the catalogue.
+    """
+    enriched = with_seller_state(tables.items.join(english_categories(tables), "product_id", "left"), tables)
     return enriched.select(*ITEM_COLUMNS, CATEGORY, "seller_state")
 
 

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from parcelscope.functions import orders as rules
 from parcelscope.functions.measures import or_zero
 from parcelscope.functions.times import month_of
-from parcelscope.marts.items import with_category, with_seller_state
-from parcelscope.marts.rollups import basket_rollup, payment_rollup, review_rollup, variety_rollup
+from parcelscope.marts.rollups import (
+    basket_rollup,
+    payment_rollup,
+    product_rollup,
+    review_rollup,
+    seller_rollup,
+    variety_rollup,
+)
 from parcelscope.sources.schemas import CUSTOMERS, ORDERS
 from parcelscope.sources.tables import Tables
 
@@ -90,21 +96,20 @@ def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def order_rollups(tables: Tables, parts: Part) -> list[DataFrame]:
-    """The one-row-per-order tables that supply the chosen parts."""
-    rollups = []
-    if parts & (Part.BASKET | Part.CATEGORY | Part.ORIGIN | Part.ITEM_WEIGHTS):
-        items = tables.items
-        if Part.CATEGORY in parts:
-            items = with_category(items, tables)
-        if Part.ORIGIN in parts:
-            items = with_seller_state(items, tables)
-        rollups.append(basket_rollup(items))
-    if Part.VARIETY in parts:
-        rollups.append(variety_rollup(tables.items))
-    if Part.PAYMENTS in parts:
-        rollups.append(payment_rollup(tables.payments))
-    if Part.REVIEWS in parts:
-        rollups.append(review_rollup(tables.reviews))
+    """The one-row-per-order tables for the chosen parts. Several can supply a column; the first one does."""
+    suppliers = {
+        Part.CATEGORY: lambda: product_rollup(tables),
+        Part.ORIGIN: lambda: seller_rollup(tables),
+        Part.BASKET | Part.ITEM_WEIGHTS: lambda: basket_rollup(tables.items),
+        Part.VARIETY: lambda: variety_rollup(tables.items),
+        Part.PAYMENTS: lambda: payment_rollup(tables.payments),
+        Part.REVIEWS: lambda: review_rollup(tables.reviews),
+    }
+    rollups, supplied = [], {"order_id"}
+    for rollup in (supply() for part, supply in suppliers.items() if part & parts):
+        if new := [name for name in rollup.columns if name not in supplied]:
+            rollups.append(rollup.select("order_id", *new))
+            supplied.update(new)
     return rollups
 
 

@@ -1,7 +1,7 @@
 """Items, payments and reviews reduced to one row per order, so that joining them cannot fan out.
 
-Every aggregate here is combined on the map side and keeps a small state per order, so an order id
-with very many rows costs no more than any other.
+Rows are combined on the map side before every shuffle and no step gathers an order's ids, so an order
+with very many rows, or very many copies of a row, costs no more than any other.
 """
 
 from __future__ import annotations
@@ -11,53 +11,75 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.measures import total
 from parcelscope.functions.orders import UNKNOWN
-from parcelscope.marts.items import CATEGORY, item_facts
+from parcelscope.marts.items import english_categories
 from parcelscope.sources.tables import Tables
 
-# Item attributes, and the name under which an order gets its most frequent value.
-MAIN_ATTRIBUTES = {CATEGORY: "primary_category", "seller_state": "seller_state"}
 
-
-def per_order(rows: DataFrame, /, **measures: Column) -> DataFrame:
-    """The named measures for each non-null order id."""
+def per_order(rows: DataFrame, /, *within: str, **measures: Column) -> DataFrame:
+    """The named measures for each non-null order id, split further by the columns in ``within``."""
     known = rows.where(F.col("order_id").isNotNull())
-    return known.groupBy("order_id").agg(*(measure.alias(name) for name, measure in measures.items()))
+    return known.groupBy("order_id", *within).agg(*(measure.alias(name) for name, measure in measures.items()))
+
 
+def basket_totals() -> dict[str, Column]:
+    """The item measures that can be added up."""
+    return {
+        "item_rows": F.count("*"),
+        "freight_rows": F.count("freight_value"),
+        "items_count": F.count("order_item_id"),
+        "item_revenue": total("price"),
+        "freight_revenue": total("freight_value"),
+    }
 
-def most_frequent(code: str) -> Column:
-    """The commonest value of a code list: the smallest on a tie, ``unknown`` if all are null."""
-    return F.coalesce(F.mode(code, deterministic=True), F.lit(UNKNOWN))
+
+def _added_up() -> dict[str, Column]:
+    return {name: F.sum(name) for name in basket_totals()}
 
 
 def basket_rollup(items: DataFrame) -> DataFrame:
-    """Units, revenue and freight, plus the main category and seller state if the items carry them."""
-    return per_order(
-        items,
-        items_count=F.count("order_item_id"),
-        item_revenue=total("price"),
-        freight_revenue=total("freight_value"),
-        item_rows=F.count("*"),
-        freight_rows=F.count("freight_value"),
-        **{name: most_frequent(column) for column, name in MAIN_ATTRIBUTES.items() if column in items.columns},
-    )
+    return per_order(items, **basket_totals())
 
 
 def variety_rollup(items: DataFrame) -> DataFrame:
-    """Distinct products and sellers.
+    """Distinct products and sellers, without looking either up."""
+    return per_order(items, products_count=F.count_distinct("product_id"), sellers_count=F.count_distinct("seller_id"))
 
-    Kept apart from ``basket_rollup``: mixed with ``mode``, distinct counts lose code generation and take
-    about twice as long, and ``collect_set`` would gather all ids of a huge order in one task.
-    """
-    return per_order(
-        items, products_count=F.count_distinct("product_id"), sellers_count=F.count_distinct("seller_id")
-    )
+
+def baskets_by_attribute(items: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Basket totals and distinct ``keys`` per order and attribute, for a dimension of ``(key, attribute)``."""
+    key, attribute = dimension.columns
+    lines = per_order(items, key, **basket_totals()).join(dimension, key, "left")
+    return per_order(lines, attribute, keys=F.count(key), **_added_up())
+
+
+def _most_frequent(value: str, rows: str) -> Column:
+    """Of values that are already counted, the commonest: the smallest on a tie, ``unknown`` if all are null."""
+    candidate = F.when(F.col(value).isNotNull(), F.struct(-F.col(rows), value))
+    return F.coalesce(F.min(candidate)[value], F.lit(UNKNOWN))
+
+
+def _with_main_attribute(items: DataFrame, dimension: DataFrame, count_name: str, main_name: str) -> DataFrame:
+    measures = {count_name: F.sum("keys"), main_name: _most_frequent(dimension.columns[1], "item_rows")}
+    return per_order(baskets_by_attribute(items, dimension), **_added_up(), **measures)
+
+
+def product_rollup(tables: Tables) -> DataFrame:
+    """Basket totals, distinct products and the main category."""
+    return _with_main_attribute(tables.items, english_categories(tables), "products_count", "primary_category")
+
+
+def seller_rollup(tables: Tables) -> DataFrame:
+    """Basket totals, distinct sellers and the main seller state."""
+    states = tables.sellers.select("seller_id", "seller_state")
+    return _with_main_attribute(tables.items, states, "sellers_count", "seller_state")
 
 
 def item_rollup(tables: Tables) -> DataFrame:
     """All item measures of each order."""
+    sellers = seller_rollup(tables).drop(*basket_totals())
     return (
-        basket_rollup(item_facts(tables))
-        .join(variety_rollup(tables.items), "order_id", "left")
+        product_rollup(tables)
+        .join(sellers, "order_id", "left")
         .select(
             "order_id",
             "items_count",
@@ -65,7 +87,8 @@ def item_rollup(tables: Tables) -> DataFrame:
             "sellers_count",
             "item_revenue",
             "freight_revenue",
-            *MAIN_ATTRIBUTES.values(),
+            "primary_category",
+            "seller_state",
         )
     )
 
@@ -76,7 +99,7 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
         payments,
         payment_value=total("payment_value"),
         payment_installments=F.max("payment_installments"),
-        primary_payment_type=most_frequent("payment_type"),
+        primary_payment_type=F.coalesce(F.mode("payment_type", deterministic=True), F.lit(UNKNOWN)),
     )
 
 

@@ -48,7 +48,8 @@ def checkout_frame(tables: Tables, cutoff: datetime) -> DataFrame:
         .where(before | (F.col(PURCHASE) >= moment(cutoff)))
         .withColumn("past", before)
     )
-    weights = per_order(tables.items.join(tables.products, "product_id"), weight=F.max("product_weight_g"))
+    lines = tables.items.select("order_id", "product_id").distinct()
+    weights = per_order(lines.join(tables.products, "product_id"), weight=F.max("product_weight_g"))
     home, first_state, last_state = F.col("customer_state"), F.col("first_state"), F.col("last_state")
     remote_state = F.when(first_state == home, last_state).otherwise(first_state)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs.hypotheses import answer_from_export
-from parcelscope.marts.items import with_category
+from parcelscope.marts.items import english_categories
 from parcelscope.marts.orders import Part, order_mart
 from parcelscope.marts.views import HYPOTHESIS_PARTS, hypothesis_mart
 from parcelscope.plans.marts import order_mart_basic
@@ -38,7 +38,7 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty categories with most revenue, with their reviews and lateness."""
     tables = read_tables(spark, data_dir)
-    return dashboard.top_categories(order_mart(tables, Part.REVIEWS), with_category(tables.items, tables))
+    return dashboard.top_categories(order_mart(tables, Part.REVIEWS), tables.items, english_categories(tables))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.marts.items import with_category
+from parcelscope.marts.items import english_categories
 from parcelscope.marts.orders import Part, order_mart
 from parcelscope.reports import sellers, track_record
 from parcelscope.sources.tables import read_tables
@@ -19,7 +19,7 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_pain_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the twenty sellers behind most badly reviewed orders."""
     tables = read_tables(spark, data_dir)
-    return sellers.category_pain_sellers(order_mart(tables, Part.REVIEWS), with_category(tables.items, tables))
+    return sellers.category_pain_sellers(order_mart(tables, Part.REVIEWS), tables.items, english_categories(tables))
 
 
 def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:

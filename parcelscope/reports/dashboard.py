@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.measures import money_mean, money_total, rate, ratio, rounded, total
 from parcelscope.functions.orders import UNKNOWN, is_reviewed, low_review_if_scored
 from parcelscope.marts.items import CATEGORY
+from parcelscope.marts.rollups import baskets_by_attribute
 from parcelscope.operators.joins import side_by_side
 from parcelscope.operators.ordering import summarise_with_quantiles
 from parcelscope.sources.tables import Tables
@@ -118,27 +119,18 @@ def route_summary(mart: DataFrame) -> DataFrame:
     return rounded(routes.orderBy("same_state"), DECIMALS)
 
 
-def top_categories(mart: DataFrame, categorised_items: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
-    """The categories with most revenue among reviewed orders, by each item's own category."""
-    lines = (
-        categorised_items.where(F.col(CATEGORY).isNotNull())
-        .groupBy("order_id", CATEGORY)
-        .agg(
-            F.count("*").alias("item_rows"),
-            F.count("order_item_id").alias("items"),
-            F.sum("price").alias("revenue"),
-            F.sum("freight_value").alias("freight"),
-        )
-    )
+def top_categories(mart: DataFrame, items: DataFrame, products: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
+    """The categories with most revenue among reviewed orders. ``products`` maps product ids to categories."""
+    lines = baskets_by_attribute(items, products).where(F.col(CATEGORY).isNotNull())
     reviewed = mart.where(is_reviewed()).select("order_id", "review_score", "low_review_flag", "late_flag")
     categories = (
         lines.join(reviewed, "order_id")
         .groupBy(CATEGORY)
         .agg(
             F.count("*").alias("orders"),
-            F.sum("items").alias("items"),
-            money_total("revenue").alias("revenue"),
-            money_total("freight").alias("freight"),
+            F.sum("items_count").alias("items"),
+            money_total("item_revenue").alias("revenue"),
+            money_total("freight_revenue").alias("freight"),
             _item_weighted("review_score").alias("avg_review"),
             _item_weighted("low_review_flag").alias("low_review_rate"),
             _item_weighted("late_flag").alias("delay_rate"),

@@ -65,13 +65,16 @@ def seller_scorecard(mart: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def category_pain_sellers(mart: DataFrame, categorised_items: DataFrame, limit: int = PAIN_SELLERS) -> DataFrame:
-    """Per category, the sellers behind most badly reviewed orders.
+def category_pain_sellers(
+    mart: DataFrame, items: DataFrame, products: DataFrame, limit: int = PAIN_SELLERS
+) -> DataFrame:
+    """Per category, the sellers behind most badly reviewed orders. ``products`` maps ids to categories.
 
     Spark applies the rank limit before the shuffle too, so a large category's sellers never meet in one
     task. A category total in the same window would prevent that, hence the join.
     """
-    sales = categorised_items.select(CATEGORY, "seller_id", "order_id").dropna().distinct()
+    lines = items.select("order_id", "product_id", "seller_id").dropna().distinct()
+    sales = lines.join(products, "product_id").drop("product_id").distinct()
     reviewed = mart.where(is_reviewed()).select("order_id", "low_review_flag", "late_flag")
     sellers = checkpoint(
         lookup(sales, reviewed, ["order_id"], "inner")

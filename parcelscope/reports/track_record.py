@@ -37,9 +37,7 @@ def seller_track_record(
         {"time": F.col(DELIVERY), "deliveries": F.lit(1), "late": F.col("late_flag").cast("int")}
     )
     scores = reviews.select("order_id", F.col("review_answer_timestamp").alias("time"), "review_score").dropna()
-    answers = scores.groupBy("order_id", "time").agg(
-        F.count("*").alias("reviews"), F.sum("review_score").alias("points")
-    )
+    answers = per_order(scores, "time", reviews=F.count("*"), points=F.sum("review_score"))
 
     entries, copying = [purchases], sales
     much_reviewed = checkpoint(per_order(scores, reviews=F.count("*")).where(F.col("reviews") > max_copied))

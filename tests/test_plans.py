@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators.joins import lookup
 from parcelscope.operators.ordering import SLICE, range_slices
-from parcelscope.plans import customers, delivery, intake, marts, reports, sellers
+from parcelscope.plans import customers, delivery, intake, marts, models, reports, sellers
 from parcelscope.session import session_settings
 from parcelscope.sources import scratch
 
@@ -44,6 +44,10 @@ def test_a_report_on_a_view_skips_the_rollups_that_it_does_not_use(spark, small_
     assert sorted(re.findall(r"(\w+)\.parquet", plan)) == ["market_customers", "market_orders", "order_items"]
 
 
+def test_the_model_frame_skips_the_main_payment_type(spark, small_dir, plan_of):
+    assert "payment_type" not in plan_of(models.model_frame(spark, small_dir))
+
+
 def test_one_row_summaries_are_combined_without_a_cross_join(spark, small_dir, plan_of):
     for summary in (reports.executive_summary, reports.data_quality_summary):
         assert not re.search("Cartesian|NestedLoop", plan_of(summary(spark, small_dir)))
