@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from parcelscope.models.encoding import Encoder, slot_column
 from parcelscope.models.split import SEED
 from parcelscope.models.training import TrainingSet
-from parcelscope.operators.concurrency import MAX_CONCURRENT_ACTIONS, for_each
+from parcelscope.operators.concurrency import for_each
 from parcelscope.sources.scratch import checkpoint, scratch_folder
 
 TREES = 250
@@ -32,18 +32,19 @@ MAX_DEPTH = 30
 MAX_LEAVES = 20_000
 # MLlib holds about 3 KB per row while it trains.
 ROWS_PER_TASK = 100_000
+MIN_TASKS = 8
 
 
 def grow_groves(training: TrainingSet, trees: int = TREES, seed: int = SEED) -> list[RandomForestClassificationModel]:
     """The trees, each grown on its own bootstrap sample of all training rows.
 
     Every task ships a histogram for every node, so tasks are not made smaller than they have to be. If
-    that leaves cores idle, the trees are grown in several groves side by side.
+    that leaves few of them, the trees are grown in several groves side by side. The layout follows from
+    the rows alone, so the same rows and seed give the same forest on any cluster.
     """
     spark = training.rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(math.ceil(training.size / ROWS_PER_TASK), cores // MAX_CONCURRENT_ACTIONS)
-    groves = min(math.ceil(cores / tasks), MAX_CONCURRENT_ACTIONS, trees)
+    tasks = math.ceil(training.size / ROWS_PER_TASK)
+    groves = min(math.ceil(MIN_TASKS / tasks), trees)
     seeds = random.Random(seed).sample(range(2**31), groves)
     # The bootstrap follows the order of the rows, so that order is fixed and stored.
     examples = checkpoint(

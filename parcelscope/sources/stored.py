@@ -11,6 +11,7 @@ the current files, and a small list of the live folders is added last:
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -57,6 +58,8 @@ class StoredTable:
         self._number = 0
         self._version = _Version(schema and schema.jsonValue(), partition_by)
         self._own_folders: set[str] = set()
+        # A running stream writes from its own thread while others read.
+        self._lock = threading.Lock()
 
     def exists(self) -> bool:
         self._latest()
@@ -125,15 +128,16 @@ class StoredTable:
 
     def _latest(self) -> _Version:
         """Versions are numbered without gaps, so the last is found in few probes and without a listing."""
-        number, step = self._number, 1
-        while step:
-            if self._log.exists(f"{number + step}.json"):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > self._number:
-            self._number, self._version = number, _Version(**json.loads(self._log.read_text(f"{number}.json")))
-        return self._version
+        with self._lock:
+            number, step = self._number, 1
+            while step:
+                if self._log.exists(f"{number + step}.json"):
+                    number, step = number + step, step * 2
+                else:
+                    step //= 2
+            if number > self._number:
+                self._number, self._version = number, _Version(**json.loads(self._log.read_text(f"{number}.json")))
+            return self._version
 
     def _commit(
         self, rows: DataFrame, kept: list[str], batch_id: int | None = None, rewritten: Sequence[Partition] = ()
@@ -148,7 +152,6 @@ class StoredTable:
 
         version = _Version(rows.schema.jsonValue(), previous.partition_by, kept + written, batch_id, list(rewritten))
         self._log.create_text(f"{number}.json", json.dumps(asdict(version)))
-        self._number, self._version = number, version
 
         # Only folders that this very object wrote are cleaned up, once two versions have passed them by.
         live = {*previous.folders, *version.folders}
