@@ -1,4 +1,4 @@
-"""Logistic regression over sparse 0/1 inputs and a few dense ones, for a training sample of bounded size."""
+"""Logistic regression over sparse counts and a few dense inputs, for a training sample of bounded size."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ TOLERANCE = 1e-6
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A 0/1 matrix, given by the row and column of each 1 in row order."""
+    """A matrix of small counts, given in row order by the row and column of every unit."""
 
     rows: np.ndarray
     columns: np.ndarray

@@ -1,8 +1,8 @@
 """Toxicity by category, with a chain of logistic models (Read, Pfahringer, Holmes and Frank, 2011).
 
-Each model reads which hashed character five-grams a text holds, and the probabilities of all earlier categories.
-In training those probabilities are out of fold: they come from models that did not see the document, not even
-when their n-grams were chosen. Later models thus learn how far earlier ones can be trusted on new text.
+Each model reads a text's words and parts of words, and the probabilities of all earlier categories. In training
+those are out of fold: they come from models whose terms and weights were chosen without the document. Later models
+thus learn how far earlier ones can be trusted on new text.
 """
 
 from __future__ import annotations
@@ -16,33 +16,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.llm.batches import count_slots, lists, owners_of, structs, text_function, unpack_lists
+from parcelscope.llm.batches import count_slots, structs, text_function, unpack_lists
 from parcelscope.llm.frames import Workspace, result_table, with_match
 from parcelscope.llm.linear import LinearModel, SparseRows, fit_logistic
-from parcelscope.llm.words import GOLDEN, LOW_BYTES, eight_bytes, text_bytes
+from parcelscope.llm.terms import Lexicon, distinct_terms, term_counts
 
-GRAM_BYTES = 5
-BUCKET_BITS = 19
-N_BUCKETS = 1 << BUCKET_BITS
+MIN_POSITIVE_DOCUMENTS = 3
+MAX_CANDIDATE_TERMS = 1 << 18
 TRAINING_ROWS_PER_TASK = 4000
 
-# ASCII letters in lower case, digits and non-ASCII bytes as they are, and a space for anything else.
-FOLDED_BYTES = np.array([*bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()], np.uint8)
-
-# An n-gram counts as evidence by the share of positives among its documents, less this many standard errors.
+# A term counts as evidence by the share of positives among its documents, less this many standard errors.
 CAUTION = 3.0
 PENALTY = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """The categories in order with their models, which share the n-gram ``buckets`` as their sparse inputs."""
+    """The categories in order with their models, which share one lexicon."""
 
-    buckets: np.ndarray
+    lexicon: Lexicon
     models: dict[str, LinearModel]
 
     def probabilities(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        rows, found = _present(texts, self.buckets), {}
+        rows, found = self.lexicon.evidence(texts), {}
         for category, model in self.models.items():
             found[category] = model.predict(rows, list(found.values()))
         return found
@@ -63,36 +59,33 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000,
 
 
 def train_chain(
-    sample: DataFrame, categories: Sequence[str], n_folds: int = 3, grams_per_model: int = 2048
+    sample: DataFrame, categories: Sequence[str], n_folds: int = 3, terms_per_model: int = 2048
 ) -> ToxicityChain:
     """Fit one model per category, in order, on a ``training_sample`` with a 0/1 column for each.
 
-    Spark counts the n-grams. Only the sample's rows over the chosen ones are collected for the fit. Equal texts
+    Spark counts the terms. Only the sample's rows over the chosen ones are collected for the fit. Equal texts
     count once and null texts not at all. A category without a positive example always has probability 0.
     """
-    distinct = sample.where(F.col("text").isNotNull()).groupBy("text")
-    labelled = distinct.agg(F.array(*(F.coalesce(F.max(F.col(c).cast("int")), F.lit(0)) for c in categories)).alias("labels"))
+    marks = F.array(*(F.coalesce(F.max(F.col(name).cast("int")), F.lit(0)) for name in categories))
+    labelled = sample.where(F.col("text").isNotNull()).groupBy("text").agg(marks.alias("labels"))
     with Workspace(sample.sparkSession) as work:
         examples = work.table(labelled.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(n_folds))))
-        evidence = _choose_grams(examples, len(categories), n_folds, grams_per_model)
-        buckets = np.unique(np.concatenate([chosen for chosen, _ in evidence.values()]))
-        present = text_function(lambda texts: _present(texts, buckets).to_lists(), "array<int>")
-        features = examples.select(F.xxhash64("text").alias("key"), "fold", "labels", present("text").alias("grams"))
+        examples = examples.coalesce(examples.count() // TRAINING_ROWS_PER_TASK + 1)
+        lexicon, strengths = _choose_terms(examples, len(categories), n_folds, terms_per_model)
+        counted = text_function(lambda texts: lexicon.evidence(texts).to_lists(), "array<int>")
+        features = examples.select(F.xxhash64("text").alias("key"), "fold", "labels", counted("text").alias("terms"))
         table = features.toArrow().sort_by("key")
 
-    rows, folds = SparseRows.from_lists(table["grams"], len(buckets)), table["fold"].to_numpy()
+    rows, folds = SparseRows.from_lists(table["terms"], len(lexicon.terms)), table["fold"].to_numpy()
     labels = unpack_lists(table["labels"])[1].reshape(-1, len(categories)) > 0
     models, earlier = {}, []
     for number, category in enumerate(categories):
-        out_of_fold = np.zeros(len(folds))
-        for held_out in range(n_folds + 1):
-            chosen, strengths = evidence[number, held_out]
-            scales = np.zeros(len(buckets))
-            scales[np.searchsorted(buckets, chosen)] = strengths
-            models[category] = fit_logistic(rows, earlier, labels[:, number], folds != held_out, scales, PENALTY)
-            out_of_fold = np.where(folds == held_out, models[category].predict(rows, earlier), out_of_fold)
-        earlier.append(out_of_fold)
-    return ToxicityChain(buckets, models)
+        *fold_models, models[category] = (
+            fit_logistic(rows, earlier, labels[:, number], folds != held_out, strengths[held_out, number], PENALTY)
+            for held_out in range(n_folds + 1)
+        )
+        earlier.append(np.choose(folds, [model.predict(rows, earlier) for model in fold_models]))
+    return ToxicityChain(lexicon, models)
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
@@ -110,61 +103,44 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
     return docs.withColumns({name: scores[name] for name in names} | {"toxic": scores[names[-1]] >= threshold})
 
 
-def _choose_grams(
-    examples: DataFrame, n_categories: int, n_folds: int, most: int
-) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
-    """By category and held-out fold, the buckets that best point to the category and their strengths from 0 to 1.
+def _choose_terms(examples: DataFrame, n_categories: int, n_folds: int, most: int) -> tuple[Lexicon, np.ndarray]:
+    """The terms that best point to some category, and their strengths from 0 to 1 by held-out fold and category.
 
     The fold ``n_folds`` holds nothing out.
     """
+    candidates = _terms_of_positives(examples)
 
-    def slots_of(texts: pa.Array, folds: pa.Array, labels: pa.Array) -> np.ndarray:
-        owners, buckets = _distinct_pairs(*_gram_buckets(texts))
-        counted = np.insert(unpack_lists(labels)[1].reshape(-1, n_categories) > 0, 0, True, axis=1)
-        pairs, kinds = np.nonzero(counted[owners])
-        return (folds.to_numpy()[owners[pairs]] * (n_categories + 1) + kinds) * N_BUCKETS + buckets[pairs]
+    def slots_of(texts: pa.Array, labels: pa.Array, folds: pa.Array) -> np.ndarray:
+        rows, places, _ = term_counts(texts, candidates)
+        counted_under = np.insert(unpack_lists(labels)[1].reshape(-1, n_categories) > 0, 0, True, axis=1)
+        entries, kinds = np.nonzero(counted_under[rows])
+        return np.ravel_multi_index((folds.to_numpy()[rows[entries]], kinds, places[entries]), shape)
 
-    shape = (n_folds, n_categories + 1, N_BUCKETS)
-    rows = examples.select("text", "fold", "labels").coalesce(examples.count() // TRAINING_ROWS_PER_TASK + 1)
-    counts = count_slots(rows, slots_of, np.prod(shape)).reshape(shape)
-    evidence = {}
+    shape = (n_folds, 1 + n_categories, len(candidates))
+    counts = count_slots(examples.select("text", "labels", "fold"), slots_of, np.prod(shape)).reshape(shape)
+    strengths = np.zeros((n_folds + 1, n_categories, len(candidates)))
     for held_out in range(n_folds + 1):
-        totals, *by_category = sum(counts[fold] for fold in range(n_folds) if fold != held_out)
+        totals, *by_category = counts[np.arange(n_folds) != held_out].sum(axis=0)
         for number, positives in enumerate(by_category):
-            usual = positives.sum() / max(1, totals.sum())
-            lift = _wilson_lower_bound(positives, np.maximum(totals, 1)) - usual
-            telling = np.flatnonzero((lift > 0) & (positives > 0))
+            usual = positives.sum() / (totals.sum() + 1)
+            lift = (_wilson_lower_bound(positives, np.maximum(totals, 1)) - usual) / (1 - usual)
+            telling = np.flatnonzero((lift > 0) & (positives >= MIN_POSITIVE_DOCUMENTS))
             chosen = telling[np.argsort(-lift[telling], kind="stable")[:most]]
-            evidence[number, held_out] = chosen, lift[chosen] / (1 - usual)
-    return evidence
+            strengths[held_out, number, chosen] = lift[chosen]
+    used = strengths.any(axis=(0, 1))
+    clean_bytes = examples.where(F.array_max("labels") == 0).agg(F.sum(F.octet_length("text"))).first()[0]
+    clean_documents = (counts[:, 0] - counts[:, 1:].max(axis=1)).sum(axis=0)
+    return Lexicon(candidates[used], clean_documents[used] / (clean_bytes or 1)), strengths[:, :, used]
+
+
+def _terms_of_positives(examples: DataFrame) -> np.ndarray:
+    """The most common terms of the examples that have any category."""
+    positives = examples.where(F.array_max("labels") > 0)
+    terms = positives.select(F.explode(text_function(distinct_terms, "array<long>")("text")).alias("term"))
+    common = terms.groupBy("term").count().where(F.col("count") >= MIN_POSITIVE_DOCUMENTS)
+    return common.orderBy(F.desc("count"), "term").limit(MAX_CANDIDATE_TERMS).toArrow()["term"].to_numpy()
 
 
 def _wilson_lower_bound(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
     margin = CAUTION * np.sqrt(hits * (1 - hits / trials) + CAUTION**2 / 4)
     return (hits + CAUTION**2 / 2 - margin) / (trials + CAUTION**2)
-
-
-def _gram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and bucket of every n-gram. A space around each text marks its first and last word like others."""
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    data, bounds = text_bytes(pc.binary_join_element_wise(space, texts, space, nothing))
-    owners = owners_of(bounds)
-    grams = eight_bytes(FOLDED_BYTES[data])[: 1 - GRAM_BYTES] & LOW_BYTES[GRAM_BYTES]
-    inside = owners[: 1 - GRAM_BYTES] == owners[GRAM_BYTES - 1 :]
-    return owners[: 1 - GRAM_BYTES][inside], (grams[inside] * GOLDEN >> 64 - BUCKET_BITS).view(np.int64)
-
-
-def _distinct_pairs(owners: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << BUCKET_BITS | buckets)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> BUCKET_BITS, pairs & N_BUCKETS - 1
-
-
-def _present(texts: pa.Array, chosen: np.ndarray) -> SparseRows:
-    """Which of the sorted, chosen buckets each text holds."""
-    is_chosen = np.zeros(N_BUCKETS, bool)
-    is_chosen[chosen] = True
-    owners, buckets = _gram_buckets(texts)
-    hits = np.flatnonzero(is_chosen[buckets])
-    owners, buckets = _distinct_pairs(owners[hits], buckets[hits])
-    return SparseRows(owners, np.searchsorted(chosen, buckets), len(texts), len(chosen))
