@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from parcelscope.operators.concurrency import for_each
 from parcelscope.sources.files import Folder
-from parcelscope.sources.schemas import CORE_TABLES, TableSpec
+from parcelscope.sources.schemas import CORE_TABLES, MONEY, TableSpec
 from parcelscope.sources.tables import Tables
 
 # Field texts that stand for a missing value in exports from spreadsheets and data tools.
@@ -51,10 +51,14 @@ _READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
     "enforceSchema": False,
 }
 
+# A line that is one whole, well-formed record. Possessive quantifiers keep the match linear.
+_WHOLE_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+\z"
+_MISFIT = "_misfit_record"
+
 
 def write_csv(frame: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write a new folder of CSV files. Null is an empty field and the empty string is a quoted one."""
@@ -71,9 +75,23 @@ def _as_text(value: Column, kind: str) -> Column:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header. Without a schema all is text."""
+    """Read a CSV file, or a folder of files with the same header. Without a schema all is text.
+
+    A scan of all lines first finds out whether any record spans lines. If none does, several tasks can share a
+    file. A record with more fields than the header fails the job, and one with fewer is filled up with nulls.
+    """
+    line = F.col("value")
+    spans_lines = not spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
     # A null mark that cannot occur leaves only unquoted empty fields to be read as null.
-    return spark.read.options(nullValue=uuid.uuid4().hex, **_READ_OPTIONS).csv(path, schema)
+    reader = spark.read.options(nullValue=uuid.uuid4().hex, multiLine=spans_lines, **_READ_OPTIONS)
+    fields = list(schema or reader.csv(path).schema)
+    # Spark compares the number of fields with the header's only while it parses all of them.
+    reader.options(columnPruning=False, columnNameOfCorruptRecord=_MISFIT)
+    records = reader.csv(path, StructType(fields).add(_MISFIT, "string"))
+    *columns, misfit = (records[place] for place in range(len(records.columns)))
+    separators = F.regexp_count(F.regexp_replace(misfit, '"[^"]*"', ""), F.lit(","))
+    complaint = F.concat_ws(" ", F.lit(f"{path} has more than {len(columns)} fields in the record of"), *columns[:1])
+    return records.where(F.when(separators >= len(columns), F.raise_error(complaint)).otherwise(True)).drop(_MISFIT)
 
 
 def unless_null_mark(text: Column) -> Column:
@@ -94,7 +112,8 @@ def read_raw_tables(spark: SparkSession, raw_dir: str, file_names: Mapping[str,
     """The eight tables of a raw folder with their declared types. ``file_names`` overrides names by role.
 
     Columns are bound by name, and those that the schema lacks are ignored. A missing folder, table or
-    required column fails at once. An unreadable value fails the job that reads it.
+    required column fails at once. A record with too many fields, an unreadable value, or an amount that is not a
+    whole number of cents fails the job that reads it.
     """
     folder = Folder(spark, raw_dir)
     if not folder.exists():
@@ -123,6 +142,8 @@ def _with_types(text: DataFrame, spec: TableSpec) -> DataFrame:
             return value
         # Data tools write whole numbers like 3.0 once their column has gaps.
         readings = [value.try_cast(kind), F.regexp_replace(value, r"\.0+$", "").try_cast(kind)]
+        if kind == MONEY:
+            readings = [F.when(readings[0] == value.try_cast("decimal(38,28)"), readings[0])]
         complaint = F.concat(F.lit(f"{spec.name}.{name} is not a valid {kind}: "), value)
         return F.when(value.isNotNull(), F.coalesce(*readings, F.raise_error(complaint)))
 

@@ -11,6 +11,7 @@ import pytest
 
 from parcelscope.jobs.ingest import Intake, ingest_uploads, validate_timelines
 from parcelscope.plans import intake
+from parcelscope.session import session_settings
 from parcelscope.sources.csv_files import NULL_MARKS, export_raw_tables, read_csv, read_raw_tables, write_csv
 from parcelscope.sources.schemas import CORE_TABLES, MONEY, TIME, UPLOADS
 from parcelscope.sources.tables import read_tables
@@ -216,3 +217,35 @@ def test_raw_folder_errors_name_what_is_wrong(spark, raw_dir):
     (raw_dir / "order_reviews.csv").write_text("review_id,order_id,review_score\nr,o,five\n")
     with pytest.raises(Exception, match="order_reviews.review_score .* five"):
         read_raw_tables(spark, str(raw_dir)).reviews.collect()
+
+
+@pytest.mark.parametrize("first_record", ["o1,1,card,1,5", 'o1,1,"two\nlines, quoted",1,5'])
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [
+        ("o2,1,card,1,1,234.50", "order_payments.csv has more than 5 fields in the record of o2"),
+        ("o2,1,card,1,,", "order_payments.csv has more than 5 fields"),
+        ("o2,1,card,1,1.005", "order_payments.payment_value .* 1.005"),
+    ],
+)
+def test_raw_values_are_never_cut_or_rounded(spark, raw_dir, first_record, record, complaint):
+    (raw_dir / "order_payments.csv").write_text("\n".join([",".join(CORE_TABLES["payments"].columns), first_record, record]))
+    with pytest.raises(Exception, match=complaint):
+        read_raw_tables(spark, str(raw_dir)).payments.select("payment_value").collect()
+
+
+def test_short_raw_records_are_filled_up_and_exact_amounts_may_have_more_digits(spark, raw_dir):
+    (raw_dir / "order_payments.csv").write_text('payment_value,order_id,payment_type,payment_installments\n1.500,"a,b,c,d"\n')
+    assert_rows(read_raw_tables(spark, str(raw_dir)).payments, [("a,b,c,d", None, None, None, Decimal("1.50"))])
+
+
+@pytest.mark.parametrize("last_text", ["one line", "two\nlines"])
+def test_one_large_file_is_shared_by_many_tasks_unless_a_record_spans_lines(spark, tmp_path, last_text):
+    rng = random.Random(6)
+    rows = [(str(number), re.sub("[\r\n]", "", random_text(rng))) for number in range(20_000)] + [("last", last_text)]
+    write_csv(frame_of(spark, rows, "id string, text string").coalesce(1), str(tmp_path / "one"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        loaded = read_csv(spark, str(tmp_path / "one"))
+        assert (loaded.rdd.getNumPartitions() > 5) == ("\n" not in last_text)
+        assert_rows(loaded, rows)
+        assert loaded.count() == len(rows)
