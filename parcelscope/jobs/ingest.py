@@ -31,16 +31,17 @@ def ingest_uploads(uploads: DataFrame, role: str, intake: Intake) -> None:
     The clean table is written last, so a file that appears in it has been dealt with completely. A run
     that stopped halfway can simply be repeated.
     """
-    records = checkpoint(parse_uploads(_not_yet_in(intake.clean, uploads), role))
+    records = checkpoint(parse_uploads(not_yet_in(intake.clean, uploads, "file_id"), role))
     damaged = F.col("problem").isNotNull()
-    intake.quarantine.append(_not_yet_in(intake.quarantine, records.where(damaged)))
+    intake.quarantine.append(not_yet_in(intake.quarantine, records.where(damaged), "file_id"))
     intake.clean.append(records.where(~damaged).drop("problem"))
 
 
-def _not_yet_in(table: StoredTable, rows: DataFrame) -> DataFrame:
+def not_yet_in(table: StoredTable, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose value of ``key`` the table does not hold."""
     if not table.exists():
         return rows
-    return rows.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+    return rows.join(table.read().select(key).distinct(), key, "left_anti")
 
 
 def validate_timelines(orders: DataFrame, intake: Intake) -> None:

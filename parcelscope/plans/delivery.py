@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.marts.orders import Part, order_mart
+from parcelscope.plans.changes import SNAPSHOT_TIME
 from parcelscope.plans.marts import order_mart_basic
 from parcelscope.reports import delivery
 from parcelscope.sources.tables import read_tables
@@ -45,3 +48,8 @@ def rolling_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders were waiting, and how many were overdue, at the end of every day."""
     return delivery.daily_open_backlog(order_mart(read_tables(spark, data_dir), Part.BASKET))
+
+
+def delivery_time_survival(spark: SparkSession, data_dir: str, snapshot_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The share of orders delivered within each number of days, counting those still under way."""
+    return delivery.delivery_time_survival(order_mart(read_tables(spark, data_dir), Part.CUSTOMER), snapshot_time)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelscope.functions.measures import money_as_double
 from parcelscope.jobs.ingest import Intake, ingest_uploads, validate_timelines
+from parcelscope.jobs.shops import ShopTables, load_shop_uploads
 from parcelscope.operators.joins import stack
 from parcelscope.reports import audits
 from parcelscope.sources.csv_files import export_raw_tables, read_raw_tables
@@ -52,6 +54,13 @@ def raw_drop_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_drops(read_tables(spark, data_dir).uploads)
 
 
+def shop_uploads_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order mart of each complete upload folder, built from its sound records alone."""
+    stored = ShopTables.at(spark, scratch_folder(spark, "shops"))
+    load_shop_uploads(read_tables(spark, data_dir).uploads, stored)
+    return money_as_double(stored.mart.read())
+
+
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, orphans, unused parents and repeated rows on each link between two tables."""
     return audits.referential_integrity(read_tables(spark, data_dir))

@@ -6,13 +6,15 @@ their size however many orders there are.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions import orders as rules
 from parcelscope.functions.measures import money_total, rate, ratio
 from parcelscope.functions.orders import APPROVAL, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
-from parcelscope.functions.times import date_of, days_between, month_of
+from parcelscope.functions.times import date_of, days_between, moment, month_of
 from parcelscope.operators.ordering import summarise_with_quantiles
 
 TRAILING_DAYS = 28
@@ -193,3 +195,26 @@ def daily_open_backlog(mart: DataFrame) -> DataFrame:
     return levels.where(F.col("day") <= F.col("until")).select(
         F.explode(F.sequence("day", "until")).alias("backlog_date"), "open_orders", "overdue_orders", "open_gmv"
     )
+
+
+def delivery_time_survival(mart: DataFrame, snapshot_time: datetime) -> DataFrame:
+    """The Kaplan-Meier share of orders delivered within each number of days, by purchase month and customer state.
+
+    An order that is still under way at the snapshot counts as waiting for the whole days it has waited so far.
+    Leaving it out would make recent months look faster than they are.
+    """
+    now = moment(snapshot_time)
+    arrived = (F.col(DELIVERY) <= now).eqNullSafe(True)
+    days = F.when(arrived, F.ceil("delivery_days")).otherwise(F.floor(days_between(PURCHASE, now))).cast("int")
+    durations = (
+        mart.where((F.col(PURCHASE) <= now) & (rules.is_open() | (rules.is_delivered() & (F.col("delivery_days") >= 0))))
+        .groupBy("purchase_month", "customer_state", days.alias("days"))
+        .agg(F.count("*").alias("at_risk"), F.count_if(arrived).alias("deliveries"))
+    )
+    group = Window.partitionBy("purchase_month", "customer_state")
+    still_waiting = F.product(1 - F.col("deliveries") / F.col("at_risk")).over(group.orderBy("days"))
+    return (
+        durations.withColumn("at_risk", F.sum("at_risk").over(group.orderBy(F.desc("days"))))
+        .where(F.col("deliveries") > 0)
+        .withColumn("delivered_share", 1 - still_waiting)
+    )

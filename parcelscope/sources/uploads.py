@@ -6,6 +6,7 @@ not apply. Records and fields are cut with regular expressions inside the scan,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -47,34 +48,38 @@ def parse_uploads(uploads: DataFrame, role: str) -> DataFrame:
 
     The problem is ``missing_column``, ``field_count`` or ``bad_value``, whichever applies first, or null.
     """
-    spec = CORE_TABLES[role]
-    records = F.col("records")
+    return upload_records(uploads, role, CORE_TABLES[role].columns).drop("drop_id", "record_no")
+
+
+def upload_records(uploads: DataFrame, role: str, columns: Sequence[str]) -> DataFrame:
+    """As ``parse_uploads``, for some columns only, and with each record's ``drop_id`` and ``record_no`` from 0."""
+    records, origin = F.col("records"), ("drop_id", "file_id")
     files = (
         uploads.where(F.col("table_name") == role)
-        .select("file_id", F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "").alias("records"))
+        .select(*origin, F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "").alias("records"))
         .withColumn("header", _header(F.get(records, 0)))
         .select(
-            "file_id",
+            *origin,
             "records",
             F.size("header").alias("width"),
-            F.array(*(F.array_position("header", name).cast("int") - 1 for name in spec.columns)).alias("places"),
+            F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns)).alias("places"),
         )
     )
     texts = (
-        files.withColumn("record", F.explode(F.slice(records, 2, F.size(records))))
+        files.select("*", F.posexplode(F.slice(records, 2, F.size(records))).alias("record_no", "record"))
         .withColumn("fields", _fields(F.col("record")))
-        .withColumns({name: _unquoted(F.get("fields", F.col("places")[i])) for i, name in enumerate(spec.columns)})
-        .withColumns({name: unless_null_mark(F.col(name)) for name in spec.columns})
+        .withColumns({name: _unquoted(F.get("fields", F.col("places")[i])) for i, name in enumerate(columns)})
+        .withColumns({name: unless_null_mark(F.col(name)) for name in columns})
     )
 
-    values = {name: _typed(F.col(name), kind) for name, kind in spec.types.items()}
+    values = {name: _typed(F.col(name), CORE_TABLES[role].types[name]) for name in columns}
     unreadable = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in values.items()))
     problem = (
         F.when(F.array_min("places") < 0, "missing_column")
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(unreadable, "bad_value")
     )
-    return texts.select("file_id", *(value.alias(name) for name, value in values.items()), problem.alias("problem"))
+    return texts.withColumns(values | {"problem": problem}).select(*origin, "record_no", *columns, "problem")
 
 
 def _typed(text: Column, kind: str) -> Column:
