@@ -7,18 +7,17 @@ Applying an increment twice, or increments out of order, gives the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from parcelscope.marts.changes import as_versions, newest_versions
 from parcelscope.marts.orders import order_mart
 from parcelscope.marts.sampling import related_tables
-from parcelscope.sources.scratch import scratch_table
+from parcelscope.sources.scratch import checkpoint, scratch_table
 from parcelscope.sources.stored import Partition, StoredTable
 from parcelscope.sources.tables import Tables
 
 
-def monthly_table(spark: SparkSession, location: str, schema: StructType | None = None) -> StoredTable:
-    return StoredTable(spark, location, partition_by="purchase_month", schema=schema)
+def monthly_table(spark: SparkSession, location: str) -> StoredTable:
+    return StoredTable(spark, location, partition_by="purchase_month")
 
 
 def load_orders(table: StoredTable, orders: DataFrame) -> None:
@@ -28,7 +27,7 @@ def load_orders(table: StoredTable, orders: DataFrame) -> None:
 
 def merge_updates(table: StoredTable, updates: DataFrame, batch_id: int | None = None) -> list[Partition]:
     """Insert new orders and bring known ones to their newest version. Returns the rewritten months."""
-    return table.upsert(newest_versions(as_versions(updates)), ["order_id"], newest_versions, batch_id)
+    return table.upsert(checkpoint(newest_versions(as_versions(updates))), ["order_id"], newest_versions, batch_id)
 
 
 def load_mart(table: StoredTable, tables: Tables) -> None:
@@ -46,4 +45,4 @@ def refresh_mart(table: StoredTable, tables: Tables, updates: DataFrame, new_rev
     touched = scratch_table(updates.select("order_id").union(new_reviews.select("order_id")).distinct())
     stored = table.read().select(versions.columns).join(touched, "order_id", "left_semi")
     current = newest_versions(stored.unionByName(versions))
-    return table.upsert(order_mart(related_tables(tables, current)), ["order_id"])
+    return table.upsert(checkpoint(order_mart(related_tables(tables, current))), ["order_id"])

@@ -19,20 +19,29 @@ from parcelscope.streaming.job import FEW_STATE_PARTITIONS, StreamJob
 from parcelscope.streaming.replay import replay
 
 
+def _sized_for(job: StreamJob, data_dir: str, *roles: str) -> StreamJob:
+    """One state partition for each task that it takes to scan the tables that fill the state."""
+    scan_tasks = sum(read_tables(job.spark, data_dir)[role].rdd.getNumPartitions() for role in roles)
+    return job.with_state_partitions(max(scan_tasks, FEW_STATE_PARTITIONS))
+
+
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current status and lateness, from the change feed."""
-    return orders.order_state(replay(spark, data_dir, "updates"), scratch_folder(spark, "state")).catch_up()
+    job = orders.order_state(replay(spark, data_dir, "updates"), scratch_folder(spark, "state"))
+    return _sized_for(job, data_dir, "updates").catch_up()
 
 
 def stream_monthly_orders_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report, kept current from the change feed."""
     updates, tables = replay(spark, data_dir, "updates"), read_tables(spark, data_dir)
-    return orders.monthly_report(updates, tables, scratch_folder(spark, "monthly")).catch_up()
+    job = orders.monthly_report(updates, tables, scratch_folder(spark, "monthly"))
+    return _sized_for(job, data_dir, "orders", "updates").catch_up()
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undelivered orders whose promised date has passed, from the change feed."""
-    return orders.overdue_orders(replay(spark, data_dir, "updates"), scratch_folder(spark, "overdue")).catch_up()
+    job = orders.overdue_orders(replay(spark, data_dir, "updates"), scratch_folder(spark, "overdue"))
+    return _sized_for(job, data_dir, "updates").catch_up()
 
 
 def stream_daily_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +62,17 @@ def stream_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.enriched_items(items, tables, scratch_folder(spark, "items")).catch_up()
 
 
-def _sized_for_reviews(job: StreamJob, data_dir: str) -> StreamJob:
-    """One state partition for each task that it takes to scan the reviews."""
-    scan_tasks = read_tables(job.spark, data_dir).reviews.rdd.getNumPartitions()
-    return job.with_state_partitions(max(scan_tasks, FEW_STATE_PARTITIONS))
-
-
 def stream_review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's review score from the review stream, ignoring answers that come twice."""
     job = reviews.order_scores(replay(spark, data_dir, "reviews"), scratch_folder(spark, "reviews"))
-    return _sized_for_reviews(job, data_dir).catch_up()
+    return _sized_for(job, data_dir, "reviews").catch_up()
 
 
 def stream_late_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts where a late delivery and a low review of the same order meet on two streams."""
     arriving, answers = replay(spark, data_dir, "orders"), replay(spark, data_dir, "reviews")
     job = reviews.late_review_alerts(arriving, answers, scratch_folder(spark, "alerts"))
-    return _sized_for_reviews(job, data_dir).catch_up()
+    return _sized_for(job, data_dir, "reviews").catch_up()
 
 
 def stream_risk_scoring(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:

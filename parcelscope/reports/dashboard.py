@@ -69,18 +69,45 @@ def executive_summary(tables: Tables, mart: DataFrame) -> DataFrame:
 
 def monthly_orders_revenue(mart: DataFrame) -> DataFrame:
     """Delivered orders by month of purchase. Revenue includes freight; empty months are absent."""
-    months = (
+    return _monthly_report(monthly_totals(mart))
+
+
+def monthly_totals(mart: DataFrame, *within: str) -> DataFrame:
+    """The sums and counts behind the monthly report, per month and the columns in ``within``. They can be added up."""
+    return (
         mart.where(F.col("delivered_flag") & F.col("purchase_month").isNotNull())
-        .groupBy("purchase_month")
-        .agg(
-            F.count("*").alias("orders"),
-            money_total("total_gmv").alias("revenue"),
-            F.avg("review_score").alias("avg_review"),
-            rate("late_flag").alias("delay_rate"),
-            F.avg("delivery_days").alias("avg_delivery_days"),
-        )
+        .groupBy("purchase_month", *within)
+        .agg(*(measure.alias(name) for name, measure in _monthly_sums().items()))
+    )
+
+
+def monthly_report_from_totals(totals: DataFrame) -> DataFrame:
+    """The monthly report from ``monthly_totals`` of parts of months."""
+    return _monthly_report(totals.groupBy("purchase_month").agg(*(F.sum(name).alias(name) for name in _monthly_sums())))
+
+
+def _monthly_sums() -> dict[str, Column]:
+    return {
+        "orders": F.count("*"),
+        "gmv": F.sum("total_gmv"),
+        "scores": F.sum("review_score"),
+        "scored": F.count("review_score"),
+        "late": F.count_if("late_flag"),
+        "days": F.sum("delivery_days"),
+        "timed": F.count("delivery_days"),
+    }
+
+
+def _monthly_report(months: DataFrame) -> DataFrame:
+    report = months.select(
+        "purchase_month",
+        "orders",
+        F.col("gmv").cast("double").alias("revenue"),
+        ratio("scores", "scored").alias("avg_review"),
+        ratio("late", "orders").alias("delay_rate"),
+        ratio("days", "timed").alias("avg_delivery_days"),
     )
-    return rounded(months.orderBy("purchase_month"), DECIMALS)
+    return rounded(report.orderBy("purchase_month"), DECIMALS)
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

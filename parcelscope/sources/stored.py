@@ -17,12 +17,11 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelscope.sources.files import Folder
-from parcelscope.sources.scratch import checkpoint
 
 # The keys of a change are broadcast up to this many bytes; beyond that they are shuffled.
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -77,10 +76,25 @@ class StoredTable:
             reader = reader.option("basePath", self._data.location)
         return reader.parquet(*map(self._data.path, folders)).select(schema.names)
 
-    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace all rows, which may derive from the current ones. A repeat of the last ``batch_id`` does nothing."""
+    def partitions(self) -> set[Partition]:
+        return {_partition_of(name) for name in self._latest().folders}
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current version no longer uses, for a retention job to remove between runs."""
+        version = self._latest()
+        written = self._data.glob(f"{_VERSION}=*/*=*" if version.partition_by else f"{_VERSION}=*")
+        return [self._data.path(name) for name in sorted(set(written) - set(version.folders))]
+
+    def overwrite(
+        self, rows: DataFrame, batch_id: int | None = None, partitions: Collection[Partition] | None = None
+    ) -> None:
+        """Replace all rows, or those of some partitions, with rows that may derive from the current ones.
+
+        A repeat of the last ``batch_id`` does nothing.
+        """
         if not self._repeats(batch_id):
-            self._commit(rows, [], batch_id)
+            kept = [] if partitions is None else [n for n in self._version.folders if _partition_of(n) not in partitions]
+            self._commit(rows, kept, batch_id, partitions or ())
 
     def append(self, rows: DataFrame) -> None:
         self._commit(rows, kept=self._latest().folders)
@@ -91,11 +105,15 @@ class StoredTable:
         keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame] | None = None,
         batch_id: int | None = None,
+        within: Collection[Partition] | None = None,
+        keep: Column | None = None,
     ) -> list[Partition]:
         """Replace or insert rows by their non-null keys, and return the partitions that were rewritten.
 
-        ``resolve`` gets the stored and the new rows of the changed keys and chooses one for each; without
-        it the new row wins. A repeat of the last ``batch_id`` writes nothing and gives the same answer.
+        ``changes`` is read several times, so pass a stored frame. ``resolve`` gets the stored and the new rows of
+        the changed keys and chooses one for each; without it the new row wins. A change that fails ``keep`` only
+        removes its key. If the keys can only be stored ``within`` some partitions, no others are read. A repeat of
+        the last ``batch_id`` writes nothing and gives the same answer.
         """
         version = self._latest()
         if version.partition_by is None:
@@ -103,15 +121,16 @@ class StoredTable:
         if self._repeats(batch_id):
             return version.rewritten
 
-        changes = checkpoint(changes)
-        key_bytes = F.sum(F.octet_length(F.concat_ws(",", *keys)))
-        incoming = dict(changes.groupBy(version.partition_by).agg(key_bytes).collect())
-        changed = changes.select(*keys)
-        if sum(incoming.values()) <= MAX_BROADCAST_BYTES:
+        keep = F.lit(True) if keep is None else keep
+        key_bytes = F.sum(F.octet_length(F.concat_ws(",", *keys))).alias("key_bytes")
+        targets = changes.groupBy(version.partition_by).agg(key_bytes, F.bool_or(keep).alias("gains")).collect()
+        incoming = [row[0] for row in targets if row.gains]
+        changed, changes = changes.select(*keys), changes.where(keep)
+        if sum(row.key_bytes for row in targets) <= MAX_BROADCAST_BYTES:
             changed = F.broadcast(changed)
 
         # A changed row may be leaving another partition. Only the key columns are scanned to find out.
-        others = {_partition_of(name) for name in version.folders} - set(incoming)
+        others = {name for name in self.partitions() - set(incoming) if within is None or name in within}
         leaving = self.read(others).join(changed, list(keys), "left_semi").select(version.partition_by).distinct()
         touched = [*incoming, *(row[0] for row in (leaving.collect() if others else []))]
 
@@ -119,8 +138,7 @@ class StoredTable:
         if resolve:
             changes = resolve(stored.join(changed, list(keys), "left_semi").unionByName(changes))
         rows = stored.join(changed, list(keys), "left_anti").unionByName(changes).select(stored.columns)
-        kept = [name for name in version.folders if _partition_of(name) not in touched]
-        self._commit(rows, kept, batch_id, touched)
+        self.overwrite(rows, batch_id, touched)
         return touched
 
     def _repeats(self, batch_id: int | None) -> bool:
@@ -140,7 +158,7 @@ class StoredTable:
             return self._version
 
     def _commit(
-        self, rows: DataFrame, kept: list[str], batch_id: int | None = None, rewritten: Sequence[Partition] = ()
+        self, rows: DataFrame, kept: list[str], batch_id: int | None = None, rewritten: Collection[Partition] = ()
     ) -> None:
         previous, number = self._version, self._number + 1
         layout = [previous.partition_by] if previous.partition_by else []

@@ -1,25 +1,37 @@
-"""Jobs on the order change feed. Their state is a stored table of current orders, not executor memory."""
+"""Jobs on the order change feed. Each order's newest version is streaming state, so no batch scans for it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.orders import DELIVERY, ESTIMATE, is_late, is_open
+from parcelscope.functions.orders import DELIVERY, ESTIMATE, PURCHASE, is_delivered, is_late, is_open
 from parcelscope.functions.times import days_between
-from parcelscope.jobs.upkeep import merge_updates, monthly_table
-from parcelscope.marts.changes import FIRST_SEEN, as_versions, newest_versions
+from parcelscope.marts.changes import FIRST_SEEN, VERSION_COLUMNS
 from parcelscope.marts.orders import Part, combined_rollups, with_measures
-from parcelscope.reports.dashboard import monthly_orders_revenue
-from parcelscope.sources.scratch import scratch_table
+from parcelscope.reports.dashboard import monthly_report_from_totals, monthly_totals
 from parcelscope.sources.stored import StoredTable
 from parcelscope.sources.tables import Tables
-from parcelscope.streaming.job import StreamJob, per_batch, table_location
+from parcelscope.streaming.current import DAY, daily_table, day_of, known_days, merge_batch, on_changes
+from parcelscope.streaming.job import StreamJob, table_location
+from parcelscope.streaming.replay import stream_once
+
+ORDER_VALUES = ("item_revenue", "freight_revenue", "review_score")
+
+
+def _current_orders(versions: DataFrame, laid_out_by: str, *aggregates: Column) -> DataFrame:
+    """The newest version of each order, under the day of one of its times. A version without a time is the oldest."""
+    newest = F.max(F.struct(*VERSION_COLUMNS, "order_status", PURCHASE, DELIVERY, ESTIMATE)).alias("newest")
+    merged = versions.groupBy("order_id").agg(newest, known_days(laid_out_by), *aggregates)
+    return merged.select("*", "newest.*").drop("newest").withColumn(DAY, day_of(laid_out_by))
 
 
 def order_state(updates: DataFrame, folder: str) -> StreamJob:
     """Each order's current status and lateness."""
-    orders = monthly_table(updates.sparkSession, table_location(folder), as_versions(updates).schema)
+    current = _current_orders(updates, PURCHASE, F.min("updated_at").alias(FIRST_SEEN))
+    orders = daily_table(current, table_location(folder))
 
     def read() -> DataFrame:
         late = is_late().alias("late_flag")
@@ -27,54 +39,66 @@ def order_state(updates: DataFrame, folder: str) -> StreamJob:
             "order_id", "update_id", "updated_at", "order_status", DELIVERY, ESTIMATE, late, FIRST_SEEN
         )
 
-    return per_batch(updates, folder, lambda batch, batch_id: merge_updates(orders, batch, batch_id), read)
+    return on_changes(current, folder, partial(merge_batch, orders), read)
 
 
 def overdue_orders(updates: DataFrame, folder: str) -> StreamJob:
-    """The open orders whose estimate has passed, by the clock of the newest update of any order."""
-    spark = updates.sparkSession
-    orders = monthly_table(spark, f"{folder}/orders", as_versions(updates).schema)
-    overdue = StoredTable(spark, table_location(folder), schema=_overdue(orders.read()).schema)
+    """The open orders whose estimate has passed, by the clock of the newest update of any order.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_updates(orders, batch, batch_id)
-        overdue.overwrite(_overdue(orders.read()))
+    Only open orders are stored, by the day they are due. A batch renews the overdue list for the days that it
+    changed and those that the clock has moved through. The clock is stored last, so a repeated batch does the same.
+    """
+    current = _current_orders(updates, ESTIMATE)
+    open_orders, overdue = daily_table(current, f"{folder}/open"), daily_table(current, table_location(folder))
+    clock = StoredTable(updates.sparkSession, f"{folder}/clock", schema=updates.select("updated_at").schema)
 
-    return per_batch(updates, folder, apply, overdue.read)
+    def latest(times: DataFrame) -> str | None:
+        return times.agg(F.max("updated_at").cast("string")).first()[0]
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = merge_batch(open_orders, batch, batch_id, keep=is_open())
+        before, now = latest(clock.read()), latest(clock.read().union(batch.select("updated_at")))
+        passed = [day for day in open_orders.partitions() if day and before and before[: len(day)] <= day <= now]
+        days, time = {*changed, *passed}, F.lit(now).cast("timestamp_ntz")
+        overdue.overwrite(open_orders.read(days).where(F.col(ESTIMATE) < time), partitions=days)
+        clock.overwrite(batch.sparkSession.range(1).select(time.alias("updated_at")))
+
+    def read() -> DataFrame:
+        time = F.lit(latest(clock.read())).cast("timestamp_ntz")
+        return overdue.read().select(
+            "order_id",
+            "order_status",
+            ESTIMATE,
+            days_between(ESTIMATE, time).alias("overdue_days"),
+            days_between("updated_at", time).alias("silent_days"),
+        )
 
-def _overdue(orders: DataFrame) -> DataFrame:
-    clock = orders.agg(F.max("updated_at")).scalar()
-    return orders.where(is_open() & (F.col(ESTIMATE) < clock)).select(
-        "order_id",
-        "order_status",
-        ESTIMATE,
-        days_between(ESTIMATE, clock).alias("overdue_days"),
-        days_between("updated_at", clock).alias("silent_days"),
-    )
+    return on_changes(current, folder, apply, read)
 
 
 def monthly_report(updates: DataFrame, tables: Tables, folder: str) -> StreamJob:
     """The dashboard's monthly report, starting from ``tables.orders`` and following the feed.
 
-    After each batch the months that it touched are summed afresh from their current orders. That takes
+    The snapshot and every order's revenue and score enter the state once, with the first batch. After each batch the
+    days that it touched are summed afresh from their current orders, and the months from their days. That takes
     back whatever a changed order added before, and no error can build up over time.
     """
     spark = updates.sparkSession
-    values = combined_rollups(tables, Part.BASKET | Part.REVIEWS)
-    values = scratch_table(values.select("order_id", "item_revenue", "freight_revenue", "review_score"))
-    orders = monthly_table(spark, f"{folder}/orders")
-    report = StoredTable(spark, table_location(folder))
-    if not orders.exists():
-        orders.overwrite(as_versions(tables.orders).join(values, "order_id", "left"))
-    if not report.exists():
-        report.overwrite(monthly_orders_revenue(with_measures(orders.read())))
+    values = combined_rollups(tables, Part.BASKET | Part.REVIEWS).select("order_id", *ORDER_VALUES)
+    start = stream_once(tables.orders.join(values, "order_id", "full"), f"{folder}/start")
+    versions = updates.unionByName(start, allowMissingColumns=True)
+    current = _current_orders(versions, PURCHASE, *(F.max(name).alias(name) for name in ORDER_VALUES))
+    orders = daily_table(current, f"{folder}/orders")
+
+    def totals_of(days: list[str]) -> DataFrame:
+        return monthly_totals(with_measures(orders.read(days)), DAY)
+
+    totals = StoredTable(spark, f"{folder}/totals", schema=totals_of([]).schema)
+    report = StoredTable(spark, table_location(folder), schema=monthly_report_from_totals(totals.read()).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = newest_versions(as_versions(batch))
-        changes = changed.join(values.join(changed, "order_id", "left_semi"), "order_id", "left")
-        months = [month for month in orders.upsert(changes, ["order_id"], newest_versions, batch_id) if month]
-        untouched = report.read().where(~F.col("purchase_month").isin(months))
-        report.overwrite(untouched.unionByName(monthly_orders_revenue(with_measures(orders.read(months)))))
+        days = merge_batch(orders, batch, batch_id, keep=is_delivered() & F.col(DAY).isNotNull())
+        totals.overwrite(totals.read().where(~F.col(DAY).isin(days)).unionByName(totals_of(days)).coalesce(1))
+        report.overwrite(monthly_report_from_totals(totals.read()))
 
-    return per_batch(updates, folder, apply, lambda: report.read().orderBy("purchase_month"))
+    return on_changes(current, folder, apply, lambda: report.read().orderBy("purchase_month"))

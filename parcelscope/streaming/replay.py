@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelscope.sources.files import Folder
 from parcelscope.sources.schemas import ALL_TABLES
 from parcelscope.sources.scratch import scratch_folder
 from parcelscope.sources.tables import parquet_path
@@ -25,3 +26,14 @@ def replay(spark: SparkSession, data_dir: str, role: str, batches: int = REPLAY_
         path = f"{scratch_folder(spark, 'replay')}/{role}"
         table.repartition(files).write.parquet(path)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files // batches).parquet(path)
+
+
+def stream_once(rows: DataFrame, location: str) -> DataFrame:
+    """A stream whose first batch is ``rows``. They are written to ``location`` once, and not again on a restart."""
+    spark = rows.sparkSession
+    folder = Folder(spark, location)
+    if not folder.exists("rows"):
+        draft = f"{folder.new_subfolder('draft')}/rows"
+        rows.write.parquet(folder.path(draft))
+        folder.move(draft, "rows", replace=False)
+    return spark.readStream.schema(rows.schema).parquet(folder.path("rows"))

@@ -6,16 +6,17 @@ A copy or a match may arrive any time later, so the state of these jobs grows wi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.orders import DELIVERY, delay_days, is_late, is_low_review
-from parcelscope.functions.times import date_of, days_between, month_of
+from parcelscope.functions.times import date_of, days_between
 from parcelscope.marts.rollups import per_order
-from parcelscope.sources.stored import StoredTable
-from parcelscope.streaming.job import StreamJob, appending, per_batch, table_location
+from parcelscope.streaming.current import DAY, KNOWN_DAYS, daily_table, day_of, known_days, merge_batch, on_changes
+from parcelscope.streaming.job import StreamJob, appending, table_location
 
 ALERT_DAYS = 30
 
@@ -45,15 +46,10 @@ def order_scores(reviews: DataFrame, folder: str) -> StreamJob:
         review_score=F.avg("review_score"),
         low_review_flag=is_low_review(F.avg("review_score")),
         last_answered_at=F.max(ANSWERED),
-        answer_month=month_of(F.max(ANSWERED)),
+        **{DAY: day_of(F.max(ANSWERED)), KNOWN_DAYS: known_days(ANSWERED)},
     )
-    table = StoredTable(reviews.sparkSession, table_location(folder), "answer_month", scores.schema)
-    return per_batch(
-        scores,
-        folder,
-        apply=lambda batch, _: table.upsert(batch, ["order_id"]),
-        read=lambda: table.read().drop("answer_month"),
-    ).with_large_state()
+    table = daily_table(scores, table_location(folder))
+    return on_changes(scores, folder, partial(merge_batch, table), lambda: table.read().drop(DAY))
 
 
 def late_review_alerts(orders: DataFrame, reviews: DataFrame, folder: str, days: int = ALERT_DAYS) -> StreamJob:

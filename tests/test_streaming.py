@@ -4,14 +4,20 @@ import random
 
 import pytest
 
+from parcelscope.functions.orders import DELIVERY
+from parcelscope.marts.orders import order_mart
+from parcelscope.models.features import order_features
+from parcelscope.models.logistic import LogisticModel
+from parcelscope.models.training import TrainingSet
 from parcelscope.plans.catalog import sql_definitions
 from parcelscope.sources.schemas import ALL_TABLES
+from parcelscope.sources.scratch import checkpoint
 from parcelscope.sources.tables import read_tables
-from parcelscope.streaming import orders, reviews, sales
+from parcelscope.streaming import orders, reviews, sales, scoring
 from parcelscope.streaming.job import per_batch
 from parcelscope.streaming.replay import replay
-from tests.building import read_rows, write_rows
-from tests.comparing import assert_matches_sql
+from tests.building import order, read_rows, six_orders, write_rows, write_tables
+from tests.comparing import assert_matches_sql, assert_rows
 
 # For each job: the tables that it streams, and how to build it from those, the static tables and a folder.
 JOBS = {
@@ -30,24 +36,70 @@ JOBS = {
         lambda placed, answers, tables, folder: reviews.late_review_alerts(placed, answers, folder),
     ),
 }
+UPSERTING_JOBS = ("stream_order_state", "stream_overdue_orders", "stream_monthly_orders_revenue", "stream_review_dedup")
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_resumes_after_stopping_between_its_write_and_its_commit(spark, awkward_dir, tmp_path, name):
-    roles, build = JOBS[name]
+def catch_up(spark, data_dir: str, folder, roles: list[str], build):
+    streams = [spark.readStream.schema(ALL_TABLES[role].ddl).parquet(str(folder / role)) for role in roles]
+    return build(*streams, read_tables(spark, data_dir), str(folder / "job")).catch_up()
+
+
+def resumed(spark, data_dir: str, folder, roles: list[str], build):
+    """The result of a job that was stopped between writing its first batch and committing it."""
 
     def run_with(half: int):
         for role in roles:
-            rows = read_rows(awkward_dir, role)
+            rows = read_rows(data_dir, role)
             random.Random(role).shuffle(rows)
-            write_rows(tmp_path / role / f"{half}.parquet", role, rows[half::2])
-        streams = [spark.readStream.schema(ALL_TABLES[role].ddl).parquet(str(tmp_path / role)) for role in roles]
-        return build(*streams, read_tables(spark, awkward_dir), str(tmp_path / "job")).catch_up()
+            write_rows(folder / role / f"{half}.parquet", role, rows[half::2])
+        return catch_up(spark, data_dir, folder, roles, build)
 
     run_with(0)
-    for commit in (tmp_path / "job" / "progress" / "commits").iterdir():
+    for commit in (folder / "job" / "progress" / "commits").iterdir():
         commit.unlink()
-    assert_matches_sql(run_with(1), sql_definitions()[name], awkward_dir)
+    return run_with(1)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_resumes_after_stopping_between_its_write_and_its_commit(spark, awkward_dir, tmp_path, name):
+    assert_matches_sql(resumed(spark, awkward_dir, tmp_path, *JOBS[name]), sql_definitions()[name], awkward_dir)
+
+
+def test_risk_scoring_resumes_with_every_order_scored_once(spark, small_dir, tmp_path):
+    tables = read_tables(spark, small_dir)
+    features = scoring.StaticFeatures.of(tables)
+    model = LogisticModel.fit(TrainingSet.of(checkpoint(features.training_frame(tables.orders, tables.reviews))))
+
+    def build(arriving, _, folder):
+        return scoring.risk_scores(arriving, features, model, folder)
+
+    in_one_batch = model.score(order_features(order_mart(tables), DELIVERY)).select("order_id", DELIVERY, "probability")
+    assert_rows(resumed(spark, small_dir, tmp_path, ["orders"], build), in_one_batch.collect())
+
+
+@pytest.mark.parametrize("name", UPSERTING_JOBS)
+def test_a_batch_of_one_order_neither_reads_nor_rewrites_other_days(spark, tmp_path, name):
+    def update(number: int, order_id: str, status: str, day: str) -> tuple:
+        return number, f"2019-01-01 00:0{number}", *order(order_id, status, purchase=day, estimate=day)
+
+    status = "shipped" if name == "stream_overdue_orders" else "delivered"
+    days = [("moving", "2018-06-01"), ("still", "2018-06-02"), ("moving", "2018-06-03")]
+    rows = six_orders() | {"updates": [update(i, order_id, status, day) for i, (order_id, day) in enumerate(days)]}
+    rows["reviews"] = [(f"r{i}", order_id, i + 1, None, day) for i, (order_id, day) in enumerate(days)]
+    data_dir, ([role], build) = write_tables(tmp_path / "data", rows), JOBS[name]
+    write_rows(tmp_path / role / "first.parquet", role, rows[role][:-1])
+    catch_up(spark, data_dir, tmp_path, [role], build)
+
+    # Reading any of the other days, or a static table, would fail or change the result.
+    others = {file: file.read_bytes() for file in tmp_path.glob("job/**/day=*/*.parquet") if "06-01" not in file.parent.name}
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    write_rows(tmp_path / role / "second.parquet", role, rows[role][-1:])
+    result = catch_up(spark, write_tables(tmp_path / "nothing", {}), tmp_path, [role], build)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert others
+    assert_matches_sql(result, sql_definitions()[name], data_dir)
 
 
 @pytest.mark.parametrize("files", [1, 7])

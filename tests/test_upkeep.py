@@ -64,6 +64,7 @@ def test_a_writer_cleans_up_only_what_it_wrote_itself(spark, tmp_path):
         writer.overwrite(frame_of(spark, [("this run", "01", amount)], SCHEMA))
     on_disk = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
     assert sorted(row.amount for row in on_disk.collect()) == [0, 2, 3]
+    assert sorted(row.amount for row in spark.read.parquet(*writer.superseded_folders()).collect()) == [0, 2]
 
 
 def test_the_feed_may_be_applied_in_any_cut_and_order(spark, awkward_dir, tmp_path):
