@@ -77,16 +77,21 @@ def linked_components(
 
     seated = items.join(_seats(items, work, block_weight), "item").select(*items.columns, F.inline("seats"))
     kind = items.schema["item"].dataType.simpleString()
-    stars = work.table(seated.groupBy("block", "tile").applyInArrow(compare, f"item {kind}, hub {kind}, n_links long"))
-    components = connected_components(stars.select("item", "hub")).withColumnRenamed("node", "item")
-    return work.table(components.join(stars.groupBy("item").agg(F.sum("n_links").alias("n_links")), "item"))
+    stars = seated.groupBy("block", "tile").applyInArrow(compare, f"item {kind}, hub {kind}, n_links long")
+    linked = work.table(stars.groupBy("item").agg(F.collect_set("hub").alias("hubs"), F.sum("n_links").alias("n_links")))
+
+    # Most components lie in one star. Only items in several stars tie hubs together, in a much smaller graph.
+    linked = linked.withColumn("node", F.array_min("hubs"))
+    merged = lookup(linked, connected_components(linked.select("node", F.explode("hubs"))), ["node"])
+    return work.table(merged.select("item", F.coalesce("component", "node").alias("component"), "n_links"))
 
 
 def _seats(items: DataFrame, work: Workspace, block_weight: int) -> DataFrame:
     """For each item, the ``block`` and ``tile`` of all its ``seats``, and whether it is a ``resident`` there."""
     weighed = items.select("item", "place", "keys", (F.col("weight") + ITEM_WEIGHT).alias("weight"))
     block = F.floor(F.col("weight_before") / block_weight).alias("block")
-    homes = running_totals(weighed, [], ["place", "item"], ["weight"]).select("item", "weight", "keys", block)
+    in_order = running_totals(weighed, [], ["place", "item"], ["weight"])
+    homes = work.table(in_order.select("item", "weight", "keys", block))
 
     postings = homes.select("item", "weight", "block", F.explode("keys").alias("key"))
     holders = postings.select("key", "block").distinct().groupBy("key").agg(F.collect_list("block").alias("blocks"))
