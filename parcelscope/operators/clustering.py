@@ -23,7 +23,8 @@ MAX_ATTEMPTS = 5
 def cluster(frame: DataFrame, columns: Sequence[str], clusters: int, output: str) -> DataFrame:
     """Add a cluster number, from 1 for the centre with the smallest coordinate sum upward.
 
-    With fewer distinct points than ``clusters``, each point forms a cluster of its own.
+    With fewer distinct points than ``clusters``, each point forms a cluster of its own. No cluster is ever
+    empty: if no start leads to such a result, the job fails.
     """
     frame = checkpoint(frame)
     clusters = frame.select(*columns).distinct().limit(clusters).count()
@@ -37,6 +38,8 @@ def cluster(frame: DataFrame, columns: Sequence[str], clusters: int, output: str
         model = kmeans.setSeed(SEED + attempt).setInitSteps(2 + attempt).fit(points)
         if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):
             break
+    else:
+        raise RuntimeError(f"K-means left one of {clusters} clusters empty in each of {MAX_ATTEMPTS} attempts")
 
     centres = model.clusterCenters()
     ranking = sorted(range(len(centres)), key=lambda index: centres[index].sum())

@@ -131,6 +131,13 @@ def test_few_distinct_points_get_a_cluster_each(spark):
     assert_rows(clustered, [(1.0, 1), (2.0, 2), (9.0, 3)])
 
 
+def test_clustering_fails_rather_than_leave_a_cluster_empty(spark):
+    # The two smallest values differ, but are the same point once they are standardised.
+    points = frame_of(spark, [(0.0,), (1e-300,), (1.0,)], "x double")
+    with pytest.raises(RuntimeError, match="one of 3 clusters empty"):
+        cluster(points, ["x"], 3, "segment")
+
+
 def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
     rows = frame_of(spark, [(1, 0.1), (3, 0.1), (1, 0.1), (3, 0.1)], "x int, constant double")
     assert Scaling.fit(rows, ["x", "constant"]) == Scaling({"x": 2.0, "constant": 0.1}, {"x": 1.0, "constant": 1.0})
