@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from parcelscope.jobs.dashboard import export_descriptive_reports, load_export, refresh_dashboard
 from parcelscope.marts.views import register_all
+from parcelscope.models.comparison import standard_learners
+from parcelscope.models.forest import MAX_TRAINING_ROWS
 from parcelscope.plans.catalog import named_queries
 from parcelscope.session import build_session
 from parcelscope.sources.csv_files import read_raw_tables
@@ -39,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[raw], help="train the models and publish all dashboard files")
     refresh.add_argument("output_dir")
     refresh.add_argument("--sample-orders", type=int, metavar="N", help="use only the N earliest orders")
+    refresh.add_argument(
+        "--max-training-rows", type=int, default=MAX_TRAINING_ROWS, metavar="N", help="size of the forest's sample"
+    )
     reports = commands.add_parser("reports", parents=[raw], help="publish the six reports that need no model")
     reports.add_argument("output_dir")
     sql = commands.add_parser("sql", parents=[raw, result], help="run Spark SQL over the raw tables and the marts")
@@ -66,7 +71,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "refresh":
-        refresh_dashboard(spark, args.raw_dir, args.output_dir, args.sample_orders, dict(args.file))
+        learners = standard_learners(args.max_training_rows)
+        refresh_dashboard(spark, args.raw_dir, args.output_dir, args.sample_orders, dict(args.file), learners)
     elif args.command == "reports":
         export_descriptive_reports(spark, load_export(spark, args.raw_dir, None, dict(args.file)), args.output_dir)
     elif args.command == "sql":

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.measures import as_column, or_zero
-from parcelscope.functions.orders import DELIVERY, HANDOVER, PURCHASE, UNKNOWN, is_delivered
+from parcelscope.functions.orders import DELIVERY, ESTIMATE, HANDOVER, PURCHASE, UNKNOWN, is_delivered
 from parcelscope.functions.times import date_of, days_between, moment
 from parcelscope.marts.items import order_sellers, with_seller_state
 from parcelscope.marts.orders import Part, order_mart
@@ -98,9 +98,13 @@ def _seller_features(tables: Tables, orders: DataFrame) -> DataFrame:
     )
 
 
-def late_risk(frame: DataFrame) -> DataFrame:
-    """For each new order with an estimate, the chance that it misses it. Unweighted, so it is calibrated."""
-    orders = frame.where(F.col("promised_days").isNotNull()).withColumn("log_promise", _log_scale("promised_days"))
+def late_risk(tables: Tables, cutoff: datetime) -> DataFrame:
+    """For each new order with an estimate, the chance that it misses it. Unweighted, so it is calibrated.
+
+    Orders without an estimate have no say, not even in their sellers' history.
+    """
+    promised = tables.replace(orders=tables.orders.where(F.col(ESTIMATE).isNotNull()))
+    orders = checkout_frame(promised, cutoff).withColumn("log_promise", _log_scale("promised_days"))
     numeric = (*NUMERIC_FEATURES, "log_promise")
     model = LogisticModel.fit(TrainingSet.of(orders.where("past"), numeric, CATEGORICAL_FEATURES, balanced=False))
     return model.score(orders.where(~F.col("past"))).select("order_id", "label", "probability")

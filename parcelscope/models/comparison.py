@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +12,31 @@ from pyspark.sql import functions as F
 from parcelscope.evaluation.decisions import classification_metrics, predicted_label
 from parcelscope.evaluation.ranking import area_under_roc, roc_auc
 from parcelscope.models.explanations import permutation_importance
-from parcelscope.models.forest import ForestModel
+from parcelscope.models.forest import MAX_TRAINING_ROWS, ForestModel
 from parcelscope.models.logistic import LogisticModel
 from parcelscope.models.split import is_training
 from parcelscope.models.training import Classifier, TrainingSet
-from parcelscope.operators.concurrency import for_each
+from parcelscope.operators.concurrency import for_each, on_all_cores
 from parcelscope.operators.joins import stack
 from parcelscope.sources.scratch import checkpoint
 
 Learner = Callable[[TrainingSet], Classifier]
 
-# The published model names. Of two equally good models the earlier one is preferred.
-LEARNERS: dict[str, Learner] = {"Logistic Regression": LogisticModel.fit, "Random Forest": ForestModel.fit}
+
+def standard_learners(max_training_rows: int = MAX_TRAINING_ROWS) -> dict[str, Learner]:
+    """The published models by name. Of two equally good ones the earlier is preferred."""
+    forest = partial(ForestModel.fit, max_training_rows=max_training_rows)
+    return {"Logistic Regression": LogisticModel.fit, "Random Forest": forest}
+
+
+LEARNERS = standard_learners()
 
 
 def holdout_scores(split: DataFrame, learner: Learner) -> DataFrame:
     """Fit on the training side of a split and score both sides."""
     model = learner(TrainingSet.of(split.where(is_training())))
-    return model.score(split).select("order_id", "label", "split", "probability", predicted_label().alias("prediction"))
+    scored = model.score(on_all_cores(split))
+    return scored.select("order_id", "label", "split", "probability", predicted_label().alias("prediction"))
 
 
 @dataclass(frozen=True)
@@ -44,7 +52,7 @@ class Comparison:
         """Preprocessing is fitted once and the models are trained side by side."""
         training = TrainingSet.of(split.where(is_training()))
         models = for_each(split.sparkSession, learners, lambda name: learners[name](training))
-        test = split.where(~is_training())
+        test = on_all_cores(split.where(~is_training()))
         cases = checkpoint(stack(model.score(test).withColumn("model", F.lit(name)) for name, model in models.items()))
         metrics = classification_metrics(cases).join(roc_auc(cases), "model")
         metrics = metrics.select("model", "accuracy", "roc_auc", "precision", "recall", "f1")

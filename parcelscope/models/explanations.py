@@ -14,6 +14,7 @@ from parcelscope.models.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_
 from parcelscope.models.logistic import LogisticModel
 from parcelscope.models.split import SEED
 from parcelscope.models.training import Classifier, TrainingSet
+from parcelscope.operators.concurrency import on_all_cores
 from parcelscope.operators.joins import stack
 from parcelscope.sources.scratch import checkpoint
 
@@ -83,7 +84,7 @@ def risk_reasons(model: Classifier, orders: DataFrame, train: DataFrame, limit:
 
     ``risk_added`` is how far the probability would fall if that feature alone were typical of the well
     reviewed training orders: their median for a number, their commonest level for a category. An order
-    whose risk no single feature explains still gets its first row.
+    whose risk no single feature raises gets one row without a feature, on which ``explained`` is false.
     """
     typical = (
         train.where(F.col("label") == 0)
@@ -99,7 +100,7 @@ def risk_reasons(model: Classifier, orders: DataFrame, train: DataFrame, limit:
         return F.map_from_arrays(F.lit(list(values)), F.array(*(value.cast("string") for value in values.values())))
 
     # Stored before the filter, which Catalyst would otherwise push down and so run the model twice.
-    scored = checkpoint(model.score(orders.select("order_id", *FEATURES)))
+    scored = checkpoint(model.score(on_all_cores(orders.select("order_id", *FEATURES))))
     flagged = scored.where(predicted_label() == 1).withColumnRenamed("probability", "risk")
     flagged = flagged.repartition(_scoring_tasks(flagged, flagged.count()), "order_id").withColumn(
         "values", as_texts({name: F.col(name) for name in FEATURES})
@@ -112,10 +113,12 @@ def risk_reasons(model: Classifier, orders: DataFrame, train: DataFrame, limit:
         as_texts(substitutes)[F.col("feature")].alias("typical_value"),
         (F.col("risk") - F.col("probability")).alias("risk_added"),
     )
+    no_reason = flagged.select("order_id", F.col("risk").alias("probability"), F.lit(0.0).alias("risk_added"))
     rank = F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("risk_added"), "feature"))
-    return effects.select(
-        "order_id", "probability", rank.alias("reason_rank"), "feature", "value", "typical_value", "risk_added"
-    ).where(F.col("reason_rank") <= F.when(F.col("risk_added") > 0, limit).otherwise(1))
+    reasons = stack([effects, no_reason]).withColumns({"reason_rank": rank, "explained": F.col("risk_added") > 0})
+    return reasons.where(F.col("reason_rank") <= F.when(F.col("explained"), limit).otherwise(1)).select(
+        "order_id", "probability", "reason_rank", "feature", "value", "typical_value", "risk_added", "explained"
+    )
 
 
 def odds_ratios(frame: DataFrame) -> DataFrame:

@@ -1,145 +1,92 @@
-"""A random forest of deep, bootstrapped Gini trees.
-
-MLlib grows the trees. Its ``transform`` would unpack the whole forest again in every task and chase
-pointers through it row by row, so scoring uses flat arrays that are broadcast once instead.
-"""
+"""A random forest of deep, bootstrapped Gini trees, grown and applied by MLlib."""
 
 from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.models.encoding import Encoder, slot_column
-from parcelscope.models.split import SEED
+from parcelscope.models.encoding import Encoder
+from parcelscope.models.split import SEED, stratified_sample
 from parcelscope.models.training import TrainingSet
 from parcelscope.operators.concurrency import for_each
-from parcelscope.sources.scratch import checkpoint, scratch_folder
+from parcelscope.sources.scratch import checkpoint
 
 TREES = 250
 MIN_LEAF_ROWS = 15
 MAX_DEPTH = 30
-# Leaves grow beyond the minimum once a tree could have more than this many. That bounds the model, and
-# so its broadcast, at ten million nodes however many rows it learns from.
-MAX_LEAVES = 20_000
+# Over several splits, 128 or 512 ranges ranked held-out orders no better and took longer.
+MAX_BINS = 32
+MAX_TRAINING_ROWS = 100_000
 # MLlib holds about 3 KB per row while it trains.
 ROWS_PER_TASK = 100_000
 MIN_TASKS = 8
 
 
-def grow_groves(training: TrainingSet, trees: int = TREES, seed: int = SEED) -> list[RandomForestClassificationModel]:
-    """The trees, each grown on its own bootstrap sample of all training rows.
-
-    Every task ships a histogram for every node, so tasks are not made smaller than they have to be. If
-    that leaves few of them, the trees are grown in several groves side by side. The layout follows from
-    the rows alone, so the same rows and seed give the same forest on any cluster.
-    """
-    spark = training.rows.sparkSession
-    tasks = math.ceil(training.size / ROWS_PER_TASK)
-    groves = min(math.ceil(MIN_TASKS / tasks), trees)
-    seeds = random.Random(seed).sample(range(2**31), groves)
-    # The bootstrap follows the order of the rows, so that order is fixed and stored.
-    examples = checkpoint(
-        training.encoder.with_vector(training.rows)
-        .repartition(tasks, "order_id")
-        .sortWithinPartitions("order_id")
-        .select("label", "features", training.weight())
-    )
-    # Without metadata MLlib splits the indicators as numbers, which comes to the same and is faster.
-    examples = examples.withMetadata("features", {})
-
-    def grow(grove: int) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
-            weightCol="weight",
-            numTrees=len(range(grove, trees, groves)),
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            minInstancesPerNode=max(MIN_LEAF_ROWS, math.ceil(training.size / MAX_LEAVES)),
-            maxDepth=MAX_DEPTH,
-            seed=seeds[grove],
-            cacheNodeIds=True,
-        ).fit(examples)
-
-    return list(for_each(spark, range(groves), grow).values())
-
-
 @dataclass(frozen=True)
 class ForestModel:
-    """A fitted forest. A row goes right at a node if its value in ``column`` lies in ``(low, high]``."""
+    """A fitted forest, whose trees stand in several MLlib models that were grown side by side."""
 
     encoder: Encoder
-    nodes: Broadcast[dict[str, np.ndarray]]
-
-    @classmethod
-    def fit(cls, training: TrainingSet, trees: int = TREES, seed: int = SEED) -> ForestModel:
-        return cls.of(training.encoder, grow_groves(training, trees, seed))
+    groves: tuple[RandomForestClassificationModel, ...]
 
     @classmethod
-    def of(cls, encoder: Encoder, groves: Sequence[RandomForestClassificationModel]) -> ForestModel:
-        """Read the trees out of MLlib models by way of their saved node tables."""
-        spark = encoder.vocabulary.sparkSession
-        folder = scratch_folder(spark, "forest")
-
-        def node_table(grove: int) -> pd.DataFrame:
-            groves[grove].save(f"{folder}/{grove}")
-            saved = spark.read.parquet(f"{folder}/{grove}/data").select("treeID", "nodeData.*")
-            fields = saved.selectExpr(
-                "treeID",
-                "id",
-                "leftChild",
-                "rightChild",
-                "split.featureIndex",
-                "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-                "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D) AS share",
-            )
-            return fields.toArrow().to_pandas().sort_values(["treeID", "id"])
-
-        tables = for_each(spark, range(len(groves)), node_table).values()
-        return cls(encoder, spark.sparkContext.broadcast(_as_arrays(pd.concat(tables), encoder)))
+    def fit(
+        cls,
+        training: TrainingSet,
+        trees: int = TREES,
+        seed: int = SEED,
+        max_training_rows: int = MAX_TRAINING_ROWS,
+        max_bins: int = MAX_BINS,
+    ) -> ForestModel:
+        """Grow each tree on its own bootstrap sample, down to leaves of ``MIN_LEAF_ROWS`` rows.
+
+        The trees learn from a seeded, stratified draw of at most ``max_training_rows`` training rows. That bounds
+        the time of the fit and the size of the model, which every scoring task holds. A numeric feature is split
+        at the borders of ``max_bins`` equally filled ranges. The same rows and seed give the same forest anywhere.
+        """
+        tasks = math.ceil(min(training.size, max_training_rows) / ROWS_PER_TASK)
+        # Every task ships a histogram for every node, so few rows are better shared by several groves.
+        groves = min(math.ceil(MIN_TASKS / tasks), trees)
+        *seeds, draw_seed = random.Random(seed).sample(range(2**31), groves + 1)
+        drawn = stratified_sample(training.rows, training.label_rows, max_training_rows, draw_seed)
+        # The bootstrap follows the order of the rows, so that order is fixed and stored.
+        examples = checkpoint(
+            training.encoder.with_vector(drawn)
+            .repartition(tasks, "order_id")
+            .sortWithinPartitions("order_id")
+            .select("label", "features", training.weight())
+        )
+        # Without metadata MLlib splits the indicators as numbers, which comes to the same and is faster.
+        examples = examples.withMetadata("features", {})
+
+        def grow(grove: int) -> RandomForestClassificationModel:
+            return RandomForestClassifier(
+                weightCol="weight",
+                numTrees=len(range(grove, trees, groves)),
+                impurity="gini",
+                featureSubsetStrategy="sqrt",
+                minInstancesPerNode=MIN_LEAF_ROWS,
+                maxDepth=MAX_DEPTH,
+                maxBins=max_bins,
+                seed=seeds[grove],
+                cacheNodeIds=True,
+            ).fit(examples)
+
+        return cls(training.encoder, tuple(for_each(training.rows.sparkSession, range(groves), grow).values()))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the trees' mean weighted share of label 1."""
-        shared = self.nodes
-
-        @F.pandas_udf("double")
-        def mean_share(inputs: pd.DataFrame) -> pd.Series:
-            nodes, values = shared.value, inputs.to_numpy(float).ravel()
-            row_starts, total = np.arange(len(inputs)) * inputs.shape[1], np.zeros(len(inputs))
-            for root in nodes["roots"]:
-                at = np.full(len(inputs), root)
-                for _ in range(MAX_DEPTH):
-                    value = values[row_starts + nodes["column"][at]]
-                    at = nodes["children"][2 * at + ((value > nodes["low"][at]) & (value <= nodes["high"][at]))]
-                total += nodes["share"][at]
-            return pd.Series(total / len(nodes["roots"]))
-
-        inputs = F.struct(*self.encoder.scaling.columns().values(), *map(slot_column, self.encoder.widths))
-        return self.encoder.with_slots(rows).select(*rows.columns, mean_share(inputs).alias("probability"))
-
-
-def _as_arrays(nodes: pd.DataFrame, encoder: Encoder) -> dict[str, np.ndarray]:
-    """Number the nodes across trees, make each leaf its own child, and turn indicator splits into slot tests."""
-    widths = [1] * len(encoder.scaling.means) + list(encoder.widths.values())
-    entry = nodes["featureIndex"].to_numpy()
-    column = np.repeat(np.arange(len(widths)), widths)[entry]
-    slot = np.concatenate([np.arange(width) for width in widths])[entry]
-    numeric = column < len(encoder.scaling.means)
-
-    own_id, children = nodes[["id"]].to_numpy(), nodes[["leftChild", "rightChild"]].to_numpy()
-    root = np.arange(len(nodes))[:, None] - own_id
-    return {
-        "roots": np.unique(root),
-        "children": (root + np.where(children < 0, own_id, children)).ravel(),
-        "column": column,
-        "low": np.where(numeric, nodes["threshold"], slot - 1),
-        "high": np.where(numeric, np.inf, slot),
-        "share": nodes["share"].to_numpy(),
-    }
+        # A tree reads one entry per step, for which a sparse vector would need a search.
+        voted = self.encoder.with_vector(rows).withColumn("features", array_to_vector(vector_to_array("features")))
+        for number, grove in enumerate(self.groves):
+            only_votes = {grove.rawPredictionCol: f"votes_{number}", grove.probabilityCol: "", grove.predictionCol: ""}
+            voted = grove.transform(voted, only_votes)
+        votes = sum(vector_to_array(F.col(f"votes_{number}"))[1] for number in range(len(self.groves)))
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        return voted.select(*rows.columns, (votes / trees).alias("probability"))

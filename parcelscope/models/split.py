@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,39 +43,58 @@ def class_weights(sizes: DataFrame) -> DataFrame:
 def stratified_split(frame: DataFrame, one_in: int = TEST_ONE_IN, seed: int = SEED) -> DataFrame:
     """Add ``split``, which is ``test`` for the orders of each label with the smallest seeded hashes.
 
-    Only the last hash of each quota has to be found, and then the split is a comparison that moves no
-    rows. The frame is scanned twice for this, so pass a stored one.
+    The frame is scanned twice for this, so pass a stored one.
     """
-    draw = F.xxhash64(F.lit(seed), "order_id")
-    sizes = [row for row in split_sizes(frame, one_in).collect() if row.test_rows > 0]
-    if not sizes:
-        return frame.withColumn("split", F.lit("train"))
+    sizes = split_sizes(frame, one_in).collect()
+    label_rows = {row.label: row.train_rows + row.test_rows for row in sizes}
+    tested = _is_drawn(frame, {row.label: row.test_rows for row in sizes}, label_rows, seed)
+    return frame.withColumn("split", F.when(tested, "test").otherwise("train"))
+
+
+def stratified_sample(frame: DataFrame, label_rows: Mapping[int, int], size: int, seed: int) -> DataFrame:
+    """A seeded draw of ``size`` orders, or all if there are no more, with both labels in their shares."""
+    if size < 2:
+        raise ValueError("A sample needs room for both labels")
+    rows = sum(label_rows.values())
+    if rows <= size:
+        return frame
+    positives = min(max(round(size * label_rows[1] / rows), 1), size - 1)
+    return frame.where(_is_drawn(frame, {0: size - positives, 1: positives}, label_rows, seed))
+
 
+def _is_drawn(frame: DataFrame, quotas: Mapping[int, int], label_rows: Mapping[int, int], seed: int) -> Column:
+    """Whether an order is among its label's quota of smallest seeded hashes.
+
+    Only the last hash of each quota has to be found, and then this is a comparison that moves no rows.
+    """
+    draw = F.xxhash64(F.lit(seed), "order_id")
+    quotas = {label: quota for label, quota in quotas.items() if quota > 0}
     # Draws below the neighbourhood of the cut collapse into one row, and those above it are not needed.
-    low = _by_label({row.label: _draw_near(row.test_rows, row.train_rows, -1) for row in sizes})
-    high = _by_label({row.label: _draw_near(row.test_rows, row.train_rows, +1) for row in sizes})
+    low, high = (
+        _by_label({label: _draw_near(quota, label_rows[label], side) for label, quota in quotas.items()})
+        for side in (-1, +1)
+    )
     cuts = (
         frame.where(draw <= high)
         .groupBy("label", F.greatest(draw, low).alias("draw"))
         .count()
         .withColumn("rank", F.sum("count").over(Window.partitionBy("label").orderBy("draw")))
-        .where(F.col("rank") - F.col("count") < _by_label({row.label: row.test_rows for row in sizes}))
+        .where(F.col("rank") - F.col("count") < _by_label(quotas))
         .groupBy("label")
         .agg(F.max("draw"))
     )
-    return frame.withColumn("split", F.when(draw <= _by_label(dict(cuts.collect())), "test").otherwise("train"))
+    return draw <= _by_label(dict(cuts.collect()))
 
 
-def _draw_near(test_rows: int, train_rows: int, side: int) -> int:
+def _draw_near(quota: int, rows: int, side: int) -> int:
     """A draw that is surely below or above the cut.
 
     Hashes are uniform, so by Hoeffding's inequality the cut lies within ``5 * sqrt(rows)`` ranks of its
     expected place, except with a chance below 1e-21.
     """
-    rows = test_rows + train_rows
-    share = (test_rows + side * (5 * math.sqrt(rows) + 1)) / rows
+    share = (quota + side * (5 * math.sqrt(rows) + 1)) / rows
     return max(_LOWEST_DRAW, min(_HIGHEST_DRAW, _LOWEST_DRAW + int(share * 2**64)))
 
 
-def _by_label(values: dict[int, int]) -> Column:
+def _by_label(values: Mapping[int, int]) -> Column:
     return F.when(F.col("label") == 1, values.get(1)).otherwise(values.get(0)).cast("long")

@@ -21,11 +21,11 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, their number, their fitted preprocessing and the weight of each label."""
+    """Labelled rows, their fitted preprocessing, and the number of rows and the weight of each label."""
 
     rows: DataFrame
-    size: int
     encoder: Encoder
+    label_rows: dict[int, int]
     weights: dict[int, float]
 
     @classmethod
@@ -42,7 +42,12 @@ class TrainingSet:
         if missing:
             raise ValueError(f"The training rows lack label {' and '.join(map(str, sorted(missing)))}")
         weights = {row.label: row.weight if balanced else 1.0 for row in labels}
-        return cls(rows, sum(row.train_rows for row in labels), Encoder.fit(rows, numeric, categorical), weights)
+        label_rows = {row.label: row.train_rows for row in labels}
+        return cls(rows, Encoder.fit(rows, numeric, categorical), label_rows, weights)
+
+    @property
+    def size(self) -> int:
+        return sum(self.label_rows.values())
 
     def weight(self) -> Column:
         """Each row's weight. The weights sum to ``size``."""

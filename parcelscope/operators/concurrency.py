@@ -1,4 +1,4 @@
-"""Submit independent Spark actions together, so that one's tail does not leave the cluster idle."""
+"""Keep the cluster busy: submit independent Spark actions together, and spread costly rows over all cores."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,3 +20,9 @@ def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in running.items()}
+
+
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """A stored frame in at least one partition per core, for work that costs much more than reading it."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs import dashboard, outputs
 from parcelscope.marts.orders import order_mart
-from parcelscope.models.comparison import LEARNERS
+from parcelscope.models.comparison import LEARNERS, standard_learners
 from parcelscope.models.features import model_frame
+from parcelscope.models.forest import MAX_TRAINING_ROWS
 from parcelscope.plans.marts import SAMPLE_ORDERS
 from parcelscope.sources.csv_files import export_raw_tables
 from parcelscope.sources.publishing import publish
@@ -15,21 +16,22 @@ from parcelscope.sources.scratch import scratch_folder
 from parcelscope.sources.tables import read_tables
 
 
-def _refreshed_folder(spark: SparkSession, data_dir: str, sample_orders: int | None) -> str:
+def _refreshed_folder(spark: SparkSession, data_dir: str, sample_orders: int | None, max_training_rows: int) -> str:
     raw_dir, output_dir = scratch_folder(spark, "raw"), scratch_folder(spark, "dashboard")
     export_raw_tables(read_tables(spark, data_dir), raw_dir)
-    dashboard.refresh_dashboard(spark, raw_dir, output_dir, sample_orders)
+    learners = standard_learners(max_training_rows)
+    dashboard.refresh_dashboard(spark, raw_dir, output_dir, sample_orders, learners=learners)
     return output_dir
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Every number of the eleven reports, after the whole job has run from raw CSV."""
-    return outputs.read_measures(spark, _refreshed_folder(spark, data_dir, None))
+    return outputs.read_measures(spark, _refreshed_folder(spark, data_dir, None, max_training_rows))
 
 
 def dashboard_smoke_run(spark: SparkSession, data_dir: str, sample_orders: int = SAMPLE_ORDERS) -> DataFrame:
     """The whole job on the earliest orders, followed by a check of its twelve outputs."""
-    return outputs.verify_outputs(spark, _refreshed_folder(spark, data_dir, sample_orders), LEARNERS)
+    return outputs.verify_outputs(spark, _refreshed_folder(spark, data_dir, sample_orders, MAX_TRAINING_ROWS), LEARNERS)
 
 
 def descriptive_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -10,9 +11,9 @@ from parcelscope.functions.orders import DELIVERY
 from parcelscope.functions.times import quarter_of
 from parcelscope.marts.orders import order_mart
 from parcelscope.models import checkout, diagnostics, encoding, explanations, features, split
-from parcelscope.models.comparison import Comparison, backtest, holdout_scores
+from parcelscope.models.comparison import Comparison, backtest, holdout_scores, standard_learners
 from parcelscope.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from parcelscope.models.forest import ForestModel
+from parcelscope.models.forest import MAX_TRAINING_ROWS, ForestModel
 from parcelscope.models.logistic import LogisticModel
 from parcelscope.models.training import TrainingSet
 from parcelscope.operators.scaling import Scaling
@@ -65,19 +66,19 @@ def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_scores(_split_frame(spark, data_dir), LogisticModel.fit)
 
 
-def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_scores(spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Every labelled order's low-review risk by the balanced random forest."""
-    return holdout_scores(_split_frame(spark, data_dir), ForestModel.fit)
+    return holdout_scores(_split_frame(spark, data_dir), partial(ForestModel.fit, max_training_rows=max_training_rows))
 
 
-def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_metrics(spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Both low-review models, compared on the same test rows."""
-    return Comparison.run(_split_frame(spark, data_dir)).metrics.orderBy("model")
+    return Comparison.run(_split_frame(spark, data_dir), standard_learners(max_training_rows)).metrics.orderBy("model")
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """The accuracy that the better model loses when each feature is shuffled."""
-    return Comparison.run(_split_frame(spark, data_dir)).feature_importance()
+    return Comparison.run(_split_frame(spark, data_dir), standard_learners(max_training_rows)).feature_importance()
 
 
 def logistic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +86,12 @@ def logistic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.odds_ratios(_stored_frame(spark, data_dir))
 
 
-def order_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_risk_reasons(spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """For each order that the forest flags, the three features that raise its risk most."""
     frame = _split_frame(spark, data_dir)
     train = frame.where(split.is_training())
-    return explanations.risk_reasons(ForestModel.fit(TrainingSet.of(train)), frame, train)
+    forest = ForestModel.fit(TrainingSet.of(train), max_training_rows=max_training_rows)
+    return explanations.risk_reasons(forest, frame, train)
 
 
 def review_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +111,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_risk_at_purchase(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The chance, as known at checkout, that each order since the cutoff arrives late."""
-    return checkout.late_risk(checkout.checkout_frame(read_tables(spark, data_dir), cutoff))
+    return checkout.late_risk(read_tables(spark, data_dir), cutoff)
 
 
 def delivery_promise_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:

@@ -10,14 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelscope.functions.orders import DELIVERY, PURCHASE
+from parcelscope.functions.orders import DELIVERY, ESTIMATE, PURCHASE
 from parcelscope.models import checkout
 from parcelscope.models.comparison import Comparison, holdout_scores
 from parcelscope.models.encoding import Encoder
 from parcelscope.models.explanations import odds_ratios, permutation_importance, risk_reasons, with_donors
-from parcelscope.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from parcelscope.models.forest import ForestModel, grow_groves
-from parcelscope.models.split import is_training, stratified_split
+from parcelscope.models.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from parcelscope.models.forest import ForestModel
+from parcelscope.models.split import is_training, stratified_sample, stratified_split
 from parcelscope.models.training import TrainingSet
 from parcelscope.plans import models, streams
 from parcelscope.plans.models import TRAINING_CUTOFF
@@ -49,6 +49,11 @@ def split(spark, medium_dir):
     return stratified_split(checkpoint(models.model_frame(spark, medium_dir)))
 
 
+@pytest.fixture(scope="module")
+def forest_scores(spark, medium_dir, frame):
+    return frame.merge(models.forest_scores(spark, medium_dir).toPandas())
+
+
 @pytest.mark.parametrize(("size", "positives"), [(0, 0), (1, 1), (2, 1), (7, 0), (10, 3), (20_001, 2_503)])
 def test_split_meets_its_quotas_exactly(spark, size, positives):
     rows = [(f"o{i}", int(i < positives)) for i in range(size)]
@@ -169,20 +174,27 @@ def test_the_forest_ranks_held_out_orders_better_than_their_delay_does(spark, la
     assert pairwise_auc(test["label"], test["probability"]) > pairwise_auc(test["label"], test["delay_days"])
 
 
-def test_forest_scores_equal_those_of_mllib(split):
-    training = TrainingSet.of(split.where(is_training()))
-    groves = grow_groves(training, trees=11)
+def test_on_a_small_holdout_the_forest_is_hardly_worse_than_the_delay(forest_scores):
+    test = forest_scores.query("split == 'test'")
+    assert len(test) >= 500
+    assert pairwise_auc(test["label"], test["probability"]) >= pairwise_auc(test["label"], test["delay_days"]) - 0.02
+
+
+def test_the_forest_averages_all_its_groves_inside_the_jvm(split, capsys):
+    forest = ForestModel.fit(TrainingSet.of(split.where(is_training())), trees=11)
     rows = split.withColumn("seller_state", F.when(is_training(), F.col("seller_state")).otherwise("unseen"))
-    vectors, expected = checkpoint(training.encoder.with_vector(rows)), Counter()
-    for grove in groves:
+    vectors, expected = checkpoint(forest.encoder.with_vector(rows)), Counter()
+    for grove in forest.groves:
         for order_id, shares in grove.transform(vectors).select("order_id", "probability").collect():
             expected[order_id] += shares[1] * grove.getNumTrees / 11
-    scored = ForestModel.of(training.encoder, groves).score(rows)
-    assert_rows(scored.select("order_id", "probability"), expected.items())
+    assert_rows(forest.score(rows).select("order_id", "probability"), expected.items())
+    forest.score(rows).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
-def test_the_forest_ignores_test_rows_and_row_order(split):
-    learner = partial(ForestModel.fit, trees=4)
+@pytest.mark.parametrize("max_training_rows", [500, 100_000])
+def test_the_forest_ignores_test_rows_and_row_order(split, max_training_rows):
+    learner = partial(ForestModel.fit, trees=4, max_training_rows=max_training_rows)
     spoiled = split.withColumns(
         {name: F.when(is_training(), F.col(name)).otherwise(1) for name in ("label", "delay_days")}
     ).repartition(3)
@@ -190,6 +202,52 @@ def test_the_forest_ignores_test_rows_and_row_order(split):
     assert_rows(holdout_scores(spoiled, learner).where(is_training()), expected)
 
 
+def test_many_training_rows_bound_the_sample_but_not_the_leaves_or_the_scoring(spark):
+    rows = spark.range(400_000).selectExpr("string(id) order_id", "int(hash(id) % 8 = 0) label", "id x", "'a' kind")
+    forest = ForestModel.fit(TrainingSet.of(rows, ["x"], ["kind"]), trees=2, max_training_rows=3_000, max_bins=1_000)
+    for grove in forest.groves:
+        assert grove.getMinInstancesPerNode() == 15 and 1 < grove.totalNumNodes < 2 * 3_000 / 15
+    assert forest.score(rows).where("probability BETWEEN 0 AND 1").count() == 400_000
+
+
+@pytest.mark.parametrize(("positives", "size", "drawn"), [(2_500, 1_000, 125), (1, 100, 1), (2_500, 20_000, 2_500)])
+def test_a_stratified_sample_has_its_exact_size_and_both_labels(spark, positives, size, drawn):
+    rows = spark.range(20_000).selectExpr("string(id) AS order_id", f"int(id < {positives}) AS label")
+    sample = stratified_sample(rows, {0: 20_000 - positives, 1: positives}, size, seed=1)
+    assert_rows(sample.groupBy("label").count(), [(0, size - drawn), (1, drawn)])
+
+
+def test_model_metrics_are_those_of_the_scores_on_the_test_rows(spark, medium_dir, forest_scores):
+    def metrics(scores) -> list[float]:
+        test = scores.query("split == 'test'")
+        label, predicted = test["label"], test["prediction"]
+        hits, area = (label & predicted).sum(), pairwise_auc(label, test["probability"])
+        shares = hits / predicted.sum(), hits / label.sum(), 2 * hits / (predicted.sum() + label.sum())
+        return np.round([(label == predicted).mean(), area, *shares], 4).tolist()
+
+    logistic_scores = models.logistic_scores(spark, medium_dir).toPandas()
+    expected = [("Logistic Regression", *metrics(logistic_scores)), ("Random Forest", *metrics(forest_scores))]
+    assert_rows(models.model_metrics(spark, medium_dir), expected, ordered=True)
+
+
+def test_importances_are_sorted_whole_numbers_of_lost_test_rows(spark, small_dir):
+    result = models.permutation_importance(spark, small_dir).toPandas()
+    lost = result["importance"] * 8 * math.ceil(len(by_sql("model_frame", small_dir)) / 5)
+    assert sorted(result["feature"]) == sorted(FEATURES) and lost.is_monotonic_decreasing and lost.any()
+    np.testing.assert_allclose(lost, lost.round(), atol=1e-3)
+
+
+def test_every_order_that_the_forest_flags_gets_reasons_that_raise_its_risk(spark, medium_dir, forest_scores):
+    reasons = models.order_risk_reasons(spark, medium_dir).toPandas().sort_values("reason_rank")
+    flagged = forest_scores.query("prediction == 1")
+    first = reasons.query("reason_rank == 1")
+    assert_rows(zip(first["order_id"], first["probability"]), zip(flagged["order_id"], flagged["probability"]))
+    assert ((reasons["risk_added"] > 0) == reasons["feature"].isin(FEATURES)).all()
+    assert reasons["reason_rank"].max() == 3
+    assert reasons.groupby("order_id")["risk_added"].is_monotonic_decreasing.all()
+    assert first.merge(flagged.query("delay_days > 3"), on="order_id")["feature"].mode().item() == "delay_days"
+
+
 def test_comparison_measures_test_rows_and_prefers_the_earlier_of_equal_models(split):
     rules = {"poor": "0.5", "late": "delay_days > 0", "also late": "delay_days > 0"}
     comparison = Comparison.run(split, {name: lambda _, rule=rule: Rule(rule) for name, rule in rules.items()})
@@ -227,12 +285,26 @@ def test_risk_reasons_name_what_would_lower_the_risk(split):
     assert_rows(reasons.select("order_id", "reason_rank", "feature", "risk_added"), expected)
 
 
+def test_a_risk_that_no_single_feature_raises_is_marked_as_unexplained(split):
+    reasons = risk_reasons(Rule("0.9 - 0.1 * int(delay_days > 0)"), split, split.where(is_training()))
+    found = reasons.groupBy("reason_rank", "feature", "risk_added", "explained").count()
+    assert_rows(found, [(1, None, 0.0, False, split.count())])
+
+
+def test_orders_without_an_estimate_change_no_late_risk(spark, medium_dir):
+    tables = read_tables(spark, medium_dir)
+    promised = tables.replace(orders=tables.orders.dropna(subset=ESTIMATE))
+    assert promised.orders.count() < tables.orders.count()
+    expected = checkout.late_risk(promised, TRAINING_CUTOFF).collect()
+    assert_rows(models.late_risk_at_purchase(spark, medium_dir), expected)
+
+
 def test_checkout_models_beat_their_baselines_on_later_orders(spark, large_dir):
     orders = by_sql("order_mart", large_dir).query("delivered_flag").dropna(subset="delivery_days")
     new = orders[orders[PURCHASE] >= TRAINING_CUTOFF]
     features = checkout.checkout_frame(read_tables(spark, large_dir), TRAINING_CUTOFF)
 
-    risks = checkout.late_risk(features).toPandas().merge(new, on="order_id", how="left")
+    risks = models.late_risk_at_purchase(spark, large_dir).toPandas().merge(new, on="order_id", how="left")
     assert set(risks["order_id"]) == set(new.dropna(subset="promised_days")["order_id"])
     assert (risks["label"] == risks["late_flag"]).all()
     by_shortest_promise = pairwise_auc(risks["label"], -risks["promised_days"])
@@ -264,8 +336,8 @@ def test_checkout_features_know_nothing_of_what_happens_after_the_purchase(spark
 
 
 def test_checkout_models_need_a_past(spark, six_orders_dir):
-    features = checkout.checkout_frame(read_tables(spark, six_orders_dir), TRAINING_CUTOFF.replace(year=2000))
+    cutoff = TRAINING_CUTOFF.replace(year=2000)
     with pytest.raises(ValueError, match="lack label 0 and 1"):
-        checkout.late_risk(features)
+        models.late_risk_at_purchase(spark, six_orders_dir, cutoff)
     with pytest.raises(ValueError, match="no training orders"):
-        checkout.delivery_promises(features)
+        models.delivery_promise_model(spark, six_orders_dir, cutoff)
