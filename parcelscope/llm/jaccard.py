@@ -23,9 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.functions.measures import or_zero
 from parcelscope.llm.batches import lists, structs, text_function, unpack_lists
 from parcelscope.llm.frames import Workspace, document_key, keyed, result_table, spare_name, with_match
-from parcelscope.llm.tiles import BLOCK_WEIGHT, Tile, linked_components
+from parcelscope.llm.tiles import BLOCK_WEIGHT, Tile, TiledJoin
 from parcelscope.llm.trie import OrderedSets, build_trie, similar_sets
 from parcelscope.llm.words import Words, distinct_runs, filter_runs, run_digests
 from parcelscope.operators.joins import lookup
@@ -34,14 +35,19 @@ from parcelscope.operators.joins import lookup
 SCREEN_MARGIN = Fraction(3, 2)
 
 
-def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_join(
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, count_links: bool = True, block_weight: int = BLOCK_WEIGHT
+) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     A set holds the distinct runs of ``n`` words, in ASCII lower case; a shorter text is one run. Two rows link if
     the similarity of their sets is at least ``threshold``, so repeated rows do. ``component_id`` is the smallest
     non-null id that links lead to. A null or wordless text links with nothing. Other columns are ignored.
+
+    Counting has to look at every link between different texts. Without it, a huge group of near copies costs about
+    as much as the same number of documents in small groups.
     """
-    return _grouped(docs, n, threshold, block_weight).select("doc_id", "n_shingles", "component_id", "n_links")
+    return _grouped(docs, n, threshold, count_links, block_weight).drop("text_key", "leads")
 
 
 def drop_near_duplicates(
@@ -51,7 +57,7 @@ def drop_near_duplicates(
 
     Where rows of a component share that id, a hash of their contents picks one. Wordless documents all stay.
     """
-    linked = _grouped(docs, n, threshold, block_weight).where(F.col("n_links") > 0)
+    linked = _grouped(docs, n, threshold, False, block_weight).dropna(subset="leads")
     counted = linked.groupBy("doc_id", "text_key", "leads").count()
     exceptions = result_table(counted.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
     mark = spare_name(docs, "_mark")
@@ -64,8 +70,8 @@ def drop_near_duplicates(
     return kept.union(numbered.where(F.col(mark) == 1).drop(mark))
 
 
-def _grouped(docs: DataFrame, n: int, threshold: float, block_weight: int) -> DataFrame:
-    """The result of the join with each row's ``text_key``, and whether it ``leads`` its component."""
+def _grouped(docs: DataFrame, n: int, threshold: float, count_links: bool, block_weight: int) -> DataFrame:
+    """The result of the join with each row's ``text_key``, and whether it ``leads`` its component; null if alone."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -79,23 +85,21 @@ def _grouped(docs: DataFrame, n: int, threshold: float, block_weight: int) -> Da
             .withColumn("item", F.monotonically_increasing_id())
         )
         shingles = work.table(_whole_sets(docs, work.table(_screened(members, sets, least)), n))
-        items = work.table(_ordered_sets(shingles, sets, least))
-        linked = sets.join(linked_components(items, partial(_links, least), work, block_weight), "item", "left")
-
-        leaders = linked.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("leader").alias("first"))
-        outcomes = lookup(linked, leaders, ["component"]).select(
-            "digest",
-            F.coalesce("first", "leader").alias("leader"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-        leader = F.coalesce("leader", _precedence())
+        join = TiledJoin(work.table(_ordered_sets(shingles, sets, least)), partial(_links, least), work, block_weight)
+        linked = sets.join(join.counted_links() if count_links else join.components(), "item", "left")
+
+        connected = F.col("component").isNotNull()
+        leaders = linked.where(connected).groupBy("component").agg(F.min("leader").alias("first"))
+        outcomes = lookup(linked.where(connected | (F.col("copies") > 1)), leaders, ["component"]).drop("size")
+        leader = F.coalesce("first", "leader")
+        n_links = [(or_zero("n_links") + or_zero(F.col("copies") - 1)).alias("n_links")] if count_links else []
         return result_table(
-            lookup(members, outcomes.where(F.col("n_links") > 0), ["digest"]).select(
+            lookup(members, outcomes, ["digest"]).select(
                 "doc_id",
                 "text_key",
                 F.col("size").alias("n_shingles"),
-                leader["doc_id"].alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                F.coalesce(leader["doc_id"], "doc_id").alias("component_id"),
+                *n_links,
                 (leader == _precedence()).alias("leads"),
             )
         )
@@ -130,8 +134,8 @@ def _screened(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
     alone = holders.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
     counted = sets.select("*", owner).join(alone.groupBy("owner").agg(F.count("*").alias("private")), "owner", "left")
     unambiguous = F.count("*").over(Window.partitionBy("owner")) == 1
-    proven = counted.withColumn("private", F.coalesce(F.when(unambiguous, F.col("private")), F.lit(0)))
-    return proven.where(_is_enough(F.col("size") - F.col("private"), least)).select("item", "leader.doc_id", "leader.text_key")
+    bounded = counted.withColumn("most_shared", F.col("size") - or_zero(F.when(unambiguous, F.col("private"))))
+    return bounded.where(_is_enough(F.col("most_shared"), least)).select("item", "leader.doc_id", "leader.text_key")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -141,13 +145,14 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
 
 
 def _ordered_sets(shingles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each set's shared n-grams as weighted tokens in the global order, ready for ``linked_components``.
+    """Each set's shared n-grams as weighted tokens in the global order, ready for a ``TiledJoin``.
 
     The first token that two linked sets share has their whole overlap at or after it, so the ``keys`` are the
     tokens with enough weight from there on. Near copies agree on the tokens after those, which give the ``place``.
     """
     postings = shingles.select("item", F.explode("shingles").alias("shingle"))
-    tokens = postings.groupBy("shingle").agg(F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("item")).alias("token"))
+    holders = F.bit_xor(F.xxhash64("item"))
+    tokens = postings.groupBy("shingle").agg(F.count("*").alias("frequency"), holders.alias("token"))
     shared = lookup(postings, tokens.where(F.col("frequency") > 1), ["shingle"], "inner")
     weighted = shared.groupBy("item", "frequency", "token").agg(F.count("*").alias("weight"))
     from_here = Window.partitionBy("item").orderBy(F.desc("frequency"), F.desc("token"))

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.batches import text_function
-from parcelscope.llm.frames import Workspace, document_key, keyed, let, result_table, spare_name, with_match
+from parcelscope.llm.frames import Workspace, document_key, keyed, result_table, spare_name, with_match
 from parcelscope.llm.minhash import Banding, verified_collisions
 from parcelscope.llm.passages import CUT_TYPE, KEYS_TYPE, PARAGRAPHS_TYPE, WINDOWS_TYPE, Passages, cut_spans
-from parcelscope.llm.tiles import BLOCK_WEIGHT, linked_components
+from parcelscope.llm.tiles import BLOCK_WEIGHT, TiledJoin
 from parcelscope.operators.joins import lookup
 
 DOCUMENT = ("doc_id", "text_key")
@@ -53,7 +53,8 @@ def remove_repeated_passages(
         paragraphs = work.table(_repeated_paragraphs(suspects, passages, least, work, block_weight))
         both = paragraphs.union(_repeated_windows(suspects, paragraphs, passages)).groupBy(*DOCUMENT)
         kinds = both.agg(F.collect_list(F.struct("starts", "ends")).alias("kinds"))
-        spans = result_table(kinds.select(*DOCUMENT, *(F.flatten(f"kinds.{side}").alias(side) for side in ("starts", "ends"))))
+        sides = (F.flatten(f"kinds.{side}").alias(side) for side in ("starts", "ends"))
+        spans = result_table(kinds.select(*DOCUMENT, *sides))
 
     name = spare_name(docs, "_spans")
     found = F.col(name)
@@ -70,6 +71,11 @@ def _rank() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
 
 
+def _row_per_passage(docs: DataFrame, passages: Column) -> DataFrame:
+    """The outer form keeps Spark from computing the passages a second time to test for an empty array."""
+    return keyed(docs, passages.alias("found")).select(*DOCUMENT, F.inline_outer("found")).dropna(subset="start")
+
+
 def _suspects(docs: DataFrame, passages: Passages, work: Workspace) -> DataFrame:
     """The documents with a key that occurs more than once, and those ``shared_keys``."""
     found = text_function(passages.keys, KEYS_TYPE)("text")
@@ -88,13 +94,13 @@ def _repeated_paragraphs(
 ) -> DataFrame:
     """Per document, the ``starts`` and ``ends`` of the paragraphs whose component begins in an earlier one."""
     colliding = text_function(passages.colliding_paragraphs, PARAGRAPHS_TYPE)("text", "shared_keys")
-    paragraphs = work.table(keyed(suspects, colliding.alias("found")).select(*DOCUMENT, F.inline_outer("found")).dropna(subset="item"))
+    paragraphs = work.table(_row_per_passage(suspects, colliding))
     items = work.table(
         paragraphs.select("item", "keys", "shingles")
         .dropDuplicates(["item"])
         .withColumns({"copies": F.lit(1), "place": F.array_min("shingles"), "weight": F.size("shingles")})
     )
-    components = linked_components(items, partial(verified_collisions, least), work, block_weight)
+    components = TiledJoin(items, partial(verified_collisions, least), work, block_weight).components()
     clustered = lookup(paragraphs, components, ["item"]).withColumn("component", F.coalesce("component", "item"))
     firsts = clustered.groupBy("component").agg(F.min(_rank()).alias("first"))
     later = lookup(clustered, firsts, ["component"], "inner").where(_rank() > F.col("first"))
@@ -105,20 +111,16 @@ def _repeated_paragraphs(
 def _repeated_windows(suspects: DataFrame, removed: DataFrame, passages: Passages) -> DataFrame:
     """Per document, the ``starts`` and ``ends`` of the runs of windows that an earlier document keeps."""
     anchored = text_function(passages.anchored_windows, WINDOWS_TYPE)("text", "shared_keys", "gone.starts", "gone.ends")
-    found = keyed(with_match(suspects, removed, document_key(), "gone"), anchored.alias("found"))
-    windows = found.select(*DOCUMENT, F.inline_outer("found")).dropna(subset="window")
+    windows = _row_per_passage(with_match(suspects, removed, document_key(), "gone"), anchored)
     ranks = windows.groupBy("window").agg(
         F.min(F.when(F.col("intact"), _rank())).alias("first"), F.max(_rank()).alias("last")
     )
     repeated = ranks.where(F.col("first") < F.col("last")).drop("last")
     later = lookup(windows, repeated, ["window"], "inner").where(_rank() > F.col("first"))
 
-    def run_edges(starts: Column, step: int) -> Column:
-        return F.filter(starts, lambda start, place: ~F.get(starts, place + step).eqNullSafe(start + step))
+    def run_edges(step: int) -> Column:
+        return F.filter("windows", lambda start, place: ~F.get("windows", place + step).eqNullSafe(start + step))
 
     gathered = later.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("start")).alias("windows"))
-    return gathered.select(
-        *DOCUMENT,
-        let(F.col("windows"), partial(run_edges, step=-1)).alias("starts"),
-        F.transform(let(F.col("windows"), partial(run_edges, step=1)), lambda last: last + passages.min_words).alias("ends"),
-    )
+    ends = F.transform(run_edges(+1), lambda last: last + passages.min_words)
+    return gathered.select(*DOCUMENT, run_edges(-1).alias("starts"), ends.alias("ends"))

@@ -4,15 +4,20 @@ Items are sorted so that similar ones are neighbours, and cut into blocks of equ
 its own block, and visits each earlier block that holds one of its keys. Every candidate pair thus meets exactly
 once, however many keys it shares. A block with many visitors is copied into several tiles, so even a key that a
 third of all items have never fills one task. A tile reports a spanning star of its links, not the links themselves.
+
+Unless links have to be counted, items visit only nearby blocks at first. That already connects a huge group of near
+copies, at a cost in proportion to its size. The remaining visits are then made only across the groups' borders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm.frames import Workspace
@@ -22,6 +27,7 @@ from parcelscope.operators.ordering import running_totals
 
 BLOCK_WEIGHT = 1 << 19
 ITEM_WEIGHT = 128
+NEARBY_BLOCKS = 3
 
 
 class Tile:
@@ -52,60 +58,116 @@ class Tile:
             self.labels[merged[self.labels]] = self.labels[resident]
 
     def stars(self) -> pa.Table:
-        linked, items = np.flatnonzero(self._n_links), self.rows["item"]
-        return pa.table({"item": items.take(linked), "hub": items.take(self.labels[linked]), "n_links": self._n_links[linked]})
+        linked = np.flatnonzero(self._n_links)
+        items, hubs = (self.rows["item"].take(rows) for rows in (linked, self.labels[linked]))
+        return pa.table({"item": items, "hub": hubs, "n_links": self._n_links[linked]})
+
+
+LinkFinder = Callable[[Tile], Iterator[tuple[int, np.ndarray]]]
 
 
-def linked_components(
-    items: DataFrame,
-    find_links: Callable[[Tile], Iterator[tuple[int, np.ndarray]]],
-    work: Workspace,
-    block_weight: int = BLOCK_WEIGHT,
-) -> DataFrame:
-    """``item``, ``component`` and ``n_links`` for every item with a link.
+@dataclass(frozen=True)
+class TiledJoin:
+    """A self-join of the stored table ``items``, in which ``find_links`` yields residents with their partners.
 
-    The stored table ``items`` has a unique ``item``, its ``keys``, the ``copies`` that it stands for, a ``place`` to
-    sort by, the ``weight`` of its arrays, and whatever ``find_links`` reads. That function yields residents with the
-    items they link to. ``n_links`` adds up the copies of an item's yielded partners.
+    Each row has a unique ``item``, its ``keys``, the ``copies`` that it stands for, a ``place`` to sort by, the
+    ``weight`` of its arrays, and whatever ``find_links`` reads.
     """
 
+    items: DataFrame
+    find_links: LinkFinder
+    work: Workspace
+    block_weight: int = BLOCK_WEIGHT
+
+    def counted_links(self) -> DataFrame:
+        """``item``, ``component`` and ``n_links``, the copies of all its partners, for every item with a link."""
+        homes = self._homes(self._entries())
+        return self._connect(self._stars(homes, _blocks_of_other_groups(homes)))
+
+    def components(self) -> DataFrame:
+        """``item`` and ``component`` for every item with a link."""
+        homes = self._homes(self._entries())
+        found = self._connect(self._stars(homes, _nearby_blocks(homes)))
+        wide_keys = _holdings(homes).groupBy("key").count().where(F.col("count") > NEARBY_BLOCKS + 1).select("key")
+        if not wide_keys.isEmpty():
+            homes = self._homes(self._grouped_entries(wide_keys, found))
+            found = self._connect(self._stars(homes, _blocks_of_other_groups(homes)).union(found))
+        return found.drop("n_links")
+
+    def _entries(self) -> DataFrame:
+        no_group = F.lit(None).cast(self.items.schema["item"].dataType).alias("group")
+        return self.items.select("item", "place", "keys", (F.col("weight") + ITEM_WEIGHT).alias("weight"), no_group)
+
+    def _grouped_entries(self, keys: DataFrame, found: DataFrame) -> DataFrame:
+        """The items with some of these keys. Their ``group`` is their component if that fills a block."""
+        postings = lookup(self._entries().withColumn("key", F.explode("keys")), keys, ["key"], "inner")
+        entries = postings.groupBy("item", "place", "weight").agg(F.collect_list("key").alias("keys"))
+        entries = self.work.table(entries.join(found, "item", "left"))
+        group = F.when(F.sum("weight") >= self.block_weight, F.col("component")).alias("group")
+        return lookup(entries, entries.groupBy("component").agg(group).dropna(), ["component"])
+
+    def _homes(self, entries: DataFrame) -> DataFrame:
+        in_order = running_totals(entries, [], ["group", "place", "item"], ["weight"])
+        block = F.floor(F.col("weight_before") / self.block_weight).alias("block")
+        return self.work.table(in_order.select("item", "weight", "keys", "group", block))
+
+    def _stars(self, homes: DataFrame, routes: DataFrame) -> DataFrame:
+        """Compare each item with its own block, and with the earlier ``blocks`` that its keys' routes name."""
+        postings = homes.withColumn("key", F.explode("keys")).drop("keys")
+        earlier = F.filter("blocks", lambda other: other < F.col("block"))
+        visits = self.work.table(
+            lookup(postings, routes, routes.drop("blocks").columns, "inner", match_nulls=True)
+            .groupBy("item", "weight")
+            .agg(F.array_distinct(F.flatten(F.collect_set(earlier))).alias("blocks"))
+            .select("item", "weight", F.explode("blocks").alias("block"))
+        )
+        seats = _seats(homes, visits, self.block_weight)
+        return _compared(self.items.join(seats, "item").select(*self.items.columns, F.inline("seats")), self.find_links)
+
+    def _connect(self, stars: DataFrame) -> DataFrame:
+        """Most components lie in one star. Only items in several stars tie hubs together, in a much smaller graph."""
+        per_item = stars.groupBy("item").agg(F.collect_set("hub").alias("hubs"), F.sum("n_links").alias("n_links"))
+        linked = self.work.table(per_item).withColumn("node", F.array_min("hubs"))
+        merged = lookup(linked, connected_components(linked.select("node", F.explode("hubs"))), ["node"])
+        return self.work.table(merged.select("item", F.coalesce("component", "node").alias("component"), "n_links"))
+
+
+def _compared(seated: DataFrame, find_links: LinkFinder) -> DataFrame:
     def compare(rows: pa.Table) -> pa.Table:
         tile = Tile(rows)
         for resident, others in find_links(tile):
             tile.link(resident, others)
         return tile.stars()
 
-    seated = items.join(_seats(items, work, block_weight), "item").select(*items.columns, F.inline("seats"))
-    kind = items.schema["item"].dataType.simpleString()
-    stars = seated.groupBy("block", "tile").applyInArrow(compare, f"item {kind}, hub {kind}, n_links long")
-    linked = work.table(stars.groupBy("item").agg(F.collect_set("hub").alias("hubs"), F.sum("n_links").alias("n_links")))
+    kind = seated.schema["item"].dataType.simpleString()
+    return seated.groupBy("block", "tile").applyInArrow(compare, f"item {kind}, hub {kind}, n_links long")
 
-    # Most components lie in one star. Only items in several stars tie hubs together, in a much smaller graph.
-    linked = linked.withColumn("node", F.array_min("hubs"))
-    merged = lookup(linked, connected_components(linked.select("node", F.explode("hubs"))), ["node"])
-    return work.table(merged.select("item", F.coalesce("component", "node").alias("component"), "n_links"))
 
+def _holdings(homes: DataFrame) -> DataFrame:
+    return homes.select(F.explode("keys").alias("key"), "block", "group").distinct()
 
-def _seats(items: DataFrame, work: Workspace, block_weight: int) -> DataFrame:
-    """For each item, the ``block`` and ``tile`` of all its ``seats``, and whether it is a ``resident`` there."""
-    weighed = items.select("item", "place", "keys", (F.col("weight") + ITEM_WEIGHT).alias("weight"))
-    block = F.floor(F.col("weight_before") / block_weight).alias("block")
-    in_order = running_totals(weighed, [], ["place", "item"], ["weight"])
-    homes = work.table(in_order.select("item", "weight", "keys", block))
-
-    postings = homes.select("item", "weight", "block", F.explode("keys").alias("key"))
-    holders = postings.select("key", "block").distinct().groupBy("key").agg(F.collect_list("block").alias("blocks"))
-    earlier = F.filter("blocks", lambda other: other < F.col("block"))
-    visits = work.table(
-        lookup(postings, holders.where(F.size("blocks") > 1), ["key"], "inner")
-        .groupBy("item", "weight")
-        .agg(F.array_distinct(F.flatten(F.collect_set(earlier))).alias("blocks"))
-        .select("item", "weight", F.explode("blocks").alias("block"))
-    )
 
+def _nearby_blocks(homes: DataFrame) -> DataFrame:
+    """Routes by key and block, to the last few blocks before it that hold the key."""
+    preceding = Window.partitionBy("key").orderBy("block").rowsBetween(-NEARBY_BLOCKS, -1)
+    routes = _holdings(homes).select("key", "block", F.collect_list("block").over(preceding).alias("blocks"))
+    return routes.where(F.size("blocks") > 0)
+
+
+def _blocks_of_other_groups(homes: DataFrame) -> DataFrame:
+    """Routes by key and group, to all blocks where an item outside the group holds the key. Null is no group."""
+    held = _holdings(homes).groupBy("key").agg(F.collect_list(F.struct("block", "group")).alias("held"))
+    by_group = held.where(F.size("held") > 1).withColumn("group", F.explode(F.array_distinct("held.group")))
+    outside = F.filter("held", lambda holding: F.coalesce(holding["group"] != F.col("group"), F.lit(True)))
+    return by_group.select("key", "group", outside["block"].alias("blocks"))
+
+
+def _seats(homes: DataFrame, visits: DataFrame, block_weight: int) -> DataFrame:
+    """For each item, the ``block`` and ``tile`` of all its ``seats``, and whether it is a ``resident`` there."""
     tilings = visits.groupBy("block").agg(F.ceil(F.sum("weight") / block_weight).alias("n_tiles"))
-    stays = visits.select("item", "block", F.lit(False).alias("resident")).union(homes.select("item", "block", F.lit(True)))
+    stays = homes.selectExpr("item", "block", "true AS resident").union(visits.selectExpr("item", "block", "false"))
     n_tiles = F.coalesce("n_tiles", F.lit(1))
-    tiles = F.when(F.col("resident"), F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(F.pmod(F.xxhash64("item"), n_tiles)))
+    every_tile, one_tile = F.sequence(F.lit(0), n_tiles - 1), F.array(F.pmod(F.xxhash64("item"), n_tiles))
+    tiles = F.when(F.col("resident"), every_tile).otherwise(one_tile)
     seats = lookup(stays, tilings, ["block"]).withColumn("tile", F.explode(tiles))
     return seats.groupBy("item").agg(F.collect_list(F.struct("block", "tile", "resident")).alias("seats"))

@@ -2,18 +2,17 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from parcelscope.llm.batches import bounds_of
 from parcelscope.llm.frames import Workspace
 from parcelscope.llm.jaccard import drop_near_duplicates, jaccard_join
-from parcelscope.llm.tiles import ITEM_WEIGHT, linked_components
+from parcelscope.llm.tiles import ITEM_WEIGHT, TiledJoin
 from parcelscope.llm.trie import OrderedSets, build_trie, similar_sets
 from tests.comparing import assert_rows
 from tests.llm.corpus import components, documents, edited, is_similar, odd_rows, prose, shingles
@@ -55,14 +54,15 @@ def test_the_tree_finds_exactly_the_similar_weighted_sets(members, tenths, rng):
     sets = OrderedSets(bounds_of(list(map(len, members))), np.concatenate(list(map(sorted, members))), weights, sizes)
     stored = rng.randint(1, len(members))
     found = similar_sets(build_trie(sets, stored), sets, 0, Fraction(tenths, 10))
-    overlaps = {(a, b): weights[list(members[a] & members[b])].sum() for a in range(stored) for b in range(len(members))}
-    expected = [(a, b) for (a, b), overlap in overlaps.items() if 10 * overlap >= tenths * (sizes[a] + sizes[b] - overlap)]
+    pairs = product(range(stored), range(len(members)))
+    overlaps = {(a, b): weights[list(members[a] & members[b])].sum() for a, b in pairs}
+    expected = [(a, b) for (a, b), both in overlaps.items() if 10 * both >= tenths * (sizes[a] + sizes[b] - both)]
     assert sorted((member, probe) for member, probes in found for probe in probes) == expected
 
 
 @pytest.mark.parametrize(("n", "percent", "block_weight"), [(5, 80, 3000), (2, 50, 1 << 19)])
 def test_components_and_link_counts_are_exact(spark, n, percent, block_weight):
-    joined = jaccard_join(documents(spark, corpus()), n, percent / 100, block_weight)
+    joined = jaccard_join(documents(spark, corpus()), n, percent / 100, block_weight=block_weight)
     assert_rows(joined, brute_force(corpus(), n, percent))
 
 
@@ -78,13 +78,34 @@ def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def items_with_one_key(spark, count: int):
+    return spark.range(count).selectExpr("id item", "array(-1L, id) keys", "1 copies", "0 place", "0 weight")
+
+
 def test_items_with_one_common_key_meet_once_each_in_tiles_of_bounded_size(spark):
     def link_all(tile):
-        for resident in range(tile.n_residents if len(tile.labels) < 150 else 0):
-            everyone = np.arange(len(tile.labels))
+        everyone = np.arange(len(tile.labels))
+        for resident in range(tile.n_residents if len(everyone) < 150 else 0):
             yield resident, everyone[tile.meets_here(resident, everyone)]
 
-    items = spark.range(600).selectExpr("id AS item", "array(7L, id) AS keys", "1 AS copies", "0 AS place", "0 AS weight")
     with Workspace(spark) as work:
-        linked = linked_components(work.table(items), link_all, work, block_weight=50 * ITEM_WEIGHT)
-        assert_rows(linked.groupBy("component", "n_links").agg(F.count("*")).drop("component"), [(599, 600)])
+        linked = TiledJoin(work.table(items_with_one_key(spark, 600)), link_all, work, 50 * ITEM_WEIGHT).counted_links()
+        assert_rows(linked.groupBy("component", "n_links").count().drop("component"), [(599, 600)])
+
+
+def test_a_huge_group_is_connected_at_linear_cost_and_its_one_distant_link_is_not_lost(spark):
+    count, seats = 5000, spark.sparkContext.accumulator(0)
+
+    def link_all_but_the_last_only_to_the_first(tile):
+        ids, everyone = tile.rows["item"].to_numpy(), np.arange(len(tile.labels))
+        seats.add(len(ids))
+        for resident in range(tile.n_residents):
+            allowed = (np.maximum(ids, ids[resident]) < count - 1) | (np.minimum(ids, ids[resident]) == 0)
+            yield resident, everyone[tile.meets_here(resident, everyone) & allowed]
+
+    with Workspace(spark) as work:
+        items = work.table(items_with_one_key(spark, count))
+        linked = TiledJoin(items, link_all_but_the_last_only_to_the_first, work, 50 * ITEM_WEIGHT).components()
+        assert_rows(linked.groupBy("component").count().drop("component"), [(count,)])
+    # Meeting all of the hundred blocks would take about a hundred seats per item.
+    assert seats.value < 12 * count
