@@ -20,6 +20,7 @@ from parcelscope.llm.batches import count_slots, structs, text_function, unpack_
 from parcelscope.llm.frames import Workspace, result_table, with_match
 from parcelscope.llm.linear import LinearModel, SparseRows, fit_logistic
 from parcelscope.llm.terms import Lexicon, distinct_terms, term_counts
+from parcelscope.sources.scratch import checkpoint
 
 MIN_POSITIVE_DOCUMENTS = 3
 MAX_CANDIDATE_TERMS = 1 << 18
@@ -51,8 +52,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000,
     """
     names = [name for name in labels.columns if name != "doc_id"]
     known = labels.dropna().groupBy("doc_id").agg(*(F.max(F.col(name).cast("int")).alias(name) for name in names))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = result_table(present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows))
+    present = checkpoint(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # Hashes are uniform, so little more than the sample has to reach the sort.
+    draw, share = F.xxhash64(F.lit(seed), "doc_id"), (max_rows + 10 * max_rows**0.5 + 50) / max(1, present.count())
+    drawn = result_table(present.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(max_rows))
     matched = with_match(docs.select("doc_id", "text"), drawn, {"doc_id": F.col("doc_id")}, "label")
     texts = matched.where(F.col("label").isNotNull()).groupBy("label").agg(F.max("text").alias("text"))
     return texts.select("text", *(F.col("label")[name].alias(name) for name in names))
