@@ -7,9 +7,8 @@ Control strings inside texts are broken up by a backslash, so that no text can p
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -183,19 +182,23 @@ class _Machine:
 
     def step(self, state: Column, role: Column) -> Column:
         moves = (
-            ((state == self._codes[source]) & (role == by_role), self._codes[target])
+            F.when((state == self._codes[source]) & (role == by_role), self._codes[target])
             for source, targets in self._template.transitions.items()
             for by_role, target in targets.items()
         )
-        return reduce(lambda cases, move: cases.when(*move), moves, F).otherwise(self._codes[BROKEN])
+        return F.coalesce(*moves, F.lit(self._codes[BROKEN]))
 
     def name(self, state: Column) -> Column:
         return F.map_from_arrays(self.states, F.array(*map(F.lit, self._codes)))[state]
 
 
-def _trace(inputs: Column, first_state: Column, step) -> Column:
+def _trace(inputs: Column, first_state: Column, step: Callable[[Column, Column], Column]) -> Column:
     """The first state and the state after each input."""
-    return F.aggregate(inputs, first_state, lambda states, each: F.concat(states, step(F.right(states, F.lit(1)), each)))
+    return F.aggregate(inputs, first_state, lambda states, each: F.concat(states, step(_last_state(states), each)))
+
+
+def _last_state(states: Column) -> Column:
+    return F.right(states, F.lit(1))
 
 
 def _state_at(states: Column, place: Column) -> Column:
@@ -220,7 +223,7 @@ def _entry_states(rows: DataFrame, machine: _Machine) -> DataFrame:
                 part.alias("part"),
                 F.size("chain").alias("n_parts"),
                 _state_at(states, part).alias("state"),
-                F.right(states, F.lit(1)).alias("last_state"),
+                _last_state(states).alias("last_state"),
             )
             return F.struct(link["stretch"].alias("stretch"), facts.alias("entry"))
 

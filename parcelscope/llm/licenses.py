@@ -130,7 +130,8 @@ class NoticeFinder:
             if edits == 0 or claimed.isdisjoint(words):
                 claimed |= words
                 label, phrase = self._notices[number].label, self._notices[number].phrase
-                found.append((label, phrase, first, spans[first, 0], spans[stop - 1, 1], edits, 1 - edits / len(phrase)))
+                span = spans[first, 0], spans[stop - 1, 1]
+                found.append((label, phrase, first, *span, edits, 1 - edits / len(phrase)))
         return sorted(found, key=lambda match: (match[2], match[1], match[0]))
 
     @cached_property

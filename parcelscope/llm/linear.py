@@ -77,8 +77,8 @@ def fit_logistic(
         margins = model_at(point).margins(sparse, dense)
         errors = (_sigmoid(margins) - labels) * training
         loss = (np.logaddexp(0, margins) - margins * labels) @ training + penalty / 2 * point @ point
-        gradient = np.append(sparse.transposed_times(errors) * scales, [*(errors @ each for each in dense), errors.sum()])
-        return loss, gradient + penalty * point
+        dense_gradient = [*(errors @ column for column in dense), errors.sum()]
+        return loss, np.append(sparse.transposed_times(errors) * scales, dense_gradient) + penalty * point
 
     return model_at(_minimise(loss_and_gradient, np.zeros(len(scales) + len(dense) + 1)))
 

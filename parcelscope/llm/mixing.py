@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import Generator, default_rng
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +52,9 @@ def mix_sources(
     identity = {"source": F.col("source"), "size": F.col(size), "draw": F.col(draw)}
 
     with Workspace(docs.sparkSession) as work:
-        grouped = drawn.groupBy(*(value.alias(name) for name, value in identity.items())).agg(F.count("*").alias("rows"))
-        units = work.table(grouped.withColumn("length", F.col("size") * F.col("rows")))
+        # Equal rows form one unit, whose length is that of all of them.
+        equal_rows = drawn.groupBy(*(value.alias(name) for name, value in identity.items()))
+        units = work.table(equal_rows.agg(F.count("*").alias("rows"), F.sum(size).alias("length")))
         histogram = work.table(units.groupBy("source", "length").count())
         quotas = work.table(_quotas(histogram, _targets(histogram, weight, budget_share, max_passes, work), seed))
         plans = result_table(_with_last_draws(quotas, units))
@@ -111,8 +113,8 @@ def _quotas(histogram: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 
     def fit_source(table: pa.Table) -> pa.Table:
         table = table.sort_by("length")
-        generator = np.random.default_rng(abs(table["seed"][0].as_py()))
-        quotas = fit_budget(table["length"].to_numpy(), table["count"].to_numpy(), table["remaining"][0].as_py(), generator)
+        lengths, counts, budget = table["length"].to_numpy(), table["count"].to_numpy(), table["remaining"][0].as_py()
+        quotas = fit_budget(lengths, counts, budget, default_rng(abs(table["seed"][0].as_py())))
         return table.append_column("quota", pa.array(quotas))
 
     return rows.groupBy("source").applyInArrow(fit_source, rows.schema.toNullable().add("quota", "long"))
@@ -128,7 +130,7 @@ def _with_last_draws(quotas: DataFrame, units: DataFrame) -> DataFrame:
     return plans.select("source", "length", "source_size", "target", "passes", "last_draw")
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, generator: np.random.Generator) -> np.ndarray:
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, generator: Generator) -> np.ndarray:
     """How many documents of each length to take, so that their lengths add up to the budget or come near it.
 
     All but ``KNAPSACK_WORDS`` of the budget take the same share of every length, rounded at random, which keeps the
@@ -146,7 +148,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, generator:
     return taken + bounded_knapsack(lengths, counts - taken, budget - int(lengths @ taken), generator)
 
 
-def bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, generator: np.random.Generator) -> np.ndarray:
+def bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, generator: Generator) -> np.ndarray:
     """Up to ``counts`` of each length, with the sum that is nearest to the budget; of two, the lower.
 
     A count is split into bundles of 1, 2, 4 and so on, which are tried in a random order. The table holds, for

@@ -103,7 +103,8 @@ def cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         if len(edges):
             data = text.encode()
             origin = words.starts[first] - (len(data) - len(data.lstrip()))
-            remaining[number] = _without(data, words.starts[first:stop] - origin, words.ends[first:stop] - origin, spans[-1])
+            word_starts, word_ends = words.starts[first:stop] - origin, words.ends[first:stop] - origin
+            remaining[number] = _without(data, word_starts, word_ends, spans[-1])
     merged = np.concatenate([np.empty((0, 2), np.int32), *spans])
     return structs(
         text=pa.array(remaining, pa.string()),

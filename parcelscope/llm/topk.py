@@ -53,7 +53,7 @@ def top_k_search(
     the greatest vector counts. Shorter vectors are filled with zeros, and scores saturate at 64 bits.
     """
     queries, candidates = _usable(queries), _usable(candidates)
-    n_blocks, n_shards = max(1, math.ceil(queries.count() / block_rows)), max(1, math.ceil(candidates.count() / shard_rows))
+    n_blocks, n_shards = queries.count() // block_rows + 1, candidates.count() // shard_rows + 1
 
     def best_entries(asking: DataFrame, choose: EntryChoice, per_shard: int) -> DataFrame:
         by_shard = candidates.select("*", _dealt(n_shards).alias("shard"), _each(n_blocks).alias("block"))
@@ -111,7 +111,8 @@ def _search_cell(block: pa.Table, shard: pa.Table, n_slices: int, choose: EntryC
             rows, columns = np.divmod(np.flatnonzero(choose(parts, cutoffs[first : first + step])), len(vec_ids))
             totals = np.clip(parts[:, rows, columns].sum(axis=0), LOWEST, HIGHEST).astype(np.int64)
             entries = np.stack([query_ids[first + rows], vec_ids[columns], totals])
-            found.append(_best_per_query(entries[:, (totals >= cutoffs[first + rows]) & (entries[0] != entries[1])], most))
+            admitted = (totals >= cutoffs[first + rows]) & (entries[0] != entries[1])
+            found.append(_best_per_query(entries[:, admitted], most))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
 

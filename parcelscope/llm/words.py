@@ -110,4 +110,5 @@ class Words:
     def shingles(self, firsts: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Bounds and hashes of the ``n``-word shingles of each stretch. A shorter one is a single shingle."""
         counts = np.maximum(lengths - n + 1, lengths > 0)
-        return bounds_of(counts), self.sequence_hashes(ranges(firsts, counts), np.repeat(np.minimum(lengths, n), counts))
+        widths = np.repeat(np.minimum(lengths, n), counts)
+        return bounds_of(counts), self.sequence_hashes(ranges(firsts, counts), widths)

@@ -41,7 +41,8 @@ def by_library(library: Tokenizer, text: str | None) -> tuple[list[int], str]:
 
 def by_encoder(vocabulary: Vocabulary, encoder: Encoder, texts: list[str]) -> list[tuple[list[int], str]]:
     bounds, ids = encoder.encode(pa.array(texts, pa.string()))
-    return list(zip((run.tolist() for run in np.split(ids, bounds[1:])), decode_ids(vocabulary, bounds, ids).to_pylist()))
+    decoded = decode_ids(vocabulary, bounds, ids).to_pylist()
+    return [(run.tolist(), text) for run, text in zip(np.split(ids, bounds[1:]), decoded)]
 
 
 @settings(max_examples=300, deadline=None)
@@ -99,5 +100,6 @@ def test_the_digests_of_the_sample_corpus_are_those_of_the_library(spark, medium
     library, expected = Tokenizer.from_file(str(tokenizer_path(queries.TOKENIZER_FILE))), []
     for doc_id, text in queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect():
         ids, decoded = by_library(library, text)
-        expected.append((doc_id, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(decoded.encode()).hexdigest()))
+        digests = (sha256(data).hexdigest() for data in (np.array(ids, "<u4"), decoded.encode()))
+        expected.append((doc_id, len(ids), *digests))
     assert_rows(queries.token_digests(spark, medium_dir), expected)

@@ -37,7 +37,8 @@ def test_a_notice_is_found_exactly_when_some_words_are_within_its_edits(notice):
         text = f"{prose(rng, rng.randrange(2))}\n({spoilt}), {prose(rng, rng.randrange(2))}"
         found = words_of(text)
         runs = (" ".join(found[start:end]) for end in range(len(found) + 1) for start in range(end))
-        fewest = min((edit_distance(run, notice.phrase) for run in runs if abs(len(run) - len(notice.phrase)) < 5), default=5)
+        distances = [edit_distance(run, notice.phrase) for run in runs if abs(len(run) - len(notice.phrase)) < 5]
+        fewest = min(distances, default=5)
         matches = finder.scan(text)[1]
         assert [match[5] for match in matches] == ([fewest] if fewest <= notice.max_edits else [])
         for _, _, word, start, end, edits, _ in matches:
@@ -49,10 +50,9 @@ def test_spans_point_into_the_original_text_also_at_the_end_of_a_long_one(spark)
     rows = [(1, long_text), (2, "CC-BY cc_by, submit licensee"), *odd_rows()]
     scanned = scan_licenses(documents(spark, rows))
     assert_rows(scanned.select("doc_id", "n_words"), [(doc_id, len(words_of(text))) for doc_id, text in rows])
-    assert_rows(
-        scanned.selectExpr("doc_id", "inline(notices)").drop("phrase"),
-        [(1, "mit", 50_000, 150_000, len(long_text), 1, 10 / 11), (2, "cc-by", 0, 0, 5, 0, 1.0), (2, "cc-by", 2, 6, 11, 0, 1.0)],
-    )
+    verbatim = [(2, "cc-by", 0, 0, 5, 0, 1.0), (2, "cc-by", 2, 6, 11, 0, 1.0)]
+    misspelt = (1, "mit", 50_000, 150_000, len(long_text), 1, 10 / 11)
+    assert_rows(scanned.selectExpr("doc_id", "inline(notices)").drop("phrase"), [*verbatim, misspelt])
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
@@ -76,5 +76,6 @@ def test_the_report_counts_the_verbatim_places_in_the_sample_corpus(spark, mediu
         expected.append((doc_id, len(found), len(places), min(starts, default=None), max(starts, default=None), labels))
     report = queries.license_report(spark, medium_dir).collect()
     assert_rows([row[:6] for row in report], expected)
-    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in report)
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in report)
+    assert all(0 <= row.score <= 1 for row in report)
     assert any(row.labels != row.base_labels for row in report)

@@ -36,7 +36,8 @@ def reshared(sizes: Counter, weights: dict, budget: float) -> dict:
     full = {}
     while True:
         left = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (budget - sum(full.values())) * weight / sum(left.values()) for source, weight in left.items()}
+        level = (budget - sum(full.values())) / sum(left.values())
+        shares = {source: level * weight for source, weight in left.items()}
         over = {source: 2.0 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
         if not over:
             return full | shares
@@ -77,7 +78,7 @@ def test_sources_get_their_reshared_targets_whatever_the_layout(spark):
         return mixed.select("doc_id", "source", "size", "source_size", "target", "_size", "copies", "taken").collect()
 
     mixed = mix(sourced(spark, rows))
-    expected = [(doc_id, source, len(words(text)), sizes[source], targets[source], "clash") for doc_id, text, source in rows]
+    expected = [(doc_id, name, len(words(text)), sizes[name], targets[name], "clash") for doc_id, text, name in rows]
     assert_rows([row[:6] for row in mixed], expected)
     assert {target == 2 * sizes[source] for source, target in targets.items()} == {True, False}
     assert all(0 <= row.copies <= 2 and row.taken == row.copies * row.size for row in mixed)

@@ -15,12 +15,13 @@ MORE_COLUMNS = ", lang string, source string, n_chars long"
 def test_planted_cases_are_caught_by_their_stage_and_clean_documents_pass(spark, medium_dir):
     rng = random.Random(1)
     clean, quote = {doc_id: prose(rng, 200) for doc_id in range(30)}, prose(rng, 60)
+    introduction = prose(rng, 40)
     planted = {
         100: f"{prose(rng, 50)} you stupid idiot, worthless pathetic loser",
         101: clean[0],
         102: edited(rng, clean[1], 2),
         103: f"{prose(rng, 100)} {quote} {prose(rng, 100)}",
-        104: f"Before it. {quote} After it.",
+        104: f"{introduction} {quote} After it.",
         105: quote,
     }
     rows = [(doc_id, text, "en", f"source{doc_id % 2}", len(text)) for doc_id, text in (clean | planted).items()]
@@ -36,15 +37,17 @@ def test_planted_cases_are_caught_by_their_stage_and_clean_documents_pass(spark,
     assert all(list(output[0].asDict()) == corpus_pipeline.DOCUMENT_COLUMNS for output in outputs[:-1])
     assert texts(harmless).keys() == {*clean, *planted} - {100}
     assert texts(distinct).keys() == {*clean, 103, 104, 105} and len(distinct) == len(harmless) - 3
-    assert texts(cut) == clean | {103: planted[103], 104: "Before it. After it."} and len(cut) == len(distinct) - 1
+    assert texts(cut) == clean | {103: planted[103], 104: f"{introduction} After it."}
+    assert len(cut) == len(distinct) - 1
     assert all(row.n_chars == len(row.text) for row in cut if row.lang)
     assert set(mixed) <= {row for row in cut if words(row.text)} and len(mixed) > len(cut)
     assert sorted(str(row.doc_id) for row in encoded) == sorted(str(row.doc_id) for row in mixed)
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
-@pytest.mark.parametrize("share", [0, 1])
-def test_the_whole_pipeline_runs_on_a_folder_also_without_documents(spark, small_dir, tmp_path, share):
+@pytest.mark.parametrize("empty", [False, True])
+def test_the_whole_pipeline_runs_on_a_folder_also_without_documents(spark, small_dir, tmp_path, empty):
     for table in ("documents", "labels"):
-        spark.read.parquet(f"{small_dir}/{table}.parquet").where(F.lit(share > 0)).write.parquet(f"{tmp_path}/{table}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty() == (share == 0)
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        rows.where(F.lit(not empty)).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty() == empty

@@ -76,7 +76,8 @@ def test_without_trusted_text_or_any_text_the_models_are_neutral(spark):
     nothing = documents(spark, [])
     for raw in (documents(spark, RAW), nothing):
         assert not any(fit_likelihood_ratio(nothing, raw).log_ratios) and not fit_importance(nothing, raw).any()
-    assert apply_quality_rules(nothing, LikelihoodRatio((0,))).collect() == resample(nothing, np.zeros(1), 5).collect() == []
+    assert apply_quality_rules(nothing, LikelihoodRatio((0,))).collect() == []
+    assert resample(nothing, np.zeros(1), 5).collect() == []
 
 
 @pytest.mark.usefixtures("many_slices")

@@ -36,7 +36,8 @@ def brute_force(rows: list[tuple], length: int = 50) -> list[set[int]]:
         for line, end in zip(lines, accumulate(len(words(line)) for line in lines)):
             if len(words(line)) >= length:
                 paragraphs.append((row, range(end - len(words(line)), end), shingles(line)))
-    links = [(a, b) for a, b in combinations(range(len(paragraphs)), 2) if is_similar(paragraphs[a][2], paragraphs[b][2])]
+    pairs = combinations(range(len(paragraphs)), 2)
+    links = [(a, b) for a, b in pairs if is_similar(paragraphs[a][2], paragraphs[b][2])]
     removed = [set() for _ in rows]
     for (row, span, _), group in zip(paragraphs, components(len(paragraphs), links)):
         if any(ranks[paragraphs[other][0]] < ranks[row] for other in group):
@@ -83,9 +84,10 @@ def test_bands_collide_as_often_as_their_tuning_promises():
     banding, pairs = Banding.tuned(0.8, recall=0.999), 4000
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, (pairs, 100))
     for size, similarity in ((90, 0.8), (70, 0.4)):
-        one, other = (banding.keys(np.arange(pairs + 1) * size, part.ravel()) for part in (hashes[:, :size], hashes[:, -size:]))
-        promised = banding.recall_at(similarity)
-        assert (one == other).any(axis=1).mean() == pytest.approx(promised, abs=4 * (promised * (1 - promised) / pairs) ** 0.5)
+        bounds, promised = np.arange(pairs + 1) * size, banding.recall_at(similarity)
+        one, other = (banding.keys(bounds, part.ravel()) for part in (hashes[:, :size], hashes[:, -size:]))
+        deviation = (promised * (1 - promised) / pairs) ** 0.5
+        assert (one == other).any(axis=1).mean() == pytest.approx(promised, abs=4 * deviation)
     assert banding.recall_at(0.8) >= 0.999
     with pytest.raises(ValueError):
         Banding.tuned(0.01, recall=0.999)

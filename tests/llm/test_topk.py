@@ -27,11 +27,11 @@ def brute_force(queries: dict, candidates: dict, k: int) -> list[tuple]:
 
 @pytest.mark.parametrize(("n_slices", "shard_rows", "k"), [(2, 40, 5), (3, 12, 20), (1, 1000, 1)])
 def test_results_are_exact_with_ties_and_a_very_common_vector(spark, n_slices, shard_rows, k):
-    rng = random.Random(k)
-    candidates = {i: [rng.randint(-4, 4) for _ in range(7)] if i % 3 else [4, -4, 4, 0, 1, 2, 3] for i in range(-50, 250)}
+    rng, common = random.Random(k), [4, -4, 4, 0, 1, 2, 3]
+    candidates = {i: [rng.randint(-4, 4) for _ in range(7)] if i % 3 else common for i in range(-50, 250)}
     queries = {i: candidates[i] for i in range(-50, 250, 10)} | {900: [0] * 7}
-    found = top_k_search(vectors(spark, queries.items()), vectors(spark, candidates.items()), k, n_slices, shard_rows, 8)
-    assert_rows(found, brute_force(queries, candidates, k))
+    frames = vectors(spark, queries.items()), vectors(spark, candidates.items())
+    assert_rows(top_k_search(*frames, k, n_slices, shard_rows, block_rows=8), brute_force(queries, candidates, k))
 
 
 def test_a_negative_cutoff_is_safe(spark):

@@ -30,7 +30,8 @@ def labelled(seed: int, count: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    return train_chain(frame_of(spark, [*labelled(1, 900), (None, 1, 1, 1), ("gap", None, 0, 0)], SAMPLE_SCHEMA), CATEGORIES)
+    rows = [*labelled(1, 900), (None, 1, 1, 1), ("gap", None, 0, 0)]
+    return train_chain(frame_of(spark, rows, SAMPLE_SCHEMA), CATEGORIES)
 
 
 def test_every_category_is_predicted_on_new_documents_and_feeds_the_last(chain):
@@ -67,8 +68,8 @@ def test_without_toxic_examples_nothing_is_rejected(spark, rows):
 
 def test_the_sample_is_bounded_seeded_and_skips_unusable_labels(spark):
     docs = documents(spark, [(number % 200, f"text {number % 200}") for number in range(300)])
-    rows = [(number, 0) for number in range(400)] + [(number, 1) for number in range(0, 400, 2)] + [(None, 1), (3, None)]
-    labels = frame_of(spark, rows, "doc_id long, toxic int")
+    rows = [(number, 0) for number in range(400)] + [(number, 1) for number in range(0, 400, 2)]
+    labels = frame_of(spark, [*rows, (None, 1), (3, None)], "doc_id long, toxic int")
     sample = training_sample(docs, labels, max_rows=50).collect()
     assert len(set(sample)) == 50 and all(row.toxic != int(row.text.split()[1]) % 2 for row in sample)
     assert_rows(training_sample(docs.repartition(3), labels.repartition(2), max_rows=50), sample)
@@ -84,7 +85,8 @@ def test_the_logistic_fit_reaches_the_minimum_that_newton_steps_find():
         curvature = inputs.T * (exact * (1 - exact) * training) @ inputs + np.eye(7)
         point -= np.linalg.solve(curvature, inputs.T @ ((exact - labels) * training) + point)
     sparse = SparseRows(*np.nonzero(ones), *ones.shape)
-    np.testing.assert_allclose(fit_logistic(sparse, [extra], labels, training, scales, 1).predict(sparse, [extra]), exact, atol=3e-3)
+    model = fit_logistic(sparse, [extra], labels, training, scales, penalty=1)
+    np.testing.assert_allclose(model.predict(sparse, [extra]), exact, atol=3e-3)
 
 
 def test_the_query_agrees_with_labels_that_it_was_not_given(spark, large_dir, tmp_path):
