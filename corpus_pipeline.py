@@ -7,6 +7,8 @@ no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from parcelscope.llm.mixing import repeat_copies
 from parcelscope.llm.queries import production_chain, production_mix, production_vocabulary, read_table
 from parcelscope.llm.substrings import remove_repeated_passages
 from parcelscope.llm.toxicity import score_toxicity
+from parcelscope.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -47,7 +50,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, with a digest of the text that they decode to. A null text has no ids."""
     encoded = encode_documents(docs, production_vocabulary(), decode=True)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", digest)
 
 
 STAGES = [
@@ -65,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = result_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents and labels")
+    parser.add_argument("output_dir", help="new folder for the token ids as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
