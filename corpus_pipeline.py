@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm.bpe import encode_documents
-from parcelscope.llm.frames import result_table
+from parcelscope.llm.frames import Workspace, result_table
 from parcelscope.llm.jaccard import drop_near_duplicates
 from parcelscope.llm.mixing import repeat_copies
 from parcelscope.llm.queries import production_chain, production_mix, production_vocabulary, read_table
@@ -66,9 +66,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = result_table(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Workspace(spark) as work:
+        for stage in earlier:
+            docs = work.table(stage(spark, docs, sf_dir))
+        return result_table(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
