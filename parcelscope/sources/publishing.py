@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +35,25 @@ def publish(spark: SparkSession, output_dir: str, reports: Reports) -> None:
 def publish_table(rows: DataFrame, output_dir: str, name: str) -> None:
     """Publish a table of any size as a folder of CSV files.
 
-    An earlier folder of that name is not deleted but set aside under a name that starts with ``_replaced``.
+    An earlier folder of that name is not deleted but set aside, where ``replaced_exports`` finds it.
     """
     folder = Folder(rows.sparkSession, output_dir)
     staging = folder.new_subfolder("_staging")
     try:
         write_csv(rows, folder.path(f"{staging}/{name}"))
         if folder.exists(name):
-            folder.move(name, f"_replaced-{uuid.uuid4().hex}-{name}", replace=False)
+            folder.move(name, f"_replaced-{time.time_ns()}-{name}", replace=False)
         folder.move(f"{staging}/{name}", name, replace=False)
     finally:
         folder.discard(staging)
 
 
+def replaced_exports(spark: SparkSession, output_dir: str) -> list[str]:
+    """The earlier exports that ``publish_table`` has set aside, oldest first, for a retention job to remove."""
+    folder = Folder(spark, output_dir)
+    return [folder.path(name) for name in folder.glob("_replaced-*")]
+
+
 def _write_one_file(report: DataFrame, path: str) -> None:
     if path.endswith(".json"):
         report.coalesce(1).write.json(path, ignoreNullFields=False)

@@ -1,6 +1,7 @@
 """The whole refresh, from a raw CSV folder to published files."""
 
 import json
+import math
 import shutil
 from functools import partial
 
@@ -11,14 +12,17 @@ from parcelscope.cli import main
 from parcelscope.jobs.dashboard import refresh_dashboard
 from parcelscope.jobs.hypotheses import answer_from_export
 from parcelscope.jobs.outputs import MANIFEST, REPORT_COLUMNS, read_measures, verify_outputs
+from parcelscope.marts.sampling import cohort_sample
 from parcelscope.models.comparison import LEARNERS
 from parcelscope.models.features import FEATURES
 from parcelscope.models.forest import ForestModel
 from parcelscope.plans import dashboard
 from parcelscope.plans.catalog import named_queries, sql_definitions
 from parcelscope.sources.csv_files import export_raw_tables
-from parcelscope.sources.publishing import publish
+from parcelscope.sources.publishing import publish, replaced_exports
+from parcelscope.sources.schemas import CORE_TABLES
 from parcelscope.sources.tables import read_tables
+from tests.building import write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.exact import by_sql
 
@@ -97,6 +101,40 @@ def test_a_sampled_run_sees_only_the_earliest_orders(spark, raw_dir, tmp_path):
     assert json.loads((tmp_path / "new" / MANIFEST).read_text())["sample_orders"] == 200
 
 
+def test_the_smoke_run_publishes_twelve_outputs_about_the_earliest_orders(spark, medium_dir, tmp_path):
+    sample = cohort_sample(read_tables(spark, medium_dir), 2_500)
+    sampled = {role: sample[role].select(spec.columns).collect() for role, spec in CORE_TABLES.items()}
+    measures = by_sql("descriptive_reports_export", write_tables(tmp_path, sampled))
+    row_counts = measures.groupby("report")["row_key"].nunique().to_dict()
+    row_counts |= {"model_metrics": 2, "confusion_matrix_summary": 2, "feature_importance": 14}
+    row_counts |= {"threshold_metrics": 10, "calibration_by_model": 10, "model_run_metadata": 1}
+    orders = measures.query("measure == 'orders'").groupby("report")["value"].sum().astype(int).to_dict()
+    manifest_keys = "raw_dir,sample_orders,test_rows,models,dashboard_exports"
+    expected = [
+        (name, REPORT_COLUMNS.get(f"{name}.csv", manifest_keys), orders.get(name), rows)
+        for name, rows in row_counts.items()
+    ]
+    assert len(expected) == 12 and orders["executive_summary"] == 2_500
+    assert_rows(dashboard.dashboard_smoke_run(spark, medium_dir), expected)
+
+
+def test_the_refresh_query_returns_metrics_that_follow_from_its_confusion_counts(spark, small_dir):
+    measures = dashboard.dashboard_refresh(spark, small_dir).toPandas().groupby("report")
+    reports = {name: rows.pivot(index="row_key", columns="measure", values="value") for name, rows in measures}
+    assert {f"{name}.csv" for name in reports} == set(REPORT_COLUMNS)
+    counts, test_rows = reports["confusion_matrix_summary"], math.ceil(len(by_sql("model_frame", small_dir)) / 5)
+    hits, false_alarms, misses = counts["true_positive"], counts["false_positive"], counts["false_negative"]
+    derived = {
+        "accuracy": (hits + counts["true_negative"]) / test_rows,
+        "precision": hits / (hits + false_alarms),
+        "recall": hits / (hits + misses),
+        "f1": 2 * hits / (2 * hits + false_alarms + misses),
+    }
+    assert counts.sum(axis=1).to_dict() == dict.fromkeys(LEARNERS, test_rows)
+    assert reports["model_metrics"][list(derived)].to_dict() == pd.DataFrame(derived).fillna(0).round(4).to_dict()
+    assert reports["threshold_metrics"]["recall"].groupby(lambda key: key.split("|")[0]).is_monotonic_decreasing.all()
+
+
 def test_nothing_is_published_when_training_fails(spark, raw_dir, tmp_path):
     with pytest.raises(ValueError, match="training rows lack"):
         refresh_dashboard(spark, raw_dir, str(tmp_path / "new"), sample_orders=1)
@@ -119,6 +157,8 @@ def test_a_new_mart_export_takes_the_place_of_the_earlier_one(spark, small_dir,
     for data_dir in (small_dir, six_orders_dir):
         answer_from_export(read_tables(spark, data_dir), str(tmp_path))
     assert_matches_sql(spark.table("order_level_mart"), sql_definitions()["hypothesis_mart"], six_orders_dir)
+    [earlier] = replaced_exports(spark, str(tmp_path))
+    assert spark.read.csv(f"{earlier}/part-*", header=True).count() == read_tables(spark, small_dir).orders.count()
 
 
 def test_the_manifest_can_be_written_without_training(spark, six_orders_dir):
