@@ -59,9 +59,10 @@ def load_shop_uploads(uploads: DataFrame, stored: ShopTables) -> None:
 
     sound = F.col("problem").isNull()
     kept = {role: rows.where(sound).select("drop_id", *CORE_TABLES[role].required) for role, rows in records.items()}
+    set_aside = (rows.where(~sound).withColumn("table_name", F.lit(role)) for role, rows in records.items())
     additions = {stored.records[role]: rows for role, rows in kept.items()} | {
         stored.rejected: checks.where(~F.col("drop_ok")).drop("drop_ok"),
-        stored.quarantine: stack(rows.where(~sound).withColumn("table_name", F.lit(role)) for role, rows in records.items()),
+        stored.quarantine: stack(set_aside),
     }
     for_each(spark, additions, lambda table: table.append(not_yet_in(table, additions[table], "drop_id")))
     stored.mart.append(mart_by_upload(kept))

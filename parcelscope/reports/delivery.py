@@ -206,8 +206,9 @@ def delivery_time_survival(mart: DataFrame, snapshot_time: datetime) -> DataFram
     now = moment(snapshot_time)
     arrived = (F.col(DELIVERY) <= now).eqNullSafe(True)
     days = F.when(arrived, F.ceil("delivery_days")).otherwise(F.floor(days_between(PURCHASE, now))).cast("int")
+    soundly_delivered = rules.is_delivered() & (F.col("delivery_days") >= 0)
     durations = (
-        mart.where((F.col(PURCHASE) <= now) & (rules.is_open() | (rules.is_delivered() & (F.col("delivery_days") >= 0))))
+        mart.where((F.col(PURCHASE) <= now) & (soundly_delivered | rules.is_open()))
         .groupBy("purchase_month", "customer_state", days.alias("days"))
         .agg(F.count("*").alias("at_risk"), F.count_if(arrived).alias("deliveries"))
     )

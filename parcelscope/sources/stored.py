@@ -93,7 +93,8 @@ class StoredTable:
         A repeat of the last ``batch_id`` does nothing.
         """
         if not self._repeats(batch_id):
-            kept = [] if partitions is None else [n for n in self._version.folders if _partition_of(n) not in partitions]
+            others = [] if partitions is None else self._version.folders
+            kept = [name for name in others if _partition_of(name) not in partitions]
             self._commit(rows, kept, batch_id, partitions or ())
 
     def append(self, rows: DataFrame) -> None:

@@ -229,13 +229,15 @@ def test_raw_folder_errors_name_what_is_wrong(spark, raw_dir):
     ],
 )
 def test_raw_values_are_never_cut_or_rounded(spark, raw_dir, first_record, record, complaint):
-    (raw_dir / "order_payments.csv").write_text("\n".join([",".join(CORE_TABLES["payments"].columns), first_record, record]))
+    header = ",".join(CORE_TABLES["payments"].columns)
+    (raw_dir / "order_payments.csv").write_text(f"{header}\n{first_record}\n{record}")
     with pytest.raises(Exception, match=complaint):
         read_raw_tables(spark, str(raw_dir)).payments.select("payment_value").collect()
 
 
 def test_short_raw_records_are_filled_up_and_exact_amounts_may_have_more_digits(spark, raw_dir):
-    (raw_dir / "order_payments.csv").write_text('payment_value,order_id,payment_type,payment_installments\n1.500,"a,b,c,d"\n')
+    header = "payment_value,order_id,payment_type,payment_installments"
+    (raw_dir / "order_payments.csv").write_text(f'{header}\n1.500,"a,b,c,d"\n')
     assert_rows(read_raw_tables(spark, str(raw_dir)).payments, [("a,b,c,d", None, None, None, Decimal("1.50"))])
 
 

@@ -1,4 +1,4 @@
-"""The mart of each shop upload against parsing in Python and the mart's SQL definition. The spoilt files are made up."""
+"""Each shop upload's mart against parsing in Python and the SQL definition. The spoilt files are made up."""
 
 import pytest
 

@@ -91,7 +91,8 @@ def test_a_batch_of_one_order_neither_reads_nor_rewrites_other_days(spark, tmp_p
     catch_up(spark, data_dir, tmp_path, [role], build)
 
     # Reading any of the other days, or a static table, would fail or change the result.
-    others = {file: file.read_bytes() for file in tmp_path.glob("job/**/day=*/*.parquet") if "06-01" not in file.parent.name}
+    stored = tmp_path.glob("job/**/day=*/*.parquet")
+    others = {file: file.read_bytes() for file in stored if "06-01" not in file.parent.name}
     for file in others:
         file.write_bytes(bytes(file.stat().st_size))
     write_rows(tmp_path / role / "second.parquet", role, rows[role][-1:])
