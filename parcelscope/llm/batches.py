@@ -1,4 +1,4 @@
-"""Run NumPy code on texts inside Spark tasks, a few megabytes at a time."""
+"""Run NumPy code on texts inside Spark tasks, about a megabyte at a time."""
 
 from __future__ import annotations
 
@@ -8,10 +8,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few slices at a time, unless the session has made a choice of its own.
+
+    Spark sizes batches for short rows, and both the JVM and idle workers hold on to their largest buffers. Results
+    are lazy, so the setting has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system at the end of a task, as the worker stays for the next one."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
@@ -25,10 +42,15 @@ def text_slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function of a text and any further columns. ``compute`` maps a slice to one value per row."""
 
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*part) for part in text_slices(*columns)])
+    def in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # Several columns arrive as a tuple, under the same type hint.
+            columns = batch if isinstance(batch, tuple) else [batch]
+            yield pa.concat_arrays([compute(*part) for part in text_slices(*columns)])
+        release_memory()
 
-    return F.arrow_udf(on_batch, returns)
+    prefer_small_batches(SparkSession.active())
+    return F.arrow_udf(in_task, returns)
 
 
 def count_slots(rows: DataFrame, slots_of: Callable[..., np.ndarray], n_slots: int) -> np.ndarray:
@@ -44,7 +66,9 @@ def count_slots(rows: DataFrame, slots_of: Callable[..., np.ndarray], n_slots: i
                 np.add.at(counts, slots_of(*part), 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"slot": used, "count": counts[used]})
+        release_memory()
 
+    prefer_small_batches(rows.sparkSession)
     sums = rows.mapInArrow(count_in_task, "slot long, count long").groupBy("slot").sum("count").toArrow()
     totals = np.zeros(n_slots, np.int64)
     totals[sums[0].to_numpy()] = sums[1].to_numpy()

@@ -55,16 +55,22 @@ def remove_repeated_passages(
         kinds = both.agg(F.collect_list(F.struct("starts", "ends")).alias("kinds"))
         sides = (F.flatten(f"kinds.{side}").alias(side) for side in ("starts", "ends"))
         spans = result_table(kinds.select(*DOCUMENT, *sides))
+    return _without_spans(docs, spans)
 
-    name = spare_name(docs, "_spans")
-    found = F.col(name)
-    cut = text_function(cut_spans, CUT_TYPE)(F.when(found.isNotNull(), F.col("text")), found["starts"], found["ends"])
+
+def _without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    spans_name, cut_name = spare_name(docs, "_spans"), spare_name(docs, "_cut")
+    found, cut = F.col(spans_name), F.col(cut_name)
+    affected_text = F.when(found.isNotNull(), F.col("text"))
+    cutting = text_function(cut_spans, CUT_TYPE)(affected_text, found["starts"], found["ends"])
     added = {
         "text": F.when(found.isNotNull(), cut["text"]).otherwise(F.col("text")),
         "removed_words": cut["removed_words"],
         "removed_spans": cut["removed_spans"],
     }
-    return with_match(docs, spans, document_key(), name).withColumns(added).drop(name)
+    # No filter is pushed through a generator, so none can make a second worker cut every text again.
+    cleaned = with_match(docs, spans, document_key(), spans_name).withColumn(cut_name, F.explode(F.array(cutting)))
+    return cleaned.withColumns(added).drop(spans_name, cut_name)
 
 
 def _rank() -> Column:

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from parcelscope.llm.frames import result_table
 from parcelscope.llm.minhash import Banding
-from parcelscope.llm.passages import cut_spans
+from parcelscope.llm.passages import Passages, cut_spans
 from parcelscope.llm.substrings import remove_repeated_passages
 from tests.comparing import assert_rows
 from tests.llm.corpus import components, documents, edited, is_similar, odd_rows, prose, shingles, words
@@ -76,8 +77,19 @@ def test_exactly_the_repeated_words_go_and_other_texts_stay_as_they_are(spark, b
     assert_rows(found, expected)
 
 
-def test_no_documents_give_no_rows(spark):
-    assert remove_repeated_passages(documents(spark, [])).collect() == []
+def test_no_documents_give_no_rows_and_a_filter_does_not_repeat_the_cutting(spark, capsys):
+    cleaned = remove_repeated_passages(result_table(documents(spark, []))).where("removed_words > 0")
+    cleaned.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1 and cleaned.collect() == []
+
+
+@pytest.mark.parametrize("n_words", [0, 1, 16, 49])
+def test_a_batch_of_short_texts_has_no_passages(n_words):
+    passages, texts = Passages(50, 5, Banding(2, 2)), pa.array(["word " * n_words] * 2)
+    nothing = pa.array([None, []], pa.list_(pa.int64()))
+    assert passages.keys(texts).to_pylist() == [{"bands": [], "anchors": []}] * 2
+    assert passages.colliding_paragraphs(texts, nothing).to_pylist() == [[], []]
+    assert passages.anchored_windows(texts, nothing, nothing, nothing).to_pylist() == [[], []]
 
 
 def test_bands_collide_as_often_as_their_tuning_promises():
