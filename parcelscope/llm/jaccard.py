@@ -78,13 +78,8 @@ def _grouped(docs: DataFrame, n: int, threshold: float, count_links: bool, block
     with Workspace(docs.sparkSession) as work:
         sketch = text_function(partial(_sketch, n, least), "digest binary, size long, sample array<long>")
         members = work.table(keyed(docs, sketch("text").alias("sketch")).select("doc_id", "text_key", "sketch.*"))
-        sets = work.table(
-            members.where(F.col("size") > 0)
-            .groupBy("digest", "size")
-            .agg(F.count("*").alias("copies"), F.min(_precedence()).alias("leader"))
-            .withColumn("item", F.monotonically_increasing_id())
-        )
-        shingles = work.table(_whole_sets(docs, work.table(_screened(members, sets, least)), n))
+        sets = work.table(_screened_sets(members, least))
+        shingles = _whole_sets(docs, sets.where("may_link").select("item", "leader.doc_id", "leader.text_key"), n, work)
         join = TiledJoin(work.table(_ordered_sets(shingles, sets, least)), partial(_links, least), work, block_weight)
         linked = sets.join(join.counted_links() if count_links else join.components(), "item", "left")
 
@@ -127,21 +122,31 @@ def _sketch(n: int, least: Fraction, texts: pa.Array) -> pa.Array:
     return structs(digest=run_digests(bounds, hashes), size=np.diff(bounds), sample=sample)
 
 
-def _screened(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The ``item`` and one document of each set that may have a link. Sets whose short ids collide all may."""
-    owner = F.xxhash64("digest").alias("owner")
-    holders = members.select(owner, F.explode("sample").alias("shingle")).groupBy("shingle")
+def _screened_sets(members: DataFrame, least: Fraction) -> DataFrame:
+    """Each distinct set with its ``copies``, its ``leader``, a new ``item`` number, and whether it ``may_link``.
+
+    N-grams name their owner by a short hash. Should two sets share that, the screen says nothing about either.
+    """
+    owned = members.where(F.col("size") > 0).withColumn("owner", F.xxhash64("digest"))
+    holders = owned.select("owner", F.explode("sample").alias("shingle")).groupBy("shingle")
     alone = holders.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
-    counted = sets.select("*", owner).join(alone.groupBy("owner").agg(F.count("*").alias("private")), "owner", "left")
-    unambiguous = F.count("*").over(Window.partitionBy("owner")) == 1
-    bounded = counted.withColumn("most_shared", F.col("size") - or_zero(F.when(unambiguous, F.col("private"))))
-    return bounded.where(_is_enough(F.col("most_shared"), least)).select("item", "leader.doc_id", "leader.text_key")
+    private = F.when(F.count("*").over(Window.partitionBy("owner")) == 1, F.col("private"))
+    return (
+        owned.groupBy("owner", "digest", "size")
+        .agg(F.count("*").alias("copies"), F.min(_precedence()).alias("leader"))
+        .join(alone.groupBy("owner").agg(F.count("*").alias("private")), "owner", "left")
+        .withColumn("may_link", _is_enough(F.col("size") - or_zero(private), least))
+        .withColumn("item", F.monotonically_increasing_id())
+        .drop("owner", "private")
+    )
 
 
-def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int, work: Workspace) -> DataFrame:
+    """The ``shingles`` of each wanted ``item``. They need a shuffle only if a repeated row gave some twice."""
     shingles = text_function(lambda texts: lists(*_shingle_sets(n, texts)), "array<long>")
     found = with_match(docs.select("doc_id", "text"), wanted, document_key(), "set").where(F.col("set").isNotNull())
-    return found.select("set.item", shingles("text").alias("shingles")).dropDuplicates(["item"])
+    stored = work.table(found.select("set.item", shingles("text").alias("shingles")))
+    return stored if stored.count() == wanted.count() else work.table(stored.dropDuplicates(["item"]))
 
 
 def _ordered_sets(shingles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
