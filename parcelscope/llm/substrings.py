@@ -91,8 +91,8 @@ def _suspects(docs: DataFrame, passages: Passages, work: Workspace) -> DataFrame
         shared = postings.groupBy("key").count().where(F.col("count") > 1).select("key")
         hits = lookup(postings, shared, ["key"], "inner")
         collisions = work.table(hits.groupBy(*DOCUMENT).agg(F.collect_set("key").alias("shared_keys")))
-    matched = with_match(docs, collisions, document_key(), "match").where(F.col("match").isNotNull())
-    return matched.select("doc_id", "text", "match.shared_keys")
+    # Shared keys grow with the repeated text, so they are never worth a broadcast.
+    return lookup(keyed(docs, "text"), collisions, DOCUMENT, "inner", match_nulls=True).drop("text_key")
 
 
 def _repeated_paragraphs(
