@@ -8,7 +8,9 @@ under the second. Fitting shuffles only bucket counts, and applying the rules sh
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +52,8 @@ def fit_likelihood_ratio(
 
     def buckets(docs: DataFrame, is_trusted: bool) -> DataFrame:
         ngrams = let(_hashed(_words()), lambda singles: F.concat(singles, _paired(singles, 1)))
-        exploded = docs.select(F.explode(ngrams).alias("ngram"))
+        # Exploding a finished column keeps the per-n-gram work in generated code.
+        exploded = docs.select(ngrams.alias("ngrams")).select(F.explode_outer("ngrams").alias("ngram")).dropna()
         return exploded.select(F.pmod("ngram", n_buckets).alias("bucket"), F.lit(is_trusted).alias("trusted"))
 
     both = buckets(trusted, True).union(buckets(raw, False))
@@ -104,7 +107,9 @@ def _text() -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(_text(), F.lit(WORD_PATTERN), 0)
+    """Splitting at one plain character takes half as long as matching a pattern."""
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\n\x0b\x0c\r", _text())
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _hashed(words: Column) -> Column:
@@ -118,27 +123,32 @@ def _paired(hashes: Column, n: int) -> Column:
 
 
 def _repeated_words(words: Column, pairs: Column) -> Column:
-    """Most texts repeat no window, which distinct hashes prove. The others compare the windows' own words."""
+    """Hashes only narrow the search: they clear most texts, and most windows of the others. The words decide."""
 
     def count(windows: Column) -> Column:
-        def described(window: Column, start: Column) -> Column:
-            spelled = F.slice(words, start + 1, WINDOW_WORDS)
-            return F.struct(window.alias("hash"), spelled.alias("words"), start.alias("start"))
+        packed = F.transform(windows, lambda window, start: F.shiftleft(window, 32) + start)
+        suspects = _having_an_equal(packed, lambda window: F.shiftright(window, 32))
+        repeats = _having_an_equal(F.transform(suspects, spelled_out), lambda window: window["words"])
+        covered = let(F.sort_array(repeats["start"]), _covered_words)
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
 
-        starts = let(F.sort_array(F.transform(windows, described)), _starts_of_repeats)
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(starts, _covered_words))
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " ").alias("words"), start.alias("start"))
 
     return let(let(_paired(pairs, 2), lambda fours: _paired(fours, 4)), count)
 
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    """Where those of the sorted windows start that equal a neighbour, in ascending order."""
+def _having_an_equal(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another one has too. The key must be what the values sort by first."""
 
-    def equal(window: Column, other: Column) -> Column:
-        return window["hash"].eqNullSafe(other["hash"]) & (window["words"] == other["words"])
+    def among(ordered: Column) -> Column:
+        def has_equal(value: Column, place: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
 
-    repeats = F.filter(ordered, lambda it, place: equal(it, F.get(ordered, place - 1)) | equal(it, F.get(ordered, place + 1)))
-    return F.sort_array(repeats["start"])
+        return F.filter(ordered, has_equal)
+
+    return let(F.sort_array(values), among)
 
 
 def _covered_words(starts: Column) -> Column:
