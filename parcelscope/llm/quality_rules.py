@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ WINDOW_WORDS = 8
 # Log ratios are whole millionths, so that a score does not depend on the order of its terms.
 MILLIONTHS = 1_000_000
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = (*COUNTS, "log_ratio")
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ def apply_quality_rules(
         return F.struct(*(value.alias(name) for name, value in zip(MEASURES, values)))
 
     def measure(words: Column) -> Column:
-        return let(_hashed(words), lambda singles: let(_paired(singles, 1), lambda pairs: measures(words, singles, pairs)))
+        return let(_hashed(words), lambda singles: let(_paired(singles, 1), partial(measures, words, singles)))
 
     measured = docs.drop(*MEASURES, "base_failed", "kept").select("*", F.inline(F.array(let(_words(), measure))))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))

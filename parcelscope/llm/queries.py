@@ -39,9 +39,8 @@ def production_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityCha
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     sample = toxicity.training_sample(read_table(spark, data_dir, "documents"), labels)
     is_toxic = F.col("toxic") > 0
-    kinds = {
-        kind: is_toxic & F.col("text").rlike(rf"(?i)\b({'|'.join(words.split())})s?\b") for kind, words in KIND_WORDS.items()
-    }
+    patterns = {kind: rf"(?i)\b({'|'.join(words.split())})s?\b" for kind, words in KIND_WORDS.items()}
+    kinds = {kind: is_toxic & F.col("text").rlike(pattern) for kind, pattern in patterns.items()}
     sorted_sample = sample.withColumns(kinds).withColumn("veiled", is_toxic & ~F.greatest(*kinds))
     return toxicity.train_chain(sorted_sample, TOXICITY_CATEGORIES)
 
@@ -70,9 +69,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
-    return bpe.encode_documents(docs, production_vocabulary(), packed=True, decode=True).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    encoded = bpe.encode_documents(docs, production_vocabulary(), packed=True, decode=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +85,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, its likelihood ratio against the documents labelled good, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = quality_rules.fit_likelihood_ratio(_labelled_good(docs, _quality_labels(spark, data_dir)), docs)
-    return quality_rules.apply_quality_rules(docs, model).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
-    )
+    judged = quality_rules.apply_quality_rules(docs, model)
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "log_ratio")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
