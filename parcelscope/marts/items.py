@@ -1,15 +1,18 @@
 """Sold items with their category and the state they ship from.
 
-No join is hinted: Spark broadcasts a dimension whose files are small and otherwise shuffles it, in
-which case adaptive execution splits the partitions of a hot product or seller.
+Spark broadcasts a dimension whose files are small and otherwise shuffles it. Only the rows of the few
+best-selling products and sellers are always broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.orders import UNKNOWN
+from parcelscope.operators.hot_keys import frequent_keys, skewed_lookup
 from parcelscope.sources.tables import Tables
 
 LOCAL_CATEGORY = "product_category_name"
@@ -30,17 +33,29 @@ def english_categories(tables: Tables) -> DataFrame:
     return product_categories(tables.products, tables.translation).drop(LOCAL_CATEGORY)
 
 
+def seller_states(tables: Tables) -> DataFrame:
+    return tables.sellers.select("seller_id", "seller_state")
+
+
 def with_seller_state(items: DataFrame, tables: Tables) -> DataFrame:
-    return items.join(tables.sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    return items.join(seller_states(tables), "seller_id", "left")
 
 
-def item_facts(tables: Tables) -> DataFrame:
+def item_facts(tables: Tables, hot_keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """One row per sold item, with its category and seller state. The items may be a stream.
 
     The category is null, not ``unknown``, for a product that is missing from the catalogue.
+
+    ``hot_keys`` names the values of ``product_id`` and ``seller_id`` whose items must be spread over many tasks.
+    A table is searched for them by default. For a stream, pass the ``frequent_keys`` of earlier items.
     """
-    enriched = with_seller_state(tables.items.join(english_categories(tables), "product_id", "left"), tables)
-    return enriched.select(*ITEM_COLUMNS, CATEGORY, "seller_state")
+    dimensions = {"product_id": english_categories(tables), "seller_id": seller_states(tables)}
+    facts = tables.items.select(*ITEM_COLUMNS)
+    if hot_keys is None:
+        hot_keys = {} if facts.isStreaming else frequent_keys(facts, list(dimensions))
+    for key, dimension in dimensions.items():
+        facts = skewed_lookup(facts, dimension, key, hot_keys.get(key, ()))
+    return facts
 
 
 def order_sellers(items: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.measures import total
 from parcelscope.functions.orders import UNKNOWN
-from parcelscope.marts.items import english_categories
+from parcelscope.marts.items import english_categories, seller_states
 from parcelscope.sources.tables import Tables
 
 
@@ -70,8 +70,7 @@ def product_rollup(tables: Tables) -> DataFrame:
 
 def seller_rollup(tables: Tables) -> DataFrame:
     """Basket totals, distinct sellers and the main seller state."""
-    states = tables.sellers.select("seller_id", "seller_state")
-    return _with_main_attribute(tables.items, states, "sellers_count", "seller_state")
+    return _with_main_attribute(tables.items, seller_states(tables), "sellers_count", "seller_state")
 
 
 def item_rollup(tables: Tables) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ def running_payment_totals(payments: DataFrame, folder: str) -> StreamJob:
     return replacing(payment_totals(payments), folder)
 
 
-def enriched_items(items: DataFrame, tables: Tables, folder: str) -> StreamJob:
-    """Every sold item with its category and seller state."""
-    return appending(item_facts(tables.replace(items=items)), folder)
+def enriched_items(
+    items: DataFrame, tables: Tables, folder: str, hot_keys: Mapping[str, Sequence[str]] | None = None
+) -> StreamJob:
+    """Every sold item with its category and seller state. ``hot_keys`` is as for ``item_facts``."""
+    return appending(item_facts(tables.replace(items=items), hot_keys), folder)
