@@ -21,11 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelscope.session import session_settings
 from parcelscope.sources.files import Folder
 
 # The keys of a change are broadcast up to this many bytes; beyond that they are shuffled.
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# A small partition costs a folder and a file rather than its bytes, so many of them are worth all cores.
+SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Spark would start a task for every folder that it lists, where one for every core does the same work.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Tables may be read from several threads, and each must put back the session's own setting.
+_listing_lock = threading.Lock()
+
 _VERSION = "version"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -74,7 +82,9 @@ class StoredTable:
         reader = self._spark.read.schema(StructType(list(schema)).add(_VERSION, "string"))
         if folders:
             reader = reader.option("basePath", self._data.location)
-        return reader.parquet(*map(self._data.path, folders)).select(schema.names)
+        one_per_core = {LISTING_TASKS: str(self._spark.sparkContext.defaultParallelism)}
+        with _listing_lock, session_settings(self._spark, one_per_core):
+            return reader.parquet(*map(self._data.path, folders)).select(schema.names)
 
     def partitions(self) -> set[Partition]:
         return {_partition_of(name) for name in self._latest().folders}
@@ -166,7 +176,8 @@ class StoredTable:
         folder = f"{_VERSION}={uuid.uuid4().hex}"
         # Rebalancing merges small partitions into few files and splits a large one over many tasks.
         balanced = rows.hint("rebalance", *layout) if layout else rows
-        balanced.write.parquet(self._data.path(folder), partitionBy=layout)
+        with session_settings(rows.sparkSession, SPREAD_SMALL_WRITES if rewritten else {}):
+            balanced.write.parquet(self._data.path(folder), partitionBy=layout)
         written = self._data.glob(f"{folder}/*=*") if layout else [folder]
 
         version = _Version(rows.schema.jsonValue(), previous.partition_by, kept + written, batch_id, list(rewritten))
