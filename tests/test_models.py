@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.orders import DELIVERY, ESTIMATE, PURCHASE
 from parcelscope.models import checkout
+from parcelscope.models.bulk import BulkForest
 from parcelscope.models.comparison import Comparison, holdout_scores
 from parcelscope.models.encoding import Encoder
 from parcelscope.models.explanations import odds_ratios, permutation_importance, risk_reasons, with_donors
@@ -21,6 +23,7 @@ from parcelscope.models.split import is_training, stratified_sample, stratified_
 from parcelscope.models.training import TrainingSet
 from parcelscope.plans import models, streams
 from parcelscope.plans.models import TRAINING_CUTOFF
+from parcelscope.session import session_settings
 from parcelscope.sources.scratch import checkpoint
 from parcelscope.sources.tables import read_tables
 from tests.building import frame_of
@@ -192,6 +195,35 @@ def test_the_forest_averages_all_its_groves_inside_the_jvm(split, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def random_split(spark):
+    numbers = [f"hash(id, '{name}') % 50 / 7 AS {name}" for name in NUMERIC_FEATURES]
+    levels = [f"string(int(log2(1 + pmod(hash(id, '{name}'), 300)))) AS {name}" for name in CATEGORICAL_FEATURES]
+    rows = spark.range(4_001).selectExpr("string(id) AS order_id", *numbers, *levels)
+    return stratified_split(checkpoint(rows.withColumn("label", F.expr("int(delay_days + hash(order_id) % 9 > 3)"))))
+
+
+@pytest.fixture(scope="module")
+def small_forest(random_split):
+    return ForestModel.fit(TrainingSet.of(random_split.where(is_training())), trees=19)
+
+
+@pytest.mark.parametrize("batch_rows", [150, 100_000])
+def test_bulk_scores_equal_those_of_mllib_to_the_last_bit(spark, random_split, small_forest, batch_rows):
+    rows = random_split.withColumn("seller_state", F.when(is_training(), F.col("seller_state")).otherwise("unseen"))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "61"}):
+        scored = BulkForest.of(small_forest, batch_rows).score(rows).collect()
+    assert sorted(scored) == sorted(small_forest.score(rows).collect())
+
+
+def test_a_forest_is_compared_without_scoring_row_by_row(random_split, small_forest, monkeypatch):
+    expected = small_forest.score(random_split.where(~is_training())).collect()
+    monkeypatch.delattr(ForestModel, "score")
+    comparison = Comparison.run(random_split, {"forest": lambda _: small_forest})
+    assert sorted(comparison.cases.drop("model").collect()) == sorted(expected)
+    assert comparison.feature_importance().first().feature == "delay_days"
+
+
 @pytest.mark.parametrize("max_training_rows", [500, 100_000])
 def test_the_forest_ignores_test_rows_and_row_order(split, max_training_rows):
     learner = partial(ForestModel.fit, trees=4, max_training_rows=max_training_rows)
