@@ -216,6 +216,13 @@ def test_bulk_scores_equal_those_of_mllib_to_the_last_bit(spark, random_split, s
     assert sorted(scored) == sorted(small_forest.score(rows).collect())
 
 
+def test_a_forests_importances_are_found_without_scoring_row_by_row(random_split, small_forest, monkeypatch):
+    scored = checkpoint(small_forest.score(random_split.where(~is_training())))
+    expected = permutation_importance(SimpleNamespace(score=small_forest.score), scored).collect()
+    monkeypatch.delattr(ForestModel, "score")
+    assert permutation_importance(small_forest, scored).collect() == expected
+
+
 def test_a_forest_is_compared_without_scoring_row_by_row(random_split, small_forest, monkeypatch):
     expected = small_forest.score(random_split.where(~is_training())).collect()
     monkeypatch.delattr(ForestModel, "score")
