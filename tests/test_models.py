@@ -231,6 +231,13 @@ def test_a_forest_is_compared_without_scoring_row_by_row(random_split, small_for
     assert comparison.feature_importance().first().feature == "delay_days"
 
 
+def test_a_forests_reasons_are_found_without_scoring_row_by_row(random_split, small_forest, monkeypatch):
+    train = random_split.where(is_training())
+    expected = risk_reasons(SimpleNamespace(score=small_forest.score), random_split, train).collect()
+    monkeypatch.delattr(ForestModel, "score")
+    assert expected and sorted(risk_reasons(small_forest, random_split, train).collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("max_training_rows", [500, 100_000])
 def test_the_forest_ignores_test_rows_and_row_order(split, max_training_rows):
     learner = partial(ForestModel.fit, trees=4, max_training_rows=max_training_rows)
