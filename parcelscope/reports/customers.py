@@ -22,8 +22,8 @@ PERSON = "customer_unique_id"
 def dashboard_cube(mart: DataFrame) -> DataFrame:
     """Delivered orders for every combination of the month, state and category filters.
 
-    ``cube`` with a distinct count would shuffle every order eight times. Here each person's cells are
-    brought together first, so the eight combinations are formed and deduplicated without a shuffle.
+    ``cube`` with a distinct count would shuffle every order eight times. Here a person is counted in just one of
+    their cells per combination, so the counts can be added up and only the cells' totals are multiplied by eight.
     """
     sums = {
         "orders": F.count("*"),
@@ -42,16 +42,17 @@ def dashboard_cube(mart: DataFrame) -> DataFrame:
     kept = {
         name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_DIMENSIONS.items()
     }
+    firsts = {f"first_{rolled_up}": first for rolled_up, first in sorted(_first_cells().items())}
     return (
-        cells.repartition(PERSON)
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
+        cells.withColumns(firsts)
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(F.array(*map(F.count_if, firsts)).alias("people"), *(F.sum(name).alias(name) for name in sums))
+        .select(*CUBE_DIMENSIONS, *sums, F.posexplode("people").alias("rolled_up", "customers"))
         .withColumns(kept)
-        .groupBy(PERSON, "rolled_up", *CUBE_DIMENSIONS)
-        .agg(*(F.sum(name).alias(name) for name in sums))
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
         .agg(
             F.sum("orders").alias("orders"),
-            F.count(PERSON).alias("customers"),
+            F.sum("customers").alias("customers"),
             money_total("revenue").alias("revenue"),
             ratio(F.sum("late"), F.sum("orders")).alias("delay_rate"),
             ratio(F.sum("low"), F.sum("scored")).alias("low_review_rate"),
@@ -60,6 +61,25 @@ def dashboard_cube(mart: DataFrame) -> DataFrame:
     )
 
 
+def _first_cells() -> dict[int, Column]:
+    """For each ``rolled_up``, whether a cell is its person's first among those that agree in the kept filters.
+
+    Every subset of three filters starts one of their three rotations, so three sorts serve all eight. A person has
+    at most as many cells as the cube.
+    """
+    names, firsts = list(CUBE_DIMENSIONS), {}
+    for start in range(len(names)):
+        order = names[start:] + names[:start]
+        own_cells = Window.partitionBy(PERSON).orderBy(*order)
+        rolled_up, is_first = sum(CUBE_DIMENSIONS.values()), F.lag(PERSON).over(own_cells).isNull()
+        firsts.setdefault(rolled_up, is_first)
+        for name in order:
+            rolled_up -= CUBE_DIMENSIONS[name]
+            is_first = is_first | ~F.col(name).eqNullSafe(F.lag(name).over(own_cells))
+            firsts.setdefault(rolled_up, is_first)
+    return {rolled_up: is_first & F.col(PERSON).isNotNull() for rolled_up, is_first in firsts.items()}
+
+
 def customer_cohort_retention(mart: DataFrame) -> DataFrame:
     """Each month's new buyers, followed through the later months in which they buy."""
     active_months = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelscope.operators.joins import lookup
 from parcelscope.operators.ordering import SLICE, range_slices
 from parcelscope.plans import customers, delivery, intake, marts, models, reports, sellers
+from parcelscope.reports.customers import CUBE_DIMENSIONS, PERSON, dashboard_cube
 from parcelscope.session import session_settings
 from parcelscope.sources import scratch
 
@@ -58,6 +59,20 @@ def test_the_cube_shuffles_only_aggregates_after_multiplying_its_rows(spark, sma
     assert re.findall(r"Exchange hashpartitioning\((\w+)", above_the_explosion) == ["rolled_up"]
 
 
+def test_the_cube_counts_people_exactly_without_multiplying_their_rows(spark, plan_of):
+    levels = {PERSON: 150, **dict.fromkeys(CUBE_DIMENSIONS, 4)}
+    mart = spark.range(1_000).selectExpr(
+        *(f"string(nullif(pmod(hash(id, '{name}'), {count}), 0)) AS {name}" for name, count in levels.items()),
+        *(f"true AS {name}" for name in ("delivered_flag", "late_flag", "low_review_flag")),
+        *(f"id AS {name}" for name in ("total_gmv", "review_score", "delivery_days")),
+    )
+    cube = dashboard_cube(mart)
+    assert PERSON not in plan_of(cube).split("Generate")[0]
+    expected = mart.cube(*CUBE_DIMENSIONS).agg(F.grouping_id(), F.count("*"), F.count_distinct(PERSON))
+    found = cube.select(*CUBE_DIMENSIONS, "rolled_up", "orders", "customers")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
 def test_top_sellers_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit .*Partial", plan_of(sellers.category_pain_sellers(spark, small_dir)))
 
