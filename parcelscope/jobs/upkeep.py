@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelscope.marts.changes import as_versions, newest_versions
 from parcelscope.marts.orders import order_mart
 from parcelscope.marts.sampling import related_tables
+from parcelscope.operators.joins import screened
 from parcelscope.sources.scratch import checkpoint, scratch_table
 from parcelscope.sources.stored import Partition, StoredTable
 from parcelscope.sources.tables import Tables
@@ -43,6 +44,6 @@ def refresh_mart(table: StoredTable, tables: Tables, updates: DataFrame, new_rev
     """
     versions = as_versions(updates)
     touched = scratch_table(updates.select("order_id").union(new_reviews.select("order_id")).distinct())
-    stored = table.read().select(versions.columns).join(touched, "order_id", "left_semi")
+    stored = screened(table.read().select(versions.columns), touched, "order_id").join(touched, "order_id", "left_semi")
     current = newest_versions(stored.unionByName(versions))
     return table.upsert(checkpoint(order_mart(related_tables(tables, current))), ["order_id"])

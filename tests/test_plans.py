@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from parcelscope.operators.joins import lookup
+from parcelscope.marts.sampling import related_tables
+from parcelscope.operators.joins import lookup, screened
 from parcelscope.operators.ordering import SLICE, range_slices
 from parcelscope.plans import customers, delivery, intake, marts, models, reports, sellers
 from parcelscope.reports.customers import CUBE_DIMENSIONS, PERSON, dashboard_cube
 from parcelscope.session import session_settings
 from parcelscope.sources import scratch
+from parcelscope.sources.tables import Tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -102,6 +104,24 @@ def test_lookup_lets_a_hot_key_be_split_where_a_plain_join_does_not(spark, plan_
         assert not is_split(rows.join(totals, "key"))
 
 
+def test_the_rows_of_unrelated_orders_are_dropped_before_the_shuffle(spark, capsys):
+    keys = ("order_id", "customer_id", "product_id", "seller_id")
+    rows = spark.range(20_000).select(*(F.col("id").cast("string").alias(key) for key in keys))
+    with session_settings(spark, NO_BROADCASTS):
+        payments = related_tables(Tables(lambda _: rows), rows.where("int(order_id) < 300")).payments
+        assert sorted(int(row.order_id) for row in payments.collect()) == list(range(300))
+    payments.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 400
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 20_000), (128, 2_500)])
+def test_a_crowded_screen_loses_no_named_row(spark, words, most):
+    rows = spark.range(20_000)
+    passed = [row.id for row in screened(rows, rows.where("id < 1000"), "id", words).collect()]
+    assert set(passed) >= set(range(1_000)) and len(set(passed)) == len(passed) <= most
+
+
 @pytest.mark.usefixtures("many_slices")
 def test_a_single_group_is_spread_evenly_over_the_slices(spark):
     rows = spark.range(40_000).select(F.lit("hot").alias("group"), (0.5 + F.rand(1) * 1e-9).alias("x"))
